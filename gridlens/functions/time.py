@@ -114,27 +114,27 @@ def parse_iso_instant(text: Column | str) -> Column:
         return F.regexp_extract(t, ISO_PATTERN, i)
 
     matched = t.rlike(ISO_PATTERN)
-    frac = F.substring(F.concat(part(7), F.lit(".000000")), 1, 7)
-    seconds = F.concat(part(6), frac).cast("decimal(8,6)")
+    frac = F.rpad(F.when(part(7) == "", F.lit(".")).otherwise(part(7)), 7, "0")
+    seconds = F.concat(part(6), frac).try_cast("decimal(8,6)")
     local = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
+        part(1).try_cast("int"),
+        part(2).try_cast("int"),
+        part(3).try_cast("int"),
+        part(4).try_cast("int"),
+        part(5).try_cast("int"),
         seconds,
         F.lit("UTC"),
     )
     zone = part(8)
-    off_h = F.substring(zone, 2, 2).cast("int")
-    off_m = F.substring(zone, 5, 2).cast("int")
+    off_h = F.substring(zone, 2, 2).try_cast("int")
+    off_m = F.substring(zone, 5, 2).try_cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_min = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
         sign * (off_h * 60 + off_m)
     )
     valid = (
         matched
-        & (part(6).cast("int") < 60)
+        & (part(6).try_cast("int") < 60)
         & ((zone == "") | (zone == "Z") | ((off_h <= 23) & (off_m <= 59)))
     )
     instant = F.timestamp_micros(
