@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.numeric import rounded_mean
+from gridlens.functions.sqltext import duck_mean
 from gridlens.functions.time import MICROS_PER_HOUR, instant_micros, interval_micros, ts_lit
 
 
@@ -203,3 +204,100 @@ def register_health_function(spark: SparkSession, readings_view: str = "sensor_r
     """
     spark.sql(HEALTH_FUNCTION_SQL.format(name=name, readings=readings_view, alerts=alerts_view))
     return name
+
+
+# Reference SQL (DuckDB, tables as views under their names), with the
+# parameters of the standard run: meter PMU-00-000001, as_of 2031-05-09 12:00 UTC
+# (2031-05-10 00:00 for silent meters).
+_NOON = "TIMESTAMPTZ '2031-05-09 12:00:00+00'"
+
+RECENT_READINGS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY time DESC, reading_id DESC) AS INTEGER) AS position,
+         reading_id, time, sensor_id, voltage, current, temperature
+  FROM sensor_readings
+  WHERE sensor_id = 'PMU-00-000001' AND time > {_NOON} - INTERVAL 10 MINUTE
+) WHERE position <= 100 ORDER BY position
+"""
+
+SENSOR_TIMELINE_SQL = f"""
+SELECT reading_id, time, sensor_id, voltage, current, temperature FROM sensor_readings
+WHERE sensor_id = 'PMU-00-000001' AND time > {_NOON} - INTERVAL 10 MINUTE
+ORDER BY time DESC, reading_id DESC
+"""
+
+ACTIVE_ALERTS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY detected_at DESC, alert_id DESC) AS INTEGER) AS position,
+         alert_id, detected_at, sensor_id, metric, value, severity
+  FROM alert_log WHERE NOT resolved
+) WHERE position <= 20 ORDER BY position
+"""
+
+RECENT_ANOMALIES_SQL = f"""
+SELECT alert_id, detected_at, sensor_id, metric, value, severity FROM alert_log
+WHERE detected_at > {_NOON} - INTERVAL 1 HOUR
+ORDER BY detected_at DESC, alert_id DESC
+"""
+
+RECENT_HOURLY_VOLTAGE_SQL = f"""
+SELECT bucket, sensor_id, avg_voltage FROM sensor_hourly_summary
+WHERE bucket > {_NOON} - INTERVAL 24 HOUR
+ORDER BY bucket DESC, sensor_id
+"""
+
+KPI_TRENDS_SQL = f"""
+SELECT k.bucket, k.sensor_id, s.grid_zone, k.avg_voltage, k.avg_current, k.avg_temperature,
+       k.avg_power_factor, k.reading_count, k.alert_count
+FROM kpi_summary k JOIN sensors s ON s.sensor_id = k.sensor_id
+WHERE k.bucket > {_NOON} - INTERVAL 24 HOUR
+"""
+
+_HEALTH_COLS = f"""
+  {duck_mean('r.voltage', 3, 2, 'DECIMAL(10,2)')} AS avg_voltage,
+  {duck_mean('r.current', 3, 2, 'DECIMAL(10,2)')} AS avg_current,
+  {duck_mean('r.temperature', 2, 2, 'DECIMAL(10,2)')} AS avg_temperature,
+  count(*) AS reading_count, max(r.time) AS last_reading_at"""
+
+SENSOR_HEALTH_SQL = f"""
+SELECT r.sensor_id, avg_voltage, avg_current, avg_temperature, reading_count,
+  (SELECT count(*) FROM alert_log a WHERE a.sensor_id = 'PMU-00-000001'
+     AND a.detected_at > {_NOON} - INTERVAL 60 MINUTE) AS alert_count,
+  last_reading_at
+FROM (
+  SELECT r.sensor_id, {_HEALTH_COLS}
+  FROM sensor_readings r
+  WHERE r.sensor_id = 'PMU-00-000001' AND r.time > {_NOON} - INTERVAL 60 MINUTE
+  GROUP BY r.sensor_id
+) r
+"""
+
+SENSOR_STATUS_SQL = f"""
+WITH h AS (
+  SELECT r.sensor_id, {_HEALTH_COLS}
+  FROM sensor_readings r WHERE r.time > {_NOON} - INTERVAL 60 MINUTE GROUP BY r.sensor_id
+), a AS (
+  SELECT sensor_id, count(*) AS alert_count FROM alert_log
+  WHERE detected_at > {_NOON} - INTERVAL 60 MINUTE GROUP BY sensor_id
+)
+SELECT s.sensor_id, s.location, s.grid_zone, s.sensor_type, s.is_active,
+       h.avg_voltage, h.avg_current, h.avg_temperature,
+       coalesce(h.reading_count, 0) AS reading_count, coalesce(a.alert_count, 0) AS alert_count,
+       h.last_reading_at
+FROM sensors s LEFT JOIN h ON h.sensor_id = s.sensor_id LEFT JOIN a ON a.sensor_id = s.sensor_id
+"""
+
+RECENT_ALERT_COUNTS_SQL = f"""
+SELECT sensor_id, count(*) AS alert_count,
+       count(*) FILTER (WHERE severity = 'critical') AS critical_count
+FROM alert_log WHERE detected_at > {_NOON} - INTERVAL 60 MINUTE GROUP BY sensor_id
+"""
+
+SILENT_SENSORS_SQL = """
+SELECT s.sensor_id, s.grid_zone,
+       (SELECT max(r.time) FROM sensor_readings r WHERE r.sensor_id = s.sensor_id) AS last_reading_at
+FROM sensors s
+WHERE s.is_active AND NOT EXISTS (
+  SELECT 1 FROM sensor_readings r WHERE r.sensor_id = s.sensor_id
+     AND r.time > TIMESTAMPTZ '2031-05-10 00:00:00+00' - INTERVAL 60 MINUTE)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.time import day_start, interval_micros, micros
+from gridlens.functions.sqltext import duck_day, duck_hour, duck_mean
 from gridlens.operators.rollups import sensor_hourly_summary
 
 
@@ -151,3 +152,81 @@ def reconcile_hourly_rollup(readings: DataFrame, stored: DataFrame) -> DataFrame
         .where(F.col("status").isNotNull())
     )
 
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+SENSOR_ALERT_SUMMARY_SQL = """
+SELECT sensor_id, count(*) AS alerts,
+       count(*) FILTER (WHERE severity = 'critical') AS critical,
+       count(*) FILTER (WHERE severity = 'warning') AS warning,
+       count(*) FILTER (WHERE NOT resolved) AS unresolved,
+       min(detected_at) AS first_detected_at, max(detected_at) AS last_detected_at
+FROM alert_log GROUP BY sensor_id
+"""
+
+TOP_ALERTING_SENSORS_DAILY_SQL = f"""
+SELECT day, rank, sensor_id, alerts FROM (
+  SELECT day, sensor_id, alerts,
+         CAST(row_number() OVER (PARTITION BY day ORDER BY alerts DESC, sensor_id) AS INTEGER) AS rank
+  FROM (SELECT {duck_day('detected_at')} AS day, sensor_id, count(*) AS alerts
+        FROM alert_log GROUP BY 1, 2)
+) WHERE rank <= 10
+"""
+
+ALERT_BACKLOG_BY_ZONE_SQL = """
+SELECT s.grid_zone, a.severity, count(*) AS open_alerts, count(DISTINCT a.sensor_id) AS meters,
+       min(a.detected_at) AS oldest_detected_at, max(a.detected_at) AS newest_detected_at
+FROM alert_log a LEFT JOIN sensors s ON s.sensor_id = a.sensor_id
+WHERE NOT a.resolved
+GROUP BY 1, 2
+"""
+
+INACTIVE_SENSOR_READINGS_SQL = """
+SELECT s.sensor_id, count(*) AS reading_count, min(r.time) AS first_time, max(r.time) AS last_time
+FROM sensors s JOIN sensor_readings r ON r.sensor_id = s.sensor_id
+WHERE NOT s.is_active
+GROUP BY s.sensor_id
+"""
+
+READING_GAPS_SQL = """
+SELECT sensor_id, gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds
+FROM (
+  SELECT sensor_id, lag(time) OVER (PARTITION BY sensor_id ORDER BY time) AS gap_start,
+         time AS gap_end
+  FROM (SELECT DISTINCT sensor_id, time FROM sensor_readings)
+)
+WHERE gap_start IS NOT NULL AND gap_end - gap_start > INTERVAL 15 MINUTE
+"""
+
+DUPLICATE_READINGS_SQL = """
+SELECT reading_id, min(sensor_id) AS sensor_id, min(time) AS time, count(*) AS copies
+FROM sensor_readings GROUP BY reading_id HAVING count(*) > 1
+"""
+
+RECONCILE_HOURLY_ROLLUP_SQL = f"""
+WITH f AS (
+  SELECT {duck_hour('time')} AS bucket, sensor_id,
+    {duck_mean('voltage', 3, 3, 'DECIMAL(8,3)')} AS avg_voltage,
+    min(voltage) AS min_voltage, max(voltage) AS max_voltage,
+    {duck_mean('current', 3, 3, 'DECIMAL(8,3)')} AS avg_current,
+    {duck_mean('temperature', 2, 2, 'DECIMAL(6,2)')} AS avg_temperature,
+    max(temperature) AS max_temperature,
+    {duck_mean('power_factor', 3, 3, 'DECIMAL(4,3)')} AS avg_power_factor,
+    count(*) AS reading_count
+  FROM sensor_readings GROUP BY 1, 2
+)
+SELECT coalesce(f.bucket, s.bucket) AS bucket, coalesce(f.sensor_id, s.sensor_id) AS sensor_id,
+  CASE WHEN s.bucket IS NULL THEN 'missing' WHEN f.bucket IS NULL THEN 'extra' ELSE 'stale' END
+    AS status,
+  s.reading_count AS stored_count, f.reading_count AS fresh_count
+FROM f FULL OUTER JOIN sensor_hourly_summary s ON f.bucket = s.bucket AND f.sensor_id = s.sensor_id
+WHERE s.bucket IS NULL OR f.bucket IS NULL
+   OR f.avg_voltage IS DISTINCT FROM s.avg_voltage OR f.min_voltage IS DISTINCT FROM s.min_voltage
+   OR f.max_voltage IS DISTINCT FROM s.max_voltage OR f.avg_current IS DISTINCT FROM s.avg_current
+   OR f.avg_temperature IS DISTINCT FROM s.avg_temperature
+   OR f.max_temperature IS DISTINCT FROM s.max_temperature
+   OR f.avg_power_factor IS DISTINCT FROM s.avg_power_factor
+   OR f.reading_count IS DISTINCT FROM s.reading_count
+"""

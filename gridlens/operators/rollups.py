@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.numeric import rounded_mean, rounded_ratio, unscaled
+from gridlens.functions.sqltext import duck_day, duck_hour, duck_mean
 from gridlens.functions.time import (
     MICROS_PER_HOUR,
     bucket_start,
@@ -269,8 +270,8 @@ def expected_reading_slots(readings: DataFrame, sensors: DataFrame, start, end,
     lo, hi, w = instant_micros(start), instant_micros(end), interval_micros(step)
     n = (hi - lo) // w
     slots = sensors.where(F.col("is_active") == F.lit(True)).select(
-        "sensor_id", F.explode(F.sequence(F.lit(0), F.lit(n))).alias("i")
-    ).select("sensor_id", (F.lit(lo) + F.col("i") * F.lit(w)).alias("slot_us"))
+        "sensor_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n).cast("long"))).alias("i")
+    ).select("sensor_id", (F.lit(lo) + F.col("i") * F.lit(w).cast("long")).alias("slot_us"))
     us = micros("time")
     counts = (
         readings.where((us >= F.lit(lo)) & (us < F.lit(lo + (n + 1) * w)))
@@ -305,3 +306,165 @@ def chunk_stats(store: DataFrame, limit: int = 10) -> DataFrame:
         .orderBy(F.col("chunk").desc())
         .limit(limit)
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names); tests compare
+# each job with the query that states its result directly.
+
+_HOURLY_COLS = f"""
+  {duck_mean('voltage', 3, 3, 'DECIMAL(8,3)')} AS avg_voltage,
+  min(voltage) AS min_voltage, max(voltage) AS max_voltage,
+  {duck_mean('current', 3, 3, 'DECIMAL(8,3)')} AS avg_current,
+  {duck_mean('temperature', 2, 2, 'DECIMAL(6,2)')} AS avg_temperature,
+  max(temperature) AS max_temperature,
+  {duck_mean('power_factor', 3, 3, 'DECIMAL(4,3)')} AS avg_power_factor,
+  count(*) AS reading_count"""
+
+SENSOR_HOURLY_SUMMARY_SQL = f"""
+SELECT {duck_hour('time')} AS bucket, sensor_id, {_HOURLY_COLS}
+FROM sensor_readings GROUP BY 1, 2
+"""
+
+_ZONE_COLS = f"""
+  {duck_mean('r.voltage', 3, 3, 'DECIMAL(8,3)')} AS avg_voltage,
+  {duck_mean('r.current', 3, 3, 'DECIMAL(8,3)')} AS avg_current,
+  {duck_mean('r.temperature', 2, 2, 'DECIMAL(6,2)')} AS avg_temperature,
+  count(*) AS reading_count, count(DISTINCT r.sensor_id) AS active_sensors"""
+
+ZONE_DAILY_SUMMARY_SQL = f"""
+SELECT {duck_day('r.time')} AS bucket, s.grid_zone, {_ZONE_COLS}
+FROM sensor_readings r JOIN sensors s ON s.sensor_id = r.sensor_id
+GROUP BY 1, 2
+"""
+
+HOURLY_ALERT_COUNTS_SQL = f"""
+SELECT {duck_hour('detected_at')} AS bucket, sensor_id, count(*) AS alert_count
+FROM alert_log GROUP BY 1, 2
+"""
+
+ANOMALY_TIMELINE_SQL = f"""
+SELECT {duck_hour('detected_at')} AS bucket, metric, severity, count(*) AS alert_count,
+       count(DISTINCT sensor_id) AS meters
+FROM alert_log GROUP BY 1, 2, 3
+"""
+
+ZONE_HOURLY_ALERT_RATE_SQL = f"""
+WITH r AS (
+  SELECT {duck_hour('r.time')} AS bucket, s.grid_zone, count(*) AS readings
+  FROM sensor_readings r JOIN sensors s ON s.sensor_id = r.sensor_id GROUP BY 1, 2
+), a AS (
+  SELECT {duck_hour('a.detected_at')} AS bucket, s.grid_zone, count(*) AS alerts
+  FROM alert_log a JOIN sensors s ON s.sensor_id = a.sensor_id GROUP BY 1, 2
+)
+SELECT r.bucket, r.grid_zone, r.readings, coalesce(a.alerts, 0) AS alerts,
+       1000.0 * coalesce(a.alerts, 0) / r.readings AS alerts_per_1000
+FROM r LEFT JOIN a ON a.bucket = r.bucket AND a.grid_zone = r.grid_zone
+"""
+
+LOAD_AUDIT_SQL = """
+SELECT sensor_id, count(*) AS readings_inserted, min(time) AS earliest, max(time) AS latest
+FROM sensor_readings GROUP BY sensor_id ORDER BY sensor_id
+"""
+
+
+def _kpi_sql(where_r: str, where_a: str) -> str:
+    return f"""
+SELECT {duck_hour('r.time')} AS bucket, r.sensor_id,
+  {duck_mean('r.voltage', 3, 3, 'DECIMAL(8,3)')} AS avg_voltage,
+  {duck_mean('r.current', 3, 3, 'DECIMAL(8,3)')} AS avg_current,
+  {duck_mean('r.temperature', 2, 2, 'DECIMAL(6,2)')} AS avg_temperature,
+  {duck_mean('r.power_factor', 3, 3, 'DECIMAL(4,3)')} AS avg_power_factor,
+  CAST(count(*) AS INTEGER) AS reading_count,
+  CAST(coalesce(any_value(a.alert_count), 0) AS INTEGER) AS alert_count
+FROM sensor_readings r
+LEFT JOIN (
+  SELECT {duck_hour('detected_at')} AS bucket, sensor_id, count(*) AS alert_count
+  FROM alert_log {where_a} GROUP BY 1, 2
+) a ON a.sensor_id = r.sensor_id AND a.bucket = {duck_hour('r.time')}
+{where_r}
+GROUP BY 1, 2
+"""
+
+
+_LAST_HOUR = "TIMESTAMPTZ '2031-05-09 11:00:00+00'"
+_LAST_HOUR_END = "TIMESTAMPTZ '2031-05-09 12:00:00+00'"
+KPI_LAST_HOUR_SQL = _kpi_sql(
+    f"WHERE r.time >= {_LAST_HOUR} AND r.time < {_LAST_HOUR_END}",
+    f"WHERE detected_at >= {_LAST_HOUR} AND detected_at < {_LAST_HOUR_END}",
+)
+
+
+def _upsert_sql(fresh: str) -> str:
+    return f"""
+WITH fresh AS ({fresh})
+SELECT k.* FROM kpi_summary k
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.bucket = k.bucket AND f.sensor_id = k.sensor_id)
+UNION ALL
+SELECT * FROM fresh
+"""
+
+
+HOURLY_KPI_REFRESH_SQL = _upsert_sql(KPI_LAST_HOUR_SQL)
+KPI_BACKFILL_SQL = _upsert_sql(_kpi_sql("", ""))
+
+SENSOR_DAILY_COVERAGE_SQL = f"""
+SELECT {duck_day('time')} AS day, sensor_id, count(*) AS reading_count,
+       count(DISTINCT epoch_us(time) // 60000000) AS minutes_covered,
+       count(DISTINCT epoch_us(time) // 60000000) / 1440.0 AS coverage
+FROM sensor_readings GROUP BY 1, 2
+"""
+
+FLAT_VOLTAGE_HOURS_SQL = f"""
+SELECT {duck_hour('time')} AS bucket, sensor_id, count(*) AS reading_count,
+       min(voltage) AS voltage
+FROM sensor_readings GROUP BY 1, 2
+HAVING count(*) >= 2 AND count(voltage) = count(*) AND min(voltage) = max(voltage)
+"""
+
+EXPECTED_READING_SLOTS_SQL = """
+WITH slots AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2031-05-08 00:00:00+00',
+                                TIMESTAMPTZ '2031-05-08 23:59:00+00', INTERVAL 1 MINUTE)) AS slot
+), active AS (SELECT sensor_id FROM sensors WHERE is_active)
+SELECT g.slot, a.sensor_id,
+       (SELECT count(*) FROM sensor_readings r
+         WHERE r.sensor_id = a.sensor_id AND r.time >= g.slot
+           AND r.time < g.slot + INTERVAL 1 MINUTE) AS readings
+FROM slots g, active a
+"""
+
+_HOURLY_FRESH = f"SELECT {duck_hour('time')} AS bucket, sensor_id, {_HOURLY_COLS} FROM sensor_readings"
+_ZONE_FRESH = (f"SELECT {duck_day('r.time')} AS bucket, s.grid_zone, {_ZONE_COLS} "
+               "FROM sensor_readings r JOIN sensors s ON s.sensor_id = r.sensor_id")
+
+REFRESH_HOURLY_ROLLUP_SQL = f"""
+SELECT * FROM sensor_hourly_summary
+WHERE bucket NOT IN (TIMESTAMPTZ '2031-05-09 10:00:00+00', TIMESTAMPTZ '2031-05-09 11:00:00+00')
+UNION ALL
+{_HOURLY_FRESH}
+WHERE time >= TIMESTAMPTZ '2031-05-09 10:00:00+00' AND time < TIMESTAMPTZ '2031-05-09 12:00:00+00'
+GROUP BY 1, 2
+"""
+
+REFRESH_ZONE_ROLLUP_SQL = f"""
+SELECT * FROM zone_daily_summary
+WHERE bucket NOT IN (TIMESTAMPTZ '2031-05-08 00:00:00+00', TIMESTAMPTZ '2031-05-09 00:00:00+00')
+UNION ALL
+{_ZONE_FRESH}
+WHERE r.time >= TIMESTAMPTZ '2031-05-08 00:00:00+00' AND r.time < TIMESTAMPTZ '2031-05-10 00:00:00+00'
+GROUP BY 1, 2
+"""
+
+_HORIZON = "(TIMESTAMPTZ '2031-05-10 00:00:00+00' - INTERVAL 90 DAY)"
+REBUILD_HOURLY_ROLLUP_SQL = f"""
+SELECT * FROM sensor_hourly_summary WHERE bucket < {_HORIZON}
+UNION ALL
+SELECT * FROM ({_HOURLY_FRESH} GROUP BY 1, 2) WHERE bucket >= {_HORIZON}
+"""
+REBUILD_ZONE_ROLLUP_SQL = f"""
+SELECT * FROM zone_daily_summary WHERE bucket < {_HORIZON}
+UNION ALL
+SELECT * FROM ({_ZONE_FRESH} GROUP BY 1, 2) WHERE bucket >= {_HORIZON}
+"""
+
+WRITE_HOURLY_CHUNKS_SQL = f"SELECT *, {duck_hour('time')} AS chunk FROM sensor_readings"

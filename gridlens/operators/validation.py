@@ -21,6 +21,7 @@ from gridlens.functions.time import (
     parse_iso_instant,
     ts_lit,
 )
+from gridlens.functions.sqltext import duck_hour
 from gridlens.sources.schemas import (
     GRID_ZONE_MAX,
     LOCATION_MAX,
@@ -330,3 +331,206 @@ def orphan_rows(tables: dict[str, DataFrame], sensors: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+
+CONFORMED_FEED_SQL = f"""
+SELECT batch_id, received_at, record_seq,
+  time AS raw_time, voltage AS raw_voltage, current AS raw_current,
+  temperature AS raw_temperature, power_factor AS raw_power_factor, frequency AS raw_frequency,
+  CASE WHEN regexp_matches(time, '{_ISO}') THEN TRY_CAST(
+    CASE WHEN regexp_matches(time, '{_ZONE}') THEN time ELSE time || '+00:00' END AS TIMESTAMPTZ)
+  END AS time,
+  sensor_id,
+  TRY_CAST(CASE WHEN isfinite(voltage) THEN voltage END AS DECIMAL(8,3)) AS voltage,
+  TRY_CAST(CASE WHEN isfinite(current) THEN current END AS DECIMAL(8,3)) AS current,
+  TRY_CAST(CASE WHEN isfinite(temperature) THEN temperature END AS DECIMAL(6,2)) AS temperature,
+  TRY_CAST(CASE WHEN isfinite(power_factor) THEN power_factor END AS DECIMAL(4,3)) AS power_factor,
+  TRY_CAST(CASE WHEN isfinite(frequency) THEN frequency END AS DECIMAL(5,2)) AS frequency
+FROM reading_feed
+"""
+
+CONFORM_READINGS_SQL = f"""
+SELECT batch_id, record_seq, time, sensor_id, voltage, current, temperature, power_factor,
+  frequency,
+  (time IS NOT NULL AND sensor_id IS NOT NULL AND voltage IS NOT NULL AND current IS NOT NULL
+   AND temperature IS NOT NULL AND (raw_power_factor IS NULL OR power_factor IS NOT NULL)
+   AND (raw_frequency IS NULL OR frequency IS NOT NULL)) AS cast_ok
+FROM ({CONFORMED_FEED_SQL})
+"""
+
+_FEED_REASONS = f"""
+WITH c AS ({CONFORMED_FEED_SQL}),
+k AS (
+  SELECT c.*, EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = c.sensor_id) AS known FROM c
+),
+v AS (
+  SELECT k.*, list_sort(list_filter([
+    CASE WHEN time IS NULL THEN 'time_invalid' END,
+    CASE WHEN sensor_id IS NULL THEN 'sensor_missing' END,
+    CASE WHEN length(sensor_id) > 20 THEN 'sensor_too_long' END,
+    CASE WHEN length(sensor_id) BETWEEN 1 AND 20 AND NOT known THEN 'sensor_unknown' END,
+    CASE WHEN voltage IS NULL THEN 'voltage_invalid' END,
+    CASE WHEN current IS NULL THEN 'current_invalid' END,
+    CASE WHEN temperature IS NULL THEN 'temperature_invalid' END,
+    CASE WHEN raw_power_factor IS NOT NULL AND power_factor IS NULL THEN 'power_factor_invalid' END,
+    CASE WHEN raw_frequency IS NOT NULL AND frequency IS NULL THEN 'frequency_invalid' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM k
+)"""
+
+CHECK_READING_CONSTRAINTS_SQL = f"""{_FEED_REASONS}
+SELECT batch_id, record_seq, unnest(reasons) AS reason FROM v
+"""
+
+FEED_BATCH_AUDIT_SQL = f"""{_FEED_REASONS}
+SELECT batch_id, max(received_at) AS received_at, count(*) AS rows,
+       count(DISTINCT record_seq) AS records,
+       count(DISTINCT record_seq) FILTER (WHERE len(reasons) > 0) AS invalid_records,
+       count(DISTINCT record_seq) FILTER (WHERE len(reasons) > 0) = 0 AS accepted,
+       count(DISTINCT sensor_id) AS meters, min(time) AS min_time, max(time) AS max_time
+FROM v GROUP BY batch_id
+"""
+
+LATE_FEED_BUCKETS_SQL = f"""{_FEED_REASONS}
+SELECT sensor_id, bucket, count(*) AS late_rows,
+       max((epoch_us(received_at) - epoch_us(time)) // 1000000) AS max_delay_seconds
+FROM (SELECT *, {duck_hour('time')} AS bucket FROM v WHERE len(reasons) = 0)
+WHERE received_at >= bucket + INTERVAL 3 HOUR
+GROUP BY 1, 2
+"""
+
+INGEST_FEED_BATCHES_SQL = f"""{_FEED_REASONS}
+SELECT batch_id, record_seq, time, sensor_id, voltage, current, temperature, power_factor,
+       frequency, {duck_hour('time')} AS chunk
+FROM v WHERE batch_id NOT IN (SELECT batch_id FROM v WHERE len(reasons) > 0)
+"""
+
+INGEST_FEED_QUARANTINE_SQL = f"""{_FEED_REASONS}
+SELECT batch_id, record_seq, len(reasons) = 0 AS accepted, reasons FROM v
+"""
+
+BULK_LOAD_READINGS_SQL = """
+SELECT sensor_id, count(*) AS readings_inserted, min(time) AS earliest, max(time) AS latest
+FROM sensor_readings GROUP BY sensor_id ORDER BY sensor_id
+"""
+
+_REG_REASONS = """
+  CASE WHEN sensor_id IS NULL THEN 'sensor_missing' END,
+  CASE WHEN length(sensor_id) > 20 THEN 'sensor_too_long' END,
+  CASE WHEN location IS NULL THEN 'location_missing' END,
+  CASE WHEN length(location) > 100 THEN 'location_too_long' END,
+  CASE WHEN grid_zone IS NULL THEN 'zone_missing' END,
+  CASE WHEN length(grid_zone) > 10 THEN 'zone_too_long' END,
+  CASE WHEN sensor_type IS NULL THEN 'type_missing' END,
+  CASE WHEN length(sensor_type) > 50 THEN 'type_too_long' END"""
+
+CHECK_SENSOR_REGISTRATIONS_SQL = f"""
+SELECT request_seq, unnest(list_filter([{_REG_REASONS}], lambda x: x IS NOT NULL)) AS reason
+FROM sensor_registrations
+"""
+
+_VALID_REQUESTS = """
+SELECT * FROM sensor_registrations
+WHERE sensor_id IS NOT NULL AND length(sensor_id) BETWEEN 1 AND 20
+  AND location IS NOT NULL AND length(location) <= 100
+  AND grid_zone IS NOT NULL AND length(grid_zone) <= 10
+  AND sensor_type IS NOT NULL AND length(sensor_type) <= 50"""
+
+NEW_SENSOR_KEYS_SQL = """
+SELECT request_seq, submitted_at, sensor_id, location, grid_zone, sensor_type, installed_at,
+       is_active
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY request_seq) AS k
+  FROM sensor_registrations r
+  WHERE sensor_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = r.sensor_id)
+) WHERE k = 1
+"""
+
+REGISTER_SENSORS_SQL = f"""
+SELECT sensor_id, location, grid_zone, sensor_type, installed_at, is_active, 'existing' AS source
+FROM sensors
+UNION ALL
+SELECT sensor_id, location, grid_zone, sensor_type,
+       coalesce(installed_at, TIMESTAMPTZ '2031-05-10 00:00:00+00') AS installed_at,
+       coalesce(is_active, true) AS is_active, 'new' AS source
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY request_seq) AS k
+  FROM ({_VALID_REQUESTS}) r
+  WHERE NOT EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = r.sensor_id)
+) WHERE k = 1
+"""
+
+REGISTRY_CONFLICTS_SQL = f"""
+SELECT request_seq, sensor_id, changed FROM (
+  SELECT r.request_seq, r.sensor_id, list_filter([
+    CASE WHEN r.location IS NOT NULL AND r.location IS DISTINCT FROM s.location
+         THEN 'location' END,
+    CASE WHEN r.grid_zone IS NOT NULL AND r.grid_zone IS DISTINCT FROM s.grid_zone
+         THEN 'grid_zone' END,
+    CASE WHEN r.sensor_type IS NOT NULL AND r.sensor_type IS DISTINCT FROM s.sensor_type
+         THEN 'sensor_type' END,
+    CASE WHEN r.installed_at IS NOT NULL AND r.installed_at IS DISTINCT FROM s.installed_at
+         THEN 'installed_at' END,
+    CASE WHEN r.is_active IS NOT NULL AND r.is_active IS DISTINCT FROM s.is_active
+         THEN 'is_active' END
+  ], lambda x: x IS NOT NULL) AS changed
+  FROM ({_VALID_REQUESTS}) r JOIN sensors s ON s.sensor_id = r.sensor_id
+) WHERE len(changed) > 0
+"""
+
+CHECK_ALERT_CONSTRAINTS_SQL = """
+WITH a AS (
+  SELECT a.*, count(*) OVER (PARTITION BY alert_id) AS same_id,
+         EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = a.sensor_id) AS known
+  FROM alert_log a
+)
+SELECT alert_id, unnest(list_filter([
+  CASE WHEN same_id > 1 THEN 'id_duplicate' END,
+  CASE WHEN detected_at IS NULL OR sensor_id IS NULL OR metric IS NULL OR value IS NULL
+         OR severity IS NULL OR resolved IS NULL THEN 'null_field' END,
+  CASE WHEN length(sensor_id) > 20 THEN 'sensor_too_long' END,
+  CASE WHEN length(metric) > 20 THEN 'metric_too_long' END,
+  CASE WHEN severity IS NULL OR severity NOT IN ('warning', 'critical') THEN 'severity_invalid' END,
+  CASE WHEN sensor_id IS NOT NULL AND NOT known THEN 'sensor_unknown' END
+], lambda x: x IS NOT NULL)) AS reason
+FROM a
+"""
+
+CHECK_KPI_CONSTRAINTS_SQL = """
+WITH k AS (
+  SELECT k.*, count(*) OVER (PARTITION BY bucket, sensor_id) AS same_key,
+         EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = k.sensor_id) AS known
+  FROM kpi_summary k
+)
+SELECT bucket, sensor_id, unnest(list_filter([
+  CASE WHEN same_key > 1 THEN 'key_duplicate' END,
+  CASE WHEN bucket IS NULL OR sensor_id IS NULL THEN 'key_null' END,
+  CASE WHEN sensor_id IS NOT NULL AND NOT known THEN 'sensor_unknown' END,
+  CASE WHEN epoch_us(bucket) % 3600000000 <> 0 THEN 'bucket_unaligned' END
+], lambda x: x IS NOT NULL)) AS reason
+FROM k
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT 'sensor_readings' AS table_name, sensor_id, count(*) AS row_count FROM sensor_readings t
+WHERE sensor_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = t.sensor_id)
+GROUP BY sensor_id
+UNION ALL
+SELECT 'alert_log', sensor_id, count(*) FROM alert_log t
+WHERE sensor_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = t.sensor_id)
+GROUP BY sensor_id
+UNION ALL
+SELECT 'kpi_summary', sensor_id, count(*) FROM kpi_summary t
+WHERE sensor_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = t.sensor_id)
+GROUP BY sensor_id
+"""
+
+APPLY_RETENTION_SQL = f"""
+SELECT * FROM sensor_readings
+WHERE {duck_hour('time')} + INTERVAL 1 HOUR > TIMESTAMPTZ '2031-05-10 00:00:00+00' - INTERVAL 36 HOUR
+"""

@@ -73,7 +73,8 @@ class PartitionedStore:
 
     # -- reads -----------------------------------------------------------
     def read(self) -> DataFrame:
-        return self.spark.table(self.table)
+        """The stored rows, columns in schema order."""
+        return self.spark.table(self.table).select(*self.schema.fieldNames())
 
     def partitions(self) -> list[_dt.datetime]:
         """Partition values held by the store (catalog metadata, one entry per partition)."""
@@ -92,8 +93,13 @@ class PartitionedStore:
         """Overwrite the partitions that ``df`` has rows in; other partitions stay."""
         if stage:
             df = stage_rows(df)
-        (self._ordered(df).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.table))
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            self._ordered(df).write.insertInto(self.table, overwrite=True)
+        finally:
+            self.spark.conf.set(key, before)
 
     def append(self, df: DataFrame) -> None:
         self._ordered(df).write.mode("append").insertInto(self.table)
