@@ -260,47 +260,57 @@ def detect_anomalies(readings: DataFrame, baseline: str = TRAILING,
 # Reference SQL (DuckDB, tables as views under their names).  They state the
 # results with plain RANGE windows and exact HUGEINT moments, independently
 # of the block plan above; tests compare the two.
-def _alerts_sql(frame: str, gated: bool) -> str:
+_SQL_METRICS = (("voltage", "v", 1000, 1), ("current", "c", 1000, 1), ("temperature", "t", 100, 10))
+SQL_UNSCALED = ", ".join(f"CAST({m} * {k} AS BIGINT) AS x{a}" for m, a, k, _ in _SQL_METRICS)
+
+
+def classified_sql(ctes: str, ids: str, gated: bool = True) -> str:
+    """Alerts from a CTE ``w`` holding ids, metric values, unscaled x*, and moments n*, s*, q*."""
     gate = "AND gate_n >= 2 AND gate_d > 0" if gated else ""
-    metrics = [("voltage", "v", 1000, 1), ("current", "c", 1000, 1), ("temperature", "t", 100, 10)]
-    xs = ", ".join(f"CAST({m} * {k} AS BIGINT) AS x{a}" for m, a, k, _ in metrics)
-    wins = ", ".join(
-        f"count(x{a}) OVER w AS n{a}, sum(x{a}) OVER w AS s{a}, "
-        f"sum(CAST(x{a} AS HUGEINT) * x{a}) OVER w AS q{a}" for _, a, _, _ in metrics
-    )
     arms = " UNION ALL ".join(
-        f"SELECT reading_id, time, sensor_id, '{m}' AS metric, CAST({m} AS DECIMAL(10,3)) AS value, "
-        f"x{a} AS x, n{a} AS n, CAST(s{a} AS HUGEINT) AS s, CAST(q{a} AS HUGEINT) AS q, {lift} AS lift, "
-        f"CAST(nv AS HUGEINT) * qv - CAST(sv AS HUGEINT) * sv AS gate_d, nv AS gate_n FROM w"
-        for m, a, _, lift in metrics
+        f"SELECT {ids}, '{m}' AS metric, CAST({m} AS DECIMAL(10,3)) AS value, "
+        f"x{a} AS x, n{a} AS n, CAST(s{a} AS HUGEINT) AS s, CAST(q{a} AS HUGEINT) AS q, "
+        f"{lift} AS lift, CAST(nv AS HUGEINT) * qv - CAST(sv AS HUGEINT) * sv AS gate_d, "
+        f"nv AS gate_n FROM w"
+        for m, a, _, lift in _SQL_METRICS
     )
     return f"""
-WITH r AS (
-  SELECT reading_id, time, sensor_id, voltage, current, temperature, epoch_us(time) AS us, {xs}
-  FROM sensor_readings
-), w AS (
-  SELECT r.*, {wins}
-  FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY us RANGE BETWEEN {frame})
-), u AS ({arms}
-), t AS (
+WITH {ctes}, scored_metrics AS ({arms}
+), spreads AS (
   SELECT *, CAST(n AS HUGEINT) * q - s * s AS d, CAST(n AS HUGEINT) * x - s AS dev
-  FROM u WHERE x IS NOT NULL {gate}
-), c AS (
+  FROM scored_metrics WHERE x IS NOT NULL {gate}
+), judged AS (
   SELECT *, CASE
      WHEN n >= 2 AND d > 0 AND dev * dev * (n - 1) > 9 * n * d THEN 'critical'
      WHEN n >= 2 AND d > 0 AND dev * dev * (n - 1) > 4 * n * d THEN 'warning' END AS severity
-  FROM t
+  FROM spreads
 )
-SELECT reading_id, time, sensor_id, metric, value,
+SELECT {ids}, metric, value,
   CAST(CAST(sign(s) * ((2 * abs(s) * lift + n) // (2 * n)) AS DECIMAL(18,0))
        * CAST('0.001' AS DECIMAL(18,3)) AS DECIMAL(10,3)) AS mean_1h,
   CAST(round(sqrt(CAST(d AS DOUBLE) / (CAST(n AS DOUBLE) * (n - 1))) / (1000 / lift), 3)
        AS DECIMAL(10,3)) AS stddev_1h,
   severity
-FROM c WHERE severity IS NOT NULL
+FROM judged WHERE severity IS NOT NULL
 """
 
 
+def _alerts_sql(frame: str, gated: bool) -> str:
+    wins = ", ".join(
+        f"count(x{a}) OVER w AS n{a}, sum(x{a}) OVER w AS s{a}, "
+        f"sum(CAST(x{a} AS HUGEINT) * x{a}) OVER w AS q{a}" for _, a, _, _ in _SQL_METRICS
+    )
+    ctes = f"""r AS (
+  SELECT reading_id, time, sensor_id, voltage, current, temperature, epoch_us(time) AS us,
+         {SQL_UNSCALED}
+  FROM sensor_readings
+), w AS (
+  SELECT r.*, {wins}
+  FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY us RANGE BETWEEN {frame})
+)"""
+    return classified_sql(ctes, "reading_id, time, sensor_id", gated)
+
+
 def _stats_sql(frame: str) -> str:
     cols = ", ".join(
         f"CAST(avg({m}) OVER w AS DOUBLE) AS mean_{m}, "

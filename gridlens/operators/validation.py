@@ -362,7 +362,7 @@ SELECT batch_id, record_seq, time, sensor_id, voltage, current, temperature, pow
 FROM ({CONFORMED_FEED_SQL})
 """
 
-_FEED_REASONS = f"""
+FEED_REASONS_SQL = f"""
 WITH c AS ({CONFORMED_FEED_SQL}),
 k AS (
   SELECT c.*, EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = c.sensor_id) AS known FROM c
@@ -382,11 +382,11 @@ v AS (
   FROM k
 )"""
 
-CHECK_READING_CONSTRAINTS_SQL = f"""{_FEED_REASONS}
+CHECK_READING_CONSTRAINTS_SQL = f"""{FEED_REASONS_SQL}
 SELECT batch_id, record_seq, unnest(reasons) AS reason FROM v
 """
 
-FEED_BATCH_AUDIT_SQL = f"""{_FEED_REASONS}
+FEED_BATCH_AUDIT_SQL = f"""{FEED_REASONS_SQL}
 SELECT batch_id, max(received_at) AS received_at, count(*) AS rows,
        count(DISTINCT record_seq) AS records,
        count(DISTINCT record_seq) FILTER (WHERE len(reasons) > 0) AS invalid_records,
@@ -395,7 +395,7 @@ SELECT batch_id, max(received_at) AS received_at, count(*) AS rows,
 FROM v GROUP BY batch_id
 """
 
-LATE_FEED_BUCKETS_SQL = f"""{_FEED_REASONS}
+LATE_FEED_BUCKETS_SQL = f"""{FEED_REASONS_SQL}
 SELECT sensor_id, bucket, count(*) AS late_rows,
        max((epoch_us(received_at) - epoch_us(time)) // 1000000) AS max_delay_seconds
 FROM (SELECT *, {duck_hour('time')} AS bucket FROM v WHERE len(reasons) = 0)
@@ -403,13 +403,13 @@ WHERE received_at >= bucket + INTERVAL 3 HOUR
 GROUP BY 1, 2
 """
 
-INGEST_FEED_BATCHES_SQL = f"""{_FEED_REASONS}
+INGEST_FEED_BATCHES_SQL = f"""{FEED_REASONS_SQL}
 SELECT batch_id, record_seq, time, sensor_id, voltage, current, temperature, power_factor,
        frequency, {duck_hour('time')} AS chunk
 FROM v WHERE batch_id NOT IN (SELECT batch_id FROM v WHERE len(reasons) > 0)
 """
 
-INGEST_FEED_QUARANTINE_SQL = f"""{_FEED_REASONS}
+INGEST_FEED_QUARANTINE_SQL = f"""{FEED_REASONS_SQL}
 SELECT batch_id, record_seq, len(reasons) = 0 AS accepted, reasons FROM v
 """
 

@@ -260,3 +260,52 @@ def score_feed_batches(feed: DataFrame, sensors: DataFrame, history: DataFrame)
         "stddev_1h", "severity",
     ).drop("_k")
 
+
+
+# Reference SQL (DuckDB): every accepted delivery scored against all stored
+# readings plus its own rows, by inequality joins rather than block windows.
+def _score_feed_sql() -> str:
+    from gridlens.operators.anomaly import SQL_UNSCALED, classified_sql
+    from gridlens.operators.validation import FEED_REASONS_SQL
+
+    sums = ", ".join(
+        f"count({{t}}.x{a}) AS n{a}, sum({{t}}.x{a}) AS s{a}, "
+        f"sum(CAST({{t}}.x{a} AS HUGEINT) * {{t}}.x{a}) AS q{a}" for a in "vct"
+    )
+    total = ", ".join(
+        f"coalesce(hb.n{a}, 0) + ob.n{a} AS n{a}, coalesce(hb.s{a}, 0) + ob.s{a} AS s{a}, "
+        f"coalesce(hb.q{a}, 0) + ob.q{a} AS q{a}" for a in "vct"
+    )
+    ctes = f"""{FEED_REASONS_SQL.strip()[len("WITH "):]},
+acc AS (SELECT * FROM v WHERE batch_id NOT IN (SELECT batch_id FROM v WHERE len(reasons) > 0)),
+d AS (
+  SELECT batch_id, record_seq, time, sensor_id, voltage, current, temperature,
+         count(*) AS deliveries
+  FROM acc GROUP BY ALL
+),
+p AS (SELECT d.*, epoch_us(time) AS us, {SQL_UNSCALED} FROM d),
+h AS (SELECT sensor_id, epoch_us(time) AS us, {SQL_UNSCALED} FROM sensor_readings),
+hb AS (
+  SELECT p.batch_id, p.record_seq, {sums.format(t="h")}
+  FROM p JOIN h ON h.sensor_id = p.sensor_id AND h.us > p.us - 3600000000
+  GROUP BY 1, 2
+),
+ob AS (
+  SELECT p.batch_id, p.record_seq, {sums.format(t="o")}
+  FROM p JOIN p AS o ON o.batch_id = p.batch_id AND o.sensor_id = p.sensor_id
+                    AND o.us > p.us - 3600000000
+  GROUP BY 1, 2
+),
+w AS (
+  SELECT p.*, {total}
+  FROM p LEFT JOIN hb USING (batch_id, record_seq) JOIN ob USING (batch_id, record_seq)
+)"""
+    ids = "batch_id, record_seq, sensor_id, time, deliveries"
+    inner = classified_sql(ctes, ids)
+    return f"""
+SELECT batch_id, record_seq, sensor_id, time, metric, value, mean_1h, stddev_1h, severity
+FROM (SELECT *, unnest(range(deliveries)) AS copy FROM ({inner}))
+"""
+
+
+SCORE_FEED_BATCHES_SQL = _score_feed_sql()
