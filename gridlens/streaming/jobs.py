@@ -1 +1,75 @@
-"""Streaming jobs (entry points taking a session and a table folder)."""
+"""Streaming entry points: each takes a session and the folder holding the tables.
+
+The relation's Parquet files are read as a stream (every file present is
+processed, then the query stops; a restart resumes from the checkpoint).
+Results are read back from the stores the stream maintains.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridlens.plans.ingest import open_feed_store, open_reading_store
+from gridlens.session import configure, work_dir
+from gridlens.sources import schemas as S
+from gridlens.sources.store import PartitionedStore
+from gridlens.sources.tables import scan_table, table_path
+from gridlens.streaming import queries as Q
+
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    configure(spark)
+    return Q.read_stream(spark, table_path(folder, name), name)
+
+
+def stream_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing-hour alerts of readings scored as they stream in."""
+    base = work_dir(spark, "stream_anomalies")
+    store = open_reading_store(spark, f"{base}/readings")
+    alerts = PartitionedStore(spark, f"{base}/alerts", Q.READING_ALERTS, "chunk",
+                              sub_partitions=("load",))
+    Q.stream_anomalies(_stream(spark, folder, "sensor_readings"), store, alerts,
+                       f"{base}/checkpoint")
+    return alerts.read().select(*Q.ALERT_OUT)
+
+
+def stream_ingest_detect(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed deliveries ingested in arrival order with the alerts they raise."""
+    base = work_dir(spark, "stream_ingest")
+    store = open_feed_store(spark, f"{base}/readings")
+    alerts = PartitionedStore(spark, f"{base}/alerts", Q.FEED_ALERTS, "chunk",
+                              sub_partitions=("load",))
+    Q.stream_ingest_detect(_stream(spark, folder, "reading_feed"),
+                           scan_table(spark, folder, "sensors"),
+                           scan_table(spark, folder, "sensor_readings"),
+                           store, alerts, f"{base}/checkpoint")
+    return alerts.read().select(*Q.FEED_ALERT_COLS)
+
+
+def stream_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_dir(spark, "stream_hourly")
+    store = PartitionedStore(spark, f"{base}/rollup", S.SENSOR_HOURLY_SUMMARY, "bucket")
+    Q.stream_hourly_summary(_stream(spark, folder, "sensor_readings"), store,
+                            f"{base}/checkpoint")
+    return store.read()
+
+
+def stream_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_dir(spark, "stream_zone")
+    store = PartitionedStore(spark, f"{base}/rollup", S.ZONE_DAILY_SUMMARY, "bucket")
+    Q.stream_zone_summary(_stream(spark, folder, "sensor_readings"),
+                          scan_table(spark, folder, "sensors"), store, f"{base}/checkpoint")
+    return store.read()
+
+
+def stream_anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    base = work_dir(spark, "stream_timeline")
+    schema = T.StructType([T.StructField("bucket", T.TimestampType()),
+                           T.StructField("metric", T.StringType()),
+                           T.StructField("severity", T.StringType()),
+                           T.StructField("alert_count", T.LongType())])
+    store = PartitionedStore(spark, f"{base}/timeline", schema, "bucket")
+    Q.stream_anomaly_timeline(_stream(spark, folder, "alert_log"), store, f"{base}/checkpoint")
+    return store.read()
