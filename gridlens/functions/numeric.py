@@ -3,7 +3,9 @@
 Stored measures are fixed-point decimals.  They are turned into whole
 numbers of their last decimal place ("unscaled" values), summed exactly, and
 only the reported figures are rounded, half away from zero, once.  Averages
-of averages and double-precision comparisons are never used for results.
+of averages are never used.  Sigma thresholds are decided exactly; a
+double-precision estimate only settles values that lie far from every
+threshold, with a margin many orders above its rounding error.
 """
 
 from __future__ import annotations
@@ -89,18 +91,53 @@ def exceeds_sigmas(x: Column, n: Column, s: Column, d: Column, k: int) -> Column
     return left > right
 
 
+# Relative margins of the double-precision fast path.  Doubles carry about
+# 1e-16 relative error; when the spread is at least SPREAD_FLOOR of n*Q the
+# estimated z^2 is off by far less than BAND, so only values within BAND of a
+# threshold (or with a near-zero spread) need the exact decimal test.
+SPREAD_FLOOR = 1e-9
+BAND = 1e-4
+
+
+def _approx(n: Column, s: Column, q: Column):
+    nd, sd, qd = n.cast("double"), s.cast("double"), q.cast("double")
+    nq = nd * qd
+    d = nq - sd * sd
+    safe = (n >= 2) & (d > F.lit(SPREAD_FLOOR) * nq)
+    return nd, sd, d, safe
+
+
+def positive_spread(n: Column, s: Column, q: Column) -> Column:
+    """True when the sample deviation is above zero, decided exactly."""
+    _, _, _, safe = _approx(n, s, q)
+    return F.when(safe, F.lit(True)).otherwise((n >= 2) & (spread(n, s, q) > 0))
+
+
 def severity(x: Column, n: Column, s: Column, q: Column,
              warn: int = 2, critical: int = 3) -> Column:
     """'critical' above ``critical`` sigmas, else 'warning' above ``warn``; null otherwise.
 
-    Needs a deviation above zero; a value with none gets null.
+    Needs a deviation above zero; a value with none gets null.  Most values
+    are decided from a double-precision estimate of z^2; values near a
+    threshold, and baselines with a near-zero spread, use the exact test.
     """
+    nd, sd, d_apx, safe = _approx(n, s, q)
+    dev = nd * x.cast("double") - sd
+    z2 = dev * dev * (nd - 1) / (nd * d_apx)
+    near = F.lit(False)
+    for k in (warn, critical):
+        near = near | (F.abs(z2 - F.lit(float(k * k))) <= F.lit(BAND * k * k))
+    fast = (F.when(z2 > F.lit(float(critical ** 2)), F.lit("critical"))
+            .when(z2 > F.lit(float(warn ** 2)), F.lit("warning")))
     d = spread(n, s, q)
-    ok = (n >= 2) & (d > 0) & x.isNotNull()
-    return (
+    ok = (n >= 2) & (d > 0)
+    exact = (
         F.when(ok & exceeds_sigmas(x, n, s, d, critical), F.lit("critical"))
         .when(ok & exceeds_sigmas(x, n, s, d, warn), F.lit("warning"))
     )
+    return F.when(x.isNull() | (n < 2), F.lit(None).cast("string")).when(
+        safe & ~near, fast
+    ).otherwise(exact)
 
 
 def mean_at(s: Column, n: Column, scale: int, out_scale: int = 3,

@@ -40,10 +40,10 @@ from gridlens.functions.numeric import (
     WIDE,
     mean_at,
     mean_double,
+    positive_spread,
     sample_sd,
     sample_sd_at,
     severity,
-    spread,
     unscaled,
     wide,
 )
@@ -56,6 +56,12 @@ METRIC_NAMES = tuple(m for m, _ in METRICS)
 MOMENT_COLS = ("n",) + tuple(f"{p}_{m}" for m in METRIC_NAMES for p in ("n", "s", "q"))
 
 
+def block_of(us: Column, width: int) -> Column:
+    """Index of the ``width``-wide block holding epoch microseconds ``us`` (exact floor)."""
+    w = F.lit(width).cast("long")
+    return ((us - F.pmod(us, w)) / w).cast("long")
+
+
 def _zero(col: str) -> Column:
     return F.lit(0).cast("long") if not col.startswith("q_") else F.lit(0).cast(WIDE)
 
@@ -99,19 +105,26 @@ def baseline_moments(
     """
     width = interval_micros(lookback)
     keys = list(keys)
-    block = F.floor(F.col("us") / F.lit(width)).cast("long")
+    block = block_of(F.col("us"), width)
     hist = moments.select(*keys, "us", *MOMENT_COLS).withColumn("blk", block)
+    # One pass over the moments emits each row twice: in its own block and,
+    # as context (role 2), in the next one.
+    shift = F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")
+    doubled = hist.select("*", shift).select(
+        *keys, "us", *MOMENT_COLS,
+        (F.col("blk") + F.col("_shift")).alias("blk"),
+        F.when(F.col("_shift") == 1, F.lit(2))
+        .otherwise(F.lit(0 if points is None else 1)).alias("role"),
+    )
     if points is None:
-        own = hist.withColumn("role", F.lit(0))
+        rows = doubled
     else:
         pts = points.select(*keys, "us").distinct()
-        own = hist.withColumn("role", F.lit(1)).unionByName(
+        rows = doubled.unionByName(
             pts.select(*keys, "us", *(_zero(c).alias(c) for c in MOMENT_COLS))
             .withColumn("blk", block)
             .withColumn("role", F.lit(0))
         )
-    context = hist.withColumn("blk", F.col("blk") + 1).withColumn("role", F.lit(2))
-    rows = own.unionByName(context)
 
     ordered = Window.partitionBy(*keys, "blk").orderBy("us")
     upto = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -227,8 +240,9 @@ def classify(scored: DataFrame, id_cols: Sequence[str], gate: str | None = "volt
         ))
     flagged = scored
     if gate is not None:
-        g = spread(F.col(f"n_{gate}"), F.col(f"s_{gate}"), F.col(f"q_{gate}"))
-        flagged = flagged.where((F.col(f"n_{gate}") >= 2) & (g > 0))
+        flagged = flagged.where(
+            positive_spread(F.col(f"n_{gate}"), F.col(f"s_{gate}"), F.col(f"q_{gate}"))
+        )
     alerts = (
         flagged.select(*id_cols, F.inline(F.array(*parts)))
         .where(F.col("severity").isNotNull())

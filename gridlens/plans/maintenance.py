@@ -103,12 +103,12 @@ def rebuild_rollup(store: PartitionedStore, readings: DataFrame,
     would erase history.
     """
     horizon = instant_micros(as_of) - interval_micros(keep)
-    stale = [p for p in store.partitions() if instant_micros(p) >= horizon]
+    part = store.partition_col
+    kept = store.read().where(F.col(part) < ts_lit(horizon))
     fresh = rollup(readings.where(F.col("time") >= ts_lit(horizon))).where(
-        F.col(store.partition_col) >= ts_lit(horizon)
+        F.col(part) >= ts_lit(horizon)
     )
-    store.clear(stale)
-    store.append(fresh)
+    store.overwrite(kept.unionByName(fresh.select(*kept.columns)))
     return store.read()
 
 

@@ -101,6 +101,18 @@ class PartitionedStore:
         finally:
             self.spark.conf.set(key, before)
 
+    def overwrite(self, df: DataFrame, stage: bool = True) -> None:
+        """Replace the whole table with ``df`` (staged first, since it may read the store)."""
+        if stage:
+            df = stage_rows(df)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "static")
+        try:
+            self._ordered(df).write.insertInto(self.table, overwrite=True)
+        finally:
+            self.spark.conf.set(key, before)
+
     def append(self, df: DataFrame) -> None:
         self._ordered(df).write.mode("append").insertInto(self.table)
 
