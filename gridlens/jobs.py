@@ -396,7 +396,7 @@ def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duplicate_readings(_t(spark, folder).sensor_readings)
 
 
-def health_via_sql(spark: SparkSession, folder: str, sensor_id: str = HOT_METER,
+def sensor_health_sql(spark: SparkSession, folder: str, sensor_id: str = HOT_METER,
                    as_of: str = NOON, minutes: int = 60) -> DataFrame:
     """The health snapshot through the SQL table function over two temporary views."""
     t = _t(spark, folder)

@@ -178,19 +178,22 @@ RETURNS TABLE (
     avg_temperature DECIMAL(10,2), reading_count BIGINT, alert_count BIGINT,
     last_reading_at TIMESTAMP)
 RETURN
-SELECT r.sensor_id,
+SELECT max(r.sensor_id),
        {_sql_mean("r.voltage", 3, 2)},
        {_sql_mean("r.current", 3, 2)},
        {_sql_mean("r.temperature", 2, 2)},
-       count(*),
-       (SELECT count(*) FROM {{alerts}} a
-         WHERE a.sensor_id = p_sensor_id
-           AND a.detected_at > p_as_of - make_dt_interval(0, 0, p_lookback_mins, 0)),
-       max(r.time)
-FROM {{readings}} r
+       count(r.time), count(r.detected_at), max(r.time)
+FROM (
+  SELECT sensor_id, time, voltage, current, temperature,
+         CAST(NULL AS TIMESTAMP) AS detected_at FROM {{readings}}
+  UNION ALL
+  SELECT sensor_id, CAST(NULL AS TIMESTAMP), CAST(NULL AS DECIMAL(8,3)),
+         CAST(NULL AS DECIMAL(8,3)), CAST(NULL AS DECIMAL(6,2)), detected_at FROM {{alerts}}
+) r
 WHERE r.sensor_id = p_sensor_id
-  AND r.time > p_as_of - make_dt_interval(0, 0, p_lookback_mins, 0)
-GROUP BY r.sensor_id
+  AND (r.time > p_as_of - make_dt_interval(0, 0, p_lookback_mins, 0)
+       OR r.detected_at > p_as_of - make_dt_interval(0, 0, p_lookback_mins, 0))
+HAVING count(r.time) > 0
 """
 
 
