@@ -30,6 +30,9 @@ from gridlens.functions.time import hour_start
 from gridlens.session import checkpoint_root, configure
 
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
 def _sql_type(dt: T.DataType) -> str:
     return dt.simpleString()
 
@@ -89,29 +92,29 @@ class PartitionedStore:
     def _ordered(self, df: DataFrame) -> DataFrame:
         return df.select(*self.data_cols, *self.part_cols)
 
+    def _insert_overwrite(self, df: DataFrame, mode: str) -> None:
+        # The write runs in the session of ``df``, which differs from the
+        # store's own inside a stream's foreachBatch (a cloned session), so
+        # the overwrite mode is set there.
+        session = df.sparkSession
+        before = session.conf.get(_OVERWRITE_MODE)
+        session.conf.set(_OVERWRITE_MODE, mode)
+        try:
+            self._ordered(df).write.insertInto(self.table, overwrite=True)
+        finally:
+            session.conf.set(_OVERWRITE_MODE, before)
+
     def replace(self, df: DataFrame, stage: bool = False) -> None:
         """Overwrite the partitions that ``df`` has rows in; other partitions stay."""
         if stage:
             df = stage_rows(df)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            self._ordered(df).write.insertInto(self.table, overwrite=True)
-        finally:
-            self.spark.conf.set(key, before)
+        self._insert_overwrite(df, "dynamic")
 
     def overwrite(self, df: DataFrame, stage: bool = True) -> None:
         """Replace the whole table with ``df`` (staged first, since it may read the store)."""
         if stage:
             df = stage_rows(df)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "static")
-        try:
-            self._ordered(df).write.insertInto(self.table, overwrite=True)
-        finally:
-            self.spark.conf.set(key, before)
+        self._insert_overwrite(df, "static")
 
     def append(self, df: DataFrame) -> None:
         self._ordered(df).write.mode("append").insertInto(self.table)
@@ -123,16 +126,21 @@ class PartitionedStore:
         sub = self.part_cols[1:]
         nulls = ", ".join(f"CAST(NULL AS {_sql_type(self.schema[c].dataType)})"
                           for c in self.data_cols + sub)
-        for v in values:
-            stamp = v.astimezone(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-            lit = f"TIMESTAMP'{stamp}+00:00'"
-            spec = f"`{self.partition_col}` = {lit}"
-            dynamic = "".join(f", `{c}`" for c in sub)
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.table} PARTITION ({spec}{dynamic}) "
-                f"SELECT {nulls} WHERE false"
-            )
-            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({spec})")
+        before = self.spark.conf.get(_OVERWRITE_MODE)
+        self.spark.conf.set(_OVERWRITE_MODE, "static")
+        try:
+            for v in values:
+                stamp = v.astimezone(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+                lit = f"TIMESTAMP'{stamp}+00:00'"
+                spec = f"`{self.partition_col}` = {lit}"
+                dynamic = "".join(f", `{c}`" for c in sub)
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {self.table} PARTITION ({spec}{dynamic}) "
+                    f"SELECT {nulls} WHERE false"
+                )
+                self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({spec})")
+        finally:
+            self.spark.conf.set(_OVERWRITE_MODE, before)
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:

@@ -3,6 +3,10 @@
 The relation's Parquet files are read as a stream (every file present is
 processed, then the query stops; a restart resumes from the checkpoint).
 Results are read back from the stores the stream maintains.
+
+A micro-batch takes at most ``files_per_trigger`` new files, which bounds
+the work of one micro-batch, including the per-meter delivery sweep of
+in-order ingest, however much has piled up.
 """
 
 from __future__ import annotations
@@ -17,52 +21,61 @@ from gridlens.sources.tables import scan_table, table_path
 from gridlens.streaming import queries as Q
 
 
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+FILES_PER_TRIGGER = 64
+
+
+def _stream(spark: SparkSession, folder: str, name: str,
+            files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     configure(spark)
-    return Q.read_stream(spark, table_path(folder, name), name)
+    return Q.read_stream(spark, table_path(folder, name), name, files_per_trigger)
 
 
-def stream_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def stream_anomalies(spark: SparkSession, folder: str,
+                     files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Trailing-hour alerts of readings scored as they stream in."""
     base = work_dir(spark, "stream_anomalies")
     store = open_reading_store(spark, f"{base}/readings")
     alerts = PartitionedStore(spark, f"{base}/alerts", Q.READING_ALERTS, "chunk",
                               sub_partitions=("load",))
-    Q.stream_anomalies(_stream(spark, folder, "sensor_readings"), store, alerts,
+    Q.stream_anomalies(_stream(spark, folder, "sensor_readings", files_per_trigger), store, alerts,
                        f"{base}/checkpoint")
     return alerts.read().select(*Q.ALERT_OUT)
 
 
-def stream_ingest_detect(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_detect(spark: SparkSession, folder: str,
+                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Feed deliveries ingested in arrival order with the alerts they raise."""
     base = work_dir(spark, "stream_ingest")
     store = open_feed_store(spark, f"{base}/readings")
     alerts = PartitionedStore(spark, f"{base}/alerts", Q.FEED_ALERTS, "chunk",
                               sub_partitions=("load",))
-    Q.stream_ingest_detect(_stream(spark, folder, "reading_feed"),
+    Q.stream_ingest_detect(_stream(spark, folder, "reading_feed", files_per_trigger),
                            scan_table(spark, folder, "sensors"),
                            scan_table(spark, folder, "sensor_readings"),
                            store, alerts, f"{base}/checkpoint")
     return alerts.read().select(*Q.FEED_ALERT_COLS)
 
 
-def stream_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_summary(spark: SparkSession, folder: str,
+                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     base = work_dir(spark, "stream_hourly")
     store = PartitionedStore(spark, f"{base}/rollup", S.SENSOR_HOURLY_SUMMARY, "bucket")
-    Q.stream_hourly_summary(_stream(spark, folder, "sensor_readings"), store,
+    Q.stream_hourly_summary(_stream(spark, folder, "sensor_readings", files_per_trigger), store,
                             f"{base}/checkpoint")
     return store.read()
 
 
-def stream_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_zone_summary(spark: SparkSession, folder: str,
+                        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     base = work_dir(spark, "stream_zone")
     store = PartitionedStore(spark, f"{base}/rollup", S.ZONE_DAILY_SUMMARY, "bucket")
-    Q.stream_zone_summary(_stream(spark, folder, "sensor_readings"),
+    Q.stream_zone_summary(_stream(spark, folder, "sensor_readings", files_per_trigger),
                           scan_table(spark, folder, "sensors"), store, f"{base}/checkpoint")
     return store.read()
 
 
-def stream_anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def stream_anomaly_timeline(spark: SparkSession, folder: str,
+                            files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     from pyspark.sql import types as T
 
     base = work_dir(spark, "stream_timeline")
@@ -71,5 +84,5 @@ def stream_anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
                            T.StructField("severity", T.StringType()),
                            T.StructField("alert_count", T.LongType())])
     store = PartitionedStore(spark, f"{base}/timeline", schema, "bucket")
-    Q.stream_anomaly_timeline(_stream(spark, folder, "alert_log"), store, f"{base}/checkpoint")
+    Q.stream_anomaly_timeline(_stream(spark, folder, "alert_log", files_per_trigger), store, f"{base}/checkpoint")
     return store.read()
