@@ -70,7 +70,8 @@ def stream_zone_summary(spark: SparkSession, folder: str,
     base = work_dir(spark, "stream_zone")
     store = PartitionedStore(spark, f"{base}/rollup", S.ZONE_DAILY_SUMMARY, "bucket")
     Q.stream_zone_summary(_stream(spark, folder, "sensor_readings", files_per_trigger),
-                          scan_table(spark, folder, "sensors"), store, f"{base}/checkpoint")
+                          scan_table(spark, folder, "sensors"), store, f"{base}/checkpoint",
+                          f"{base}/partials")
     return store.read()
 
 

@@ -338,30 +338,55 @@ def stream_hourly_summary(stream: DataFrame, store: PartitionedStore, checkpoint
     )
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        upsert_partitions(store, batch, ["bucket", "sensor_id"])
+        batch = batch.persist()
+        try:
+            upsert_partitions(store, batch, ["bucket", "sensor_id"])
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(out.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
 def stream_zone_summary(stream: DataFrame, sensors: DataFrame, store: PartitionedStore,
-                        checkpoint: str, lateness: str = "3 days") -> None:
-    """Keep the daily zone rollup current from a stream joined to the registry."""
-    agg = (
+                        checkpoint: str, partials_path: str, lateness: str = "3 days") -> None:
+    """Keep the daily zone rollup current from a stream joined to the registry.
+
+    The streaming state holds fixed-size partial sums per (day, zone,
+    meter), never a set of meters per zone, so a zone with very many meters
+    costs many small state rows rather than one huge one.  Each micro-batch
+    upserts its updated partials into a store at ``partials_path`` and
+    re-totals only the (day, zone) pairs it touched.
+    """
+    per_meter = (
         stream.withWatermark("time", lateness)
         .join(sensors.select("sensor_id", "grid_zone"), "sensor_id")
-        .groupBy(F.window("time", "1 day").alias("w"), "grid_zone")
-        .agg(*_sums(), F.count(F.lit(1)).alias("reading_count"),
-             F.size(F.collect_set("sensor_id")).alias("active_sensors"))
-    )
-    out = agg.select(
-        F.col("w.start").alias("bucket"), "grid_zone", *_mean_cols(),
-        F.col("reading_count").cast("long"), F.col("active_sensors").cast("long"),
+        .groupBy(F.window("time", "1 day").alias("w"), "grid_zone", "sensor_id")
+        .agg(*_sums(), F.count(F.lit(1)).alias("reading_count"))
+        .select(F.col("w.start").alias("bucket"), "grid_zone", "sensor_id", "sv", "nv", "sc",
+                "nc", "st", "nt", "reading_count")
     )
+    partials = PartitionedStore(stream.sparkSession, partials_path, per_meter.schema, "bucket")
+    zone_keys = ["bucket", "grid_zone"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        upsert_partitions(store, batch, ["bucket", "grid_zone"])
+        batch = batch.persist()
+        try:
+            upsert_partitions(partials, batch, [*zone_keys, "sensor_id"])
+            touched = batch.select(*zone_keys).distinct()
+            zones = (
+                partials.read().join(touched, zone_keys, "left_semi")
+                .groupBy(*zone_keys)
+                .agg(*(F.sum(c).alias(c) for c in ("sv", "nv", "sc", "nc", "st", "nt")),
+                     F.sum("reading_count").cast("long").alias("reading_count"),
+                     F.count(F.lit(1)).cast("long").alias("active_sensors"))
+                .select(*zone_keys, *_mean_cols(), "reading_count", "active_sensors")
+            )
+            upsert_partitions(store, zones, zone_keys)
+        finally:
+            batch.unpersist()
 
-    run_until_caught_up(out.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    run_until_caught_up(per_meter.writeStream.outputMode("update").foreachBatch(handle),
+                        checkpoint)
 
 
 def stream_anomaly_timeline(stream: DataFrame, store: PartitionedStore, checkpoint: str) -> None:
@@ -377,7 +402,11 @@ def stream_anomaly_timeline(stream: DataFrame, store: PartitionedStore, checkpoi
     ).agg(F.count(F.lit(1)).alias("alert_count"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        upsert_partitions(store, batch, ["bucket", "metric", "severity"])
+        batch = batch.persist()
+        try:
+            upsert_partitions(store, batch, ["bucket", "metric", "severity"])
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 

@@ -10,7 +10,7 @@ from reference import compare, rows_of
 
 from gridlens import jobs
 from gridlens.operators.anomaly import SQL_UNSCALED, classified_sql
-from gridlens.operators.rollups import SENSOR_HOURLY_SUMMARY_SQL
+from gridlens.operators.rollups import SENSOR_HOURLY_SUMMARY_SQL, ZONE_DAILY_SUMMARY_SQL
 from gridlens.plans.ingest import open_reading_store
 from gridlens.sources.store import PartitionedStore
 from gridlens.streaming import jobs as streams
@@ -133,37 +133,43 @@ def test_stream_anomalies_across_stop_and_restart(spark, small, folder_name):
 
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
-def test_stream_hourly_rollup_across_batches(spark, small, folder_name):
+@pytest.mark.parametrize("job,sql,unit,allowance", [
+    ("stream_hourly_summary", SENSOR_HOURLY_SUMMARY_SQL, "hour", "3 HOUR"),
+    ("stream_zone_summary", ZONE_DAILY_SUMMARY_SQL, "day", "3 DAY"),
+])
+def test_stream_rollup_across_batches(spark, small, folder_name, job, sql, unit, allowance):
     # Three arrival files, one per micro-batch.  Batch k drops a row when
-    # its hour ends at or before the watermark of batch k - 1: the latest
-    # time of the batches before k - 1, minus the three-hour allowance.
-    # That watermark also evicted the hour's state, so every other row is
-    # absorbed into a whole hour and the upserted rollup stays exact.
-    source = os.path.join(_folder(small, folder_name), "sensor_readings.parquet")
+    # its window ends at or before the watermark of batch k - 1: the latest
+    # time of the batches before k - 1, minus the lateness allowance.  That
+    # watermark also evicted the window's state, so every other row is
+    # absorbed into a whole window and the upserted rollup stays exact.
+    folder = _folder(small, folder_name)
     root = tempfile.mkdtemp(prefix="inbox-", dir="/tmp")
     inbox = os.path.join(root, "sensor_readings.parquet")
     os.mkdir(inbox)
-    files = _split_by_arrival(source, inbox, 3)
-    got = streams.stream_hourly_summary(spark, root, files_per_trigger=1)
+    files = _split_by_arrival(os.path.join(folder, "sensor_readings.parquet"), inbox, 3)
+    os.symlink(os.path.join(folder, "sensors.parquet"), os.path.join(root, "sensors.parquet"))
+    got = getattr(streams, job)(spark, root, files_per_trigger=1)
 
     listed = ", ".join(f"'{p}'" for p in files)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW sensors AS SELECT * FROM read_parquet('{folder}/sensors.parquet')")
     con.execute(f"""
 CREATE VIEW parts AS
 SELECT *, CAST(regexp_extract(filename, 'part-([0-9]+)', 1) AS INTEGER) AS part
 FROM read_parquet([{listed}], filename = true)""")
-    con.execute("""
+    con.execute(f"""
 CREATE VIEW sensor_readings AS
 WITH marks AS (
   SELECT p.part,
-         (SELECT max(q.time) FROM parts q WHERE q.part < p.part - 1) - INTERVAL 3 HOUR AS wm
+         (SELECT max(q.time) FROM parts q WHERE q.part < p.part - 1) - INTERVAL {allowance} AS wm
   FROM (SELECT DISTINCT part FROM parts) p
 )
 SELECT r.* EXCLUDE (filename, part)
 FROM parts r JOIN marks m USING (part)
-WHERE m.wm IS NULL OR date_trunc('hour', r.time) + INTERVAL 1 HOUR > m.wm""")
-    rel = con.sql(SENSOR_HOURLY_SUMMARY_SQL)
+WHERE m.wm IS NULL OR date_trunc('{unit}', r.time) + INTERVAL 1 {unit.upper()} > m.wm""")
+    rel = con.sql(sql)
     names = [d[0] for d in rel.description]
     want = rows_of(rel.fetchall())
     have = rows_of(tuple(r) for r in got.select(*names).collect())
