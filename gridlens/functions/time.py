@@ -110,22 +110,27 @@ def parse_iso_instant(text: Column | str) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_PATTERN, i)
+    # Once the pattern matches, date and time sit at fixed positions
+    # (yyyy-mm-ddThh:mm:ss is 19 characters); only the tail after them,
+    # an optional fraction then an optional zone, needs a second, short match.
+    def field(pos: int, size: int) -> Column:
+        return F.substring(t, pos, size)
 
     matched = t.rlike(ISO_PATTERN)
-    frac = F.rpad(F.when(part(7) == "", F.lit(".")).otherwise(part(7)), 7, "0")
-    seconds = F.concat(part(6), frac).try_cast("decimal(8,6)")
+    tail = t.substr(F.lit(20), F.length(t))
+    digits = F.regexp_extract(tail, r"^(\.\d+)?", 1)
+    zone = tail.substr(F.length(digits) + 1, F.length(tail))
+    frac = F.rpad(F.when(digits == "", F.lit(".")).otherwise(digits), 7, "0")
+    seconds = F.concat(field(18, 2), frac).try_cast("decimal(8,6)")
     local = F.try_make_timestamp(
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        part(3).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
+        field(1, 4).try_cast("int"),
+        field(6, 2).try_cast("int"),
+        field(9, 2).try_cast("int"),
+        field(12, 2).try_cast("int"),
+        field(15, 2).try_cast("int"),
         seconds,
         F.lit("UTC"),
     )
-    zone = part(8)
     off_h = F.substring(zone, 2, 2).try_cast("int")
     off_m = F.substring(zone, 5, 2).try_cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
@@ -134,7 +139,7 @@ def parse_iso_instant(text: Column | str) -> Column:
     )
     valid = (
         matched
-        & (part(6).try_cast("int") < 60)
+        & (field(18, 2).try_cast("int") < 60)
         & ((zone == "") | (zone == "Z") | ((off_h <= 23) & (off_m <= 59)))
     )
     instant = F.timestamp_micros(
