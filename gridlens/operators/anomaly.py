@@ -106,7 +106,17 @@ def baseline_moments(
     width = interval_micros(lookback)
     keys = list(keys)
     block = block_of(F.col("us"), width)
-    hist = moments.select(*keys, "us", *MOMENT_COLS).withColumn("blk", block)
+    hist = moments.select(*keys, "us", *MOMENT_COLS)
+    if points is not None:
+        # Keep only moments some point can see: after the key's first point
+        # minus the look-back (and, trailing, not after its last point).
+        # Dropped rows would cancel out of both running sums anyway.
+        reach = points.groupBy(*keys).agg(F.min("us").alias("_lo"), F.max("us").alias("_hi"))
+        seen = F.col("us") > F.col("_lo") - F.lit(width)
+        if baseline == TRAILING:
+            seen = seen & (F.col("us") <= F.col("_hi"))
+        hist = hist.join(reach, keys).where(seen).drop("_lo", "_hi")
+    hist = hist.withColumn("blk", block)
     # One pass over the moments emits each row twice: in its own block and,
     # as context (role 2), in the next one.
     shift = F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")
