@@ -206,7 +206,7 @@ def reconcile_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def _chunked_store(spark: SparkSession, t: Tables) -> PartitionedStore:
     store = PartitionedStore(spark, work_dir(spark, "sensor_readings"),
                              reading_store_schema(S.SENSOR_READINGS), "chunk")
-    store.replace(layout_hourly(t.sensor_readings))
+    store.replace(layout_hourly(t.sensor_readings), rebalance=False)
     return store
 
 

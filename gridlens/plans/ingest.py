@@ -103,7 +103,8 @@ def ingest_feed_quarantine(feed: DataFrame, sensors: DataFrame, store: Partition
                  if c not in ("batch_id", "record_seq", "received_at")]
     checked = feed_reasons(staged, sensors, carry=raw_names)
     good = checked.where(F.size("reasons") == 0)
-    store.replace(layout_hourly(good.select(*FEED_READING_COLS)).withColumn("load", F.lit(load_id)))
+    store.replace(layout_hourly(good.select(*FEED_READING_COLS)).withColumn("load", F.lit(load_id)),
+                  rebalance=False)
     bad = checked.where(F.size("reasons") > 0).select(
         "batch_id", "received_at", "record_seq",
         *(F.col(f"raw_{c}").alias(c) for c in ("time", "sensor_id", "voltage", "current",
@@ -207,7 +208,7 @@ def bulk_load_readings(readings: DataFrame, sensors: DataFrame, store: Partition
     bad = reading_violations(readings, sensors).limit(1).count()
     if bad:
         raise LoadRejected("bulk load rejected: a reading breaks a stored-reading constraint")
-    store.replace(layout_hourly(readings).withColumn("load", F.lit(load_id)))
+    store.replace(layout_hourly(readings).withColumn("load", F.lit(load_id)), rebalance=False)
     loaded = store.read().where(F.col("load") == load_id).drop("load")
     base, floor, copies = _scalars(loaded, None)
     alerts = detect_anomalies(loaded.drop("chunk"), baseline=VISIBLE)

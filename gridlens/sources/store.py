@@ -92,7 +92,15 @@ class PartitionedStore:
     def _ordered(self, df: DataFrame) -> DataFrame:
         return df.select(*self.data_cols, *self.part_cols)
 
-    def _insert_overwrite(self, df: DataFrame, mode: str) -> None:
+    def _prepared(self, df: DataFrame, rebalance: bool) -> DataFrame:
+        # Rebalancing by the partition columns gives each partition few
+        # files instead of one per writing task; adaptive execution still
+        # splits a partition that is too big for one task.  Rows already
+        # laid out for reading (see ``layout_hourly``) keep their order.
+        out = self._ordered(df)
+        return out.hint("rebalance", *self.part_cols) if rebalance else out
+
+    def _insert_overwrite(self, df: DataFrame, mode: str, rebalance: bool) -> None:
         # The write runs in the session of ``df``, which differs from the
         # store's own inside a stream's foreachBatch (a cloned session), so
         # the overwrite mode is set there.
@@ -100,24 +108,24 @@ class PartitionedStore:
         before = session.conf.get(_OVERWRITE_MODE)
         session.conf.set(_OVERWRITE_MODE, mode)
         try:
-            self._ordered(df).write.insertInto(self.table, overwrite=True)
+            self._prepared(df, rebalance).write.insertInto(self.table, overwrite=True)
         finally:
             session.conf.set(_OVERWRITE_MODE, before)
 
-    def replace(self, df: DataFrame, stage: bool = False) -> None:
+    def replace(self, df: DataFrame, stage: bool = False, rebalance: bool = True) -> None:
         """Overwrite the partitions that ``df`` has rows in; other partitions stay."""
         if stage:
             df = stage_rows(df)
-        self._insert_overwrite(df, "dynamic")
+        self._insert_overwrite(df, "dynamic", rebalance)
 
-    def overwrite(self, df: DataFrame, stage: bool = True) -> None:
+    def overwrite(self, df: DataFrame, stage: bool = True, rebalance: bool = True) -> None:
         """Replace the whole table with ``df`` (staged first, since it may read the store)."""
         if stage:
             df = stage_rows(df)
-        self._insert_overwrite(df, "static")
+        self._insert_overwrite(df, "static", rebalance)
 
-    def append(self, df: DataFrame) -> None:
-        self._ordered(df).write.mode("append").insertInto(self.table)
+    def append(self, df: DataFrame, rebalance: bool = True) -> None:
+        self._prepared(df, rebalance).write.mode("append").insertInto(self.table)
 
     def clear(self, values: list[_dt.datetime]) -> None:
         """Empty the named time partitions (all their sub-partitions) and drop them."""
