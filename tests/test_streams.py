@@ -174,3 +174,59 @@ WHERE m.wm IS NULL OR date_trunc('{unit}', r.time) + INTERVAL 1 {unit.upper()} >
     want = rows_of(rel.fetchall())
     have = rows_of(tuple(r) for r in got.select(*names).collect())
     assert have == want
+
+
+def _split_feed_by_delivery(source: str, target: str, parts: int) -> list[str]:
+    """Write the feed as ``parts`` files in arrival order, cutting only between deliveries."""
+    table = pq.read_table(source).sort_by(
+        [("received_at", "ascending"), ("batch_id", "ascending"), ("record_seq", "ascending")])
+    keys = list(zip(table.column("received_at").to_pylist(), table.column("batch_id").to_pylist()))
+    cuts = [0]
+    for i in range(1, parts):
+        k = max(i * len(keys) // parts, cuts[-1] + 1)
+        while 0 < k < len(keys) and keys[k] == keys[k - 1]:
+            k += 1
+        cuts.append(min(k, len(keys)))
+    cuts.append(len(keys))
+    paths = []
+    for i in range(parts):
+        path = os.path.join(target, f"part-{i}.parquet")
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), path)
+        os.utime(path, (1_000_000 + i * 100, 1_000_000 + i * 100))
+        paths.append(path)
+    return paths
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_stream_ingest_across_batches_and_restart(spark, small, folder_name):
+    # Deliveries arrive in three files, one micro-batch each, with a stop
+    # after the second.  Earlier micro-batches hold exactly the earlier
+    # deliveries, so the alerts must equal those of one in-order pass.
+    from gridlens.plans.ingest import open_feed_store
+    from gridlens.sources.tables import scan_table
+
+    folder = _folder(small, folder_name)
+    staged = tempfile.mkdtemp(prefix="staged-", dir="/tmp")
+    files = _split_feed_by_delivery(os.path.join(folder, "reading_feed.parquet"), staged, 3)
+    inbox = tempfile.mkdtemp(prefix="inbox-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
+    store = open_feed_store(spark, f"{work}/readings")
+    alerts = PartitionedStore(spark, f"{work}/alerts", Q.FEED_ALERTS, "chunk",
+                              sub_partitions=("load",))
+
+    def run():
+        Q.stream_ingest_detect(Q.read_stream(spark, inbox, "reading_feed", max_files=1),
+                               scan_table(spark, folder, "sensors"),
+                               scan_table(spark, folder, "sensor_readings"),
+                               store, alerts, f"{work}/checkpoint")
+
+    for path in files[:2]:
+        os.link(path, os.path.join(inbox, os.path.basename(path)))
+    run()
+    os.link(files[2], os.path.join(inbox, os.path.basename(files[2])))
+    run()
+
+    _, sql_rows, only_sql, only_spark = compare(
+        alerts.read().select(*Q.FEED_ALERT_COLS), Q.STREAM_INGEST_DETECT_SQL, folder)
+    assert not only_sql and not only_spark, (only_sql[:3], only_spark[:3])
+    assert sum(sql_rows.values()) > 0 or folder_name == "odd"
