@@ -33,8 +33,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: White space as Unicode defines it; Python's own class also holds four control characters.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 #: Words and states remembered by one Python worker; beyond this they are forgotten and worked out again.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_STATES = 300_000
+REMEMBERED_WORDS = 250_000
+REMEMBERED_STATES = 100_000
 #: Longer texts are split word by word instead of all at once.
 LONG_TEXT = 1_000_000
 NO_MERGE = 1 << 40
@@ -85,14 +85,18 @@ def words(text: str) -> Iterable[str]:
 
 
 class Encoder(dict):
-    """Maps a word to its packed ids; unknown words run through the transducer."""
+    """Maps a word to its packed ids; unknown words run through the transducer.
+
+    A token's rank must be above the ranks of its parts, as training yields them.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.size_of = {rank: len(token) for token, rank in ranks.items()}
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.fits: dict[tuple[int | None, int], bool] = {}
+        self.known_edges: dict[int, tuple[list, list]] = {}
         self.forget_states()
 
     def __missing__(self, word: str) -> bytes:
@@ -117,14 +121,14 @@ class Encoder(dict):
             yield from written
         yield from self.ending(state)
 
-    # A state is (token before, unwritten bytes, for each place in them the token that ends there or None).
+    # A state is (token before, unwritten bytes, for each place in them the token that ends there or None,
+    # places from which the bytes so far open a longer token).
 
     def forget_states(self) -> None:
         self.number: dict[tuple, int] = {}
         self.states: list[tuple] = []
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.fits.clear()
-        self.start = self.number_of((None, b"", ()))
+        self.start = self.number_of((None, b"", (), ()))
 
     def number_of(self, state: tuple) -> int:
         number = self.number.setdefault(state, len(self.states))
@@ -134,34 +138,36 @@ class Encoder(dict):
 
     def add_move(self, origin: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Work out where ``byte`` leads from a state and which tokens it settles."""
-        before, pending, ends = self.states[origin]
-        pending += bytes([byte])
+        before, pending, ends, opened = self.states[origin]
+        pending += bytes((byte,))
         size = len(pending)
-        # exactly one token ends here that merging would leave beside the token before it
-        for first in range(size):
-            token = self.ranks.get(pending[first:])
-            left = ends[first - 1] if first else before
-            if token is not None and (left is not None or not first) and self.can_follow(left, token):
-                ends += (token,)
-                break
+        size_of, still_open, ended = self.size_of, [], None
+        for at in (*opened, size - 1):
+            part = pending[at:]
+            if part in self.openings:
+                still_open.append(at)
+            # exactly one token ends here that merging would leave beside the token before it
+            if ended is None and (token := self.ranks.get(part)) is not None and self.can_follow(ends[at - 1] if at else before, token):
+                ended = token
+        ends += (ended,)
         # A later token starts at the end or where the bytes up to here open some token. Follow the
         # borders (bits of a whole number) back from all these places until they meet.
-        open_at = 1 << size
-        for at in range(size):
-            if pending[at:] in self.openings and (not at or ends[at - 1] is not None):
-                open_at |= 1 << at
-        live = open_at
-        while open_at & (open_at - 1):
-            last = open_at.bit_length() - 1
-            back = 1 << (last - len(self.bytes_of[ends[last - 1]]))
-            open_at = open_at ^ (1 << last) | back
+        borders = 1 << size
+        for at in still_open:
+            borders |= 1 << at
+        live = borders
+        while borders & (borders - 1):
+            last = borders.bit_length() - 1
+            back = 1 << (last - size_of[ends[last - 1]])
+            borders = borders ^ (1 << last) | back
             live |= back
-        cut = open_at.bit_length() - 1
-        written = self.path(ends, cut)
+        cut = borders.bit_length() - 1
+        written = self.path(ends, cut) if cut else ()
         following = (
             written[-1] if written else before,
             pending[cut:],
-            tuple(ends[at - 1] if live >> at & 1 else None for at in range(cut + 1, size + 1)),
+            tuple([ends[at - 1] if live >> at & 1 else None for at in range(cut + 1, size + 1)]),
+            tuple([at - cut for at in still_open]),
         )
         if len(self.states) >= REMEMBERED_STATES:
             self.forget_states()
@@ -174,35 +180,55 @@ class Encoder(dict):
         tokens: list[int] = []
         while at:
             tokens.append(ends[at - 1])
-            at -= len(self.bytes_of[tokens[-1]])
+            at -= self.size_of[tokens[-1]]
         return tuple(tokens[::-1])
 
     def ending(self, state: int) -> tuple[int, ...]:
         """What is still unwritten when the word ends in ``state``."""
-        _, pending, ends = self.states[state]
+        _, pending, ends, _ = self.states[state]
         return self.path(ends, len(pending))
 
     def can_follow(self, left: int | None, right: int) -> bool:
-        """Whether merging leaves the two tokens as they are when they stand side by side."""
-        if (left, right) not in self.fits:
-            tokens = (right,) if left is None else (left, right)
-            self.fits[left, right] = self.merged(b"".join(self.bytes_of[t] for t in tokens)) == tokens
-        return self.fits[left, right]
-
-    def merged(self, short: bytes) -> tuple[int, ...]:
-        """Merge the bytes of at most two tokens: lowest rank first, then from the left."""
-        parts = [short[at : at + 1] for at in range(len(short))]
+        """Whether merging leaves the two tokens as they are when they stand side by side.
+
+        It does unless two parts that meet at the border merge before both have
+        gone into larger parts of their own tokens.  Of equal ranks the left one
+        merges first.
+        """
+        if left is None:
+            return True
         rank_of = self.ranks.get
-        ranks = [rank_of(short[at : at + 2], NO_MERGE) for at in range(len(short) - 1)]
-        while ranks and (lowest := min(ranks)) < NO_MERGE:
-            at = ranks.index(lowest)
+        starts = self.edges(right)[0]
+        for tail, tail_gone in self.edges(left)[1]:
+            for head, head_gone in starts:
+                rank = rank_of(tail + head)
+                if rank is not None and rank < tail_gone and rank <= head_gone:
+                    return False
+        return True
+
+    def edges(self, token: int) -> tuple[list, list]:
+        """Parts that stand at the start and at the end of a token while it is merged.
+
+        Each comes with the rank of the merge that takes it into a larger part.
+        """
+        if token not in self.known_edges:
+            whole = self.bytes_of[token]
+            starts, ends = [(whole, NO_MERGE)], [(whole, NO_MERGE)]
+            if len(whole) > 1:
+                first, last = self.last_merge(whole)
+                starts += [(part, min(gone, token)) for part, gone in self.edges(self.ranks[first])[0]]
+                ends += [(part, min(gone, token)) for part, gone in self.edges(self.ranks[last])[1]]
+            self.known_edges[token] = (starts, ends)
+        return self.known_edges[token]
+
+    def last_merge(self, token: bytes) -> list[bytes]:
+        """The two parts whose merge completes a token: lowest rank first, then from the left."""
+        parts = [token[at : at + 1] for at in range(len(token))]
+        while len(parts) > 2:
+            ranks = [self.ranks.get(a + b, NO_MERGE) for a, b in zip(parts, parts[1:])]
+            at = ranks.index(min(ranks))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of(parts[at] + parts[at + 1], NO_MERGE)
-        return tuple(self.ranks[part] for part in parts)
+        return parts
 
 
 def _allowed(lead: int, place: int) -> tuple[int, int]:
