@@ -18,6 +18,7 @@ Ids travel as little-endian unsigned 32-bit integers in one binary value.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
 import unicodedata
@@ -34,7 +35,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 #: Words and states remembered by one Python worker; beyond this they are forgotten and worked out again.
 REMEMBERED_WORDS = 250_000
-REMEMBERED_STATES = 100_000
+REMEMBERED_STATES = 300_000
 #: Longer texts are split word by word instead of all at once.
 LONG_TEXT = 1_000_000
 NO_MERGE = 1 << 40
@@ -326,7 +327,11 @@ def encode_column(text: Column, ranks_file: str | None = None) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         turn = encoder(path).encode
-        return pa.array((turn(value.as_py()) for value in texts), pa.binary())
+        gc.disable()  # encoding leaves no cycles, and each collection would walk all remembered states
+        try:
+            return pa.array((turn(value.as_py()) for value in texts), pa.binary())
+        finally:
+            gc.enable()
 
     return encode(F.coalesce(text, F.lit("")))
 
