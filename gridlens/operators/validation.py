@@ -169,9 +169,9 @@ def feed_batch_audit(feed: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def accepted_batches(feed: DataFrame, sensors: DataFrame) -> DataFrame:
+def accepted_batches(feed: DataFrame, sensors: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Typed feed rows of batches in which no row has a violation; rows are never merged."""
-    checked = feed_reasons(feed, sensors)
+    checked = feed_reasons(feed, sensors, carry)
     bad = (
         checked.where(F.size("reasons") > 0).select("batch_id").distinct()
     )

@@ -27,7 +27,7 @@ from gridlens.operators.anomaly import (
 from gridlens.operators.rollups import load_audit
 from gridlens.operators.validation import accepted_batches, feed_reasons
 from gridlens.sources import schemas as S
-from gridlens.sources.store import PartitionedStore, layout_hourly, reading_store_schema
+from gridlens.sources.store import PartitionedStore, layout_hourly, reading_store_schema, stage_rows
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +40,21 @@ class LoadRejected(ValueError):
 
 
 def load_id_for(df: DataFrame, label: str = "load") -> str:
-    """A stable id for a load: a digest of the files it reads (re-runs get the same id)."""
-    files = sorted(df.inputFiles())
-    if not files:
-        raise ValueError("pass load_id explicitly for a DataFrame that reads no files")
-    digest = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """A stable id for a load: a digest of its rows, whatever their order.
+
+    A repeated run of the same load gets the same id, any other load a new one.
+    """
+    row = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    total = df.agg(F.count(F.lit(1)), F.sum(row), F.bit_xor(F.xxhash64(F.lit(label), *df.columns))).first()
+    digest = hashlib.sha1(repr([int(value or 0) for value in total]).encode()).hexdigest()[:16]
     return f"{label}-{digest}"
 
 
+def with_file_load(feed: DataFrame) -> DataFrame:
+    """Add ``load``, an id of the file each row comes from."""
+    return feed.withColumn("load", F.concat(F.lit("feed-"), F.substring(F.sha2(F.input_file_name(), 256), 1, 16)))
+
+
 def feed_store_schema():
     from pyspark.sql import types as T
 
@@ -78,13 +85,13 @@ def ingest_feed_batches(feed: DataFrame, sensors: DataFrame, store: PartitionedS
     """Validate each batch and append all its rows to the store, or reject it whole.
 
     A batch is rejected when any row has a violation; rows are never merged
-    or deduplicated.  Re-running on the same feed appends nothing twice.
+    or deduplicated.  Without ``load_id``, rows are stored by the file they
+    came in, so a feed folder that has grown adds only its new files' rows.
     """
-    load_id = load_id or load_id_for(feed, "feed")
-    accepted = accepted_batches(feed, sensors)
-    rows = layout_hourly(accepted.select(*FEED_READING_COLS)).withColumn("load", F.lit(load_id))
-    store.replace(rows)
-    written = store.read().where(F.col("load") == load_id)
+    labelled = feed.withColumn("load", F.lit(load_id)) if load_id else with_file_load(feed)
+    accepted = accepted_batches(labelled, sensors, carry=["load"])
+    store.replace(layout_hourly(accepted.select(*FEED_READING_COLS, "load")), rebalance=False)
+    written = store.read().join(labelled.select("load").distinct(), "load", "left_semi")
     submitted = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_submitted"))
     return IngestResult(written.drop("load"), submitted)
 
@@ -95,21 +102,20 @@ def ingest_feed_quarantine(feed: DataFrame, sensors: DataFrame, store: Partition
 
     Returns (batch_id, record_seq, accepted, reasons) per feed row.
     """
-    load_id = load_id or load_id_for(feed, "feed")
+    feed = feed.withColumn("load", F.lit(load_id)) if load_id else with_file_load(feed)
     raw_cols = [F.col(c).alias(f"raw_{c}") for c in S.READING_FEED.fieldNames()
                 if c not in ("batch_id", "record_seq", "received_at")]
     staged = feed.select("*", *raw_cols)
     raw_names = [f"raw_{c}" for c in S.READING_FEED.fieldNames()
                  if c not in ("batch_id", "record_seq", "received_at")]
-    checked = feed_reasons(staged, sensors, carry=raw_names)
+    checked = stage_rows(feed_reasons(staged, sensors, carry=[*raw_names, "load"]))
     good = checked.where(F.size("reasons") == 0)
-    store.replace(layout_hourly(good.select(*FEED_READING_COLS)).withColumn("load", F.lit(load_id)),
-                  rebalance=False)
+    store.replace(layout_hourly(good.select(*FEED_READING_COLS, "load")), rebalance=False)
     bad = checked.where(F.size("reasons") > 0).select(
         "batch_id", "received_at", "record_seq",
         *(F.col(f"raw_{c}").alias(c) for c in ("time", "sensor_id", "voltage", "current",
                                                "temperature", "power_factor", "frequency")),
-        "reasons", F.lit(load_id).alias("load"),
+        "reasons", "load",
     )
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load").parquet(quarantine_path))
@@ -168,13 +174,14 @@ def _scalars(readings: DataFrame, existing_alerts: DataFrame | None) -> tuple[in
 
 
 def log_alerts(readings: DataFrame, existing_alerts: DataFrame, alert_store: PartitionedStore,
-               load_time, load_id: str = "detect") -> DataFrame:
+               load_time, load_id: str | None = None) -> DataFrame:
     """Detect anomalies over the readings and append them to the alert log.
 
     New ids are above every existing id and the same on every run over the
     same input; existing alerts are left unchanged.  Returns the appended rows.
     """
     detected_us = instant_micros(load_time)
+    load_id = load_id or f"{load_id_for(readings, 'detect')}-{detected_us}"
     base, floor, copies = _scalars(readings, existing_alerts)
     fresh = log_rows(assign_alert_ids(detect_anomalies(readings), base, floor, copies),
                      detected_us)
@@ -198,19 +205,22 @@ def append_alerts(store: PartitionedStore, alerts: DataFrame, load_id: str) -> N
 
 def bulk_load_readings(readings: DataFrame, sensors: DataFrame, store: PartitionedStore,
                        alert_store: PartitionedStore, load_time,
-                       load_id: str = "bulk") -> DataFrame:
+                       load_id: str | None = None) -> DataFrame:
     """Load readings in one insert: check, store by hour, score as one statement sees them, log alerts.
 
     Any violation fails the whole load before anything is written.  The
     load is scored with the open-ended baseline (later rows of the same
-    insert are visible).  Returns the load audit per meter.
+    insert are visible).  Returns the load audit per meter.  Loading the same
+    rows again replaces them; any other load is added beside them.
     """
     bad = reading_violations(readings, sensors).limit(1).count()
     if bad:
         raise LoadRejected("bulk load rejected: a reading breaks a stored-reading constraint")
+    load_id = load_id or load_id_for(readings, "bulk")
     store.replace(layout_hourly(readings).withColumn("load", F.lit(load_id)), rebalance=False)
     loaded = store.read().where(F.col("load") == load_id).drop("load")
-    base, floor, copies = _scalars(loaded, None)
+    others = alert_store.read().where(F.col("load") != load_id)
+    base, floor, copies = _scalars(loaded, others)
     alerts = detect_anomalies(loaded.drop("chunk"), baseline=VISIBLE)
     append_alerts(alert_store, log_rows(assign_alert_ids(alerts, base, floor, copies),
                                         instant_micros(load_time)), load_id)
@@ -221,18 +231,19 @@ FEED_ID_COLS = ("batch_id", "record_seq", "sensor_id", "time")
 
 
 def score_deliveries(rows: DataFrame, history: DataFrame, keys: tuple[str, ...] = ("batch_id",),
-                     lookback: str = "1 hour") -> DataFrame:
+                     lookback: str = "1 hour", delivered: DataFrame | None = None) -> DataFrame:
     """Score delivered rows as the next insert after ``history``.
 
     Each delivery (rows sharing ``keys``) is scored on its own: the baseline
     of a row is every history reading of its meter with ``time > t - 1h``,
-    plus the rows of its own delivery in that range.  Returns the scored
+    plus the rows of its own delivery in that range (``delivered``, where
+    ``rows`` lacks repeated ones).  Returns the scored
     rows with baseline moments, ready for ``classify``.
     """
     points = rows.select("sensor_id", micros("time").alias("us")).distinct()
     hist_part = baseline_moments(reading_moments(history), ("sensor_id",), lookback, VISIBLE,
                                  points=points)
-    own = reading_moments(rows, keys=(*keys, "sensor_id"))
+    own = reading_moments(rows if delivered is None else delivered, keys=(*keys, "sensor_id"))
     own_part = baseline_moments(own, (*keys, "sensor_id"), lookback, VISIBLE)
     with_us = rows.withColumn("us", micros("time"))
     j = with_us.join(own_part, [*keys, "sensor_id", "us"]).join(
@@ -248,12 +259,12 @@ def score_deliveries(rows: DataFrame, history: DataFrame, keys: tuple[str, ...]
 def score_feed_batches(feed: DataFrame, sensors: DataFrame, history: DataFrame) -> DataFrame:
     """Alerts of every accepted feed batch, each scored as the next insert after ``history``.
 
-    A batch delivered twice is scored once per delivery: the distinct
-    records are scored once and each alert is repeated per delivery.
+    A batch is all feed rows with its id, so every repeated row counts in the
+    baseline.  Equal records are scored once and their alerts repeated.
     """
     accepted = accepted_batches(feed, sensors)
     distinct = accepted.groupBy(*FEED_READING_COLS).agg(F.count(F.lit(1)).alias("_deliveries"))
-    scored = score_deliveries(distinct, history)
+    scored = score_deliveries(distinct, history, delivered=accepted)
     alerts = classify(scored, (*FEED_ID_COLS, "_deliveries"))
     return alerts.select(
         F.explode(F.sequence(F.lit(1), F.col("_deliveries"))).alias("_k"),
@@ -263,8 +274,8 @@ def score_feed_batches(feed: DataFrame, sensors: DataFrame, history: DataFrame)
 
 
 
-# Reference SQL (DuckDB): every accepted delivery scored against all stored
-# readings plus its own rows, by inequality joins rather than block windows.
+# Reference SQL (DuckDB): every accepted record scored against all stored
+# readings plus all rows of its batch, by inequality joins rather than block windows.
 def _score_feed_sql() -> str:
     from gridlens.operators.anomaly import SQL_UNSCALED, classified_sql
     from gridlens.operators.validation import FEED_REASONS_SQL
@@ -285,6 +296,7 @@ d AS (
   FROM acc GROUP BY ALL
 ),
 p AS (SELECT d.*, epoch_us(time) AS us, {SQL_UNSCALED} FROM d),
+r AS (SELECT batch_id, sensor_id, epoch_us(time) AS us, {SQL_UNSCALED} FROM acc),
 h AS (SELECT sensor_id, epoch_us(time) AS us, {SQL_UNSCALED} FROM sensor_readings),
 hb AS (
   SELECT p.batch_id, p.record_seq, {sums.format(t="h")}
@@ -293,7 +305,7 @@ hb AS (
 ),
 ob AS (
   SELECT p.batch_id, p.record_seq, {sums.format(t="o")}
-  FROM p JOIN p AS o ON o.batch_id = p.batch_id AND o.sensor_id = p.sensor_id
+  FROM p JOIN r AS o ON o.batch_id = p.batch_id AND o.sensor_id = p.sensor_id
                     AND o.us > p.us - 3600000000
   GROUP BY 1, 2
 ),

@@ -22,7 +22,7 @@ from gridlens.functions.time import (
     ts_lit,
 )
 from gridlens.operators.rollups import hourly_kpis, last_completed_hour
-from gridlens.sources.store import PartitionedStore
+from gridlens.sources.store import PartitionedStore, stage_rows
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def hourly_kpi_refresh(store: PartitionedStore, readings: DataFrame, alerts: Dat
     bucket_us = last_completed_hour(as_of)
     fresh = hourly_kpis(readings, alerts, bucket_us)
     upsert_partitions(store, fresh, KPI_KEYS)
-    log.info("KPI summary generated for bucket: %s", _as_datetime(bucket_us).isoformat())
+    log.info("upserted KPIs of the hour from %s", _as_datetime(bucket_us).isoformat())
     return store.read()
 
 
@@ -76,6 +76,19 @@ def refresh_window(as_of, start_offset: str, end_offset: str, width: str) -> lis
     return list(range(first, last_end, w)) if last_end > first else []
 
 
+def replace_buckets(store: PartitionedStore, fresh: DataFrame,
+                    stale: Callable[[_dt.datetime], bool]) -> None:
+    """Write the buckets of ``fresh``, then drop the stored buckets that are ``stale`` and not among them.
+
+    A run that stops in between leaves every bucket with old or new rows, and
+    the next run finishes the work.
+    """
+    fresh = stage_rows(fresh)
+    written = {row[0] for row in fresh.select(F.unix_micros(store.partition_col)).distinct().collect()}
+    store.replace(fresh)
+    store.clear([b for b in store.partitions() if stale(b) and instant_micros(b) not in written])
+
+
 def refresh_rollup(store: PartitionedStore, readings: DataFrame,
                    rollup: Callable[[DataFrame], DataFrame], as_of, start_offset: str,
                    end_offset: str, width: str) -> DataFrame:
@@ -88,9 +101,7 @@ def refresh_rollup(store: PartitionedStore, readings: DataFrame,
     if buckets:
         lo, hi = buckets[0], buckets[-1] + interval_micros(width)
         window = readings.where((F.col("time") >= ts_lit(lo)) & (F.col("time") < ts_lit(hi)))
-        fresh = rollup(window)
-        store.clear([_as_datetime(b) for b in buckets])
-        store.append(fresh)
+        replace_buckets(store, rollup(window), {_as_datetime(b) for b in buckets}.__contains__)
     return store.read()
 
 
@@ -100,15 +111,14 @@ def rebuild_rollup(store: PartitionedStore, readings: DataFrame,
     """Rebuild the rollup over all time, keeping buckets that start before the retention horizon.
 
     Those buckets summarize readings that have expired, so recomputing them
-    would erase history.
+    would erase history; they are neither read nor written.
     """
     horizon = instant_micros(as_of) - interval_micros(keep)
     part = store.partition_col
-    kept = store.read().where(F.col(part) < ts_lit(horizon))
     fresh = rollup(readings.where(F.col("time") >= ts_lit(horizon))).where(
         F.col(part) >= ts_lit(horizon)
     )
-    store.overwrite(kept.unionByName(fresh.select(*kept.columns)))
+    replace_buckets(store, fresh, lambda bucket: instant_micros(bucket) >= horizon)
     return store.read()
 
 

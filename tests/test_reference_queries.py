@@ -68,12 +68,16 @@ PAIRS = {
 }
 
 
+#: Arguments for which a reference query is written, where they aren't the defaults.
+ARGUMENTS = {"apply_retention": {"keep": "36 hours"}}
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_job_matches_reference(spark, small, name, folder_name):
     folder = os.path.join(os.path.dirname(small), folder_name)
     spark_rows, sql_rows, only_sql, only_spark = compare(
-        getattr(jobs, name)(spark, folder), PAIRS[name], folder
+        getattr(jobs, name)(spark, folder, **ARGUMENTS.get(name, {})), PAIRS[name], folder
     )
     assert not only_sql and not only_spark, (only_sql[:3], only_spark[:3])
     assert sum(spark_rows.values()) == sum(sql_rows.values())
