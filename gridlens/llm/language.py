@@ -21,6 +21,7 @@ ORDER = 3
 #: Training sample: at most this many documents of each language, none longer than this many bytes.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_BYTES = 32_768
+SLOTS = 64
 #: Contexts of full length that are kept, the most frequent first.
 CONTEXTS = 20_000
 UNKNOWN = "und"
@@ -118,8 +119,11 @@ def train_on(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Model:
     """Fit a model on a bounded sample of the documents that have a language and aren't held out."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
     labelled = labelled.where(F.octet_length("text") <= SAMPLE_BYTES)
-    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
+    chosen = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+    chosen = chosen.withColumn("slot", F.pmod("draw", F.lit(SLOTS)))
+    for group in (["lang", "slot"], ["lang"]):  # first within slots, so that no task gets all rows of a language
+        order = W.partitionBy(*group).orderBy("draw", "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
     texts: dict[str, list[str]] = {}
     for row in labelled.select("doc_id", "text").join(chosen, "doc_id").select("lang", "text").toLocalIterator():
         texts.setdefault(row.lang, []).append(row.text)
