@@ -30,6 +30,8 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from gridlens.llm.shared import in_small_batches
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: White space as Unicode defines it; Python's own class also holds four control characters.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
@@ -355,7 +357,7 @@ def encoding_digests(docs: DataFrame, ranks_file: str | None = None) -> DataFram
 
     Repeated rows give repeated results; an empty table gives none; other columns are ignored.
     """
-    encoded = docs.select("doc_id", encode_column(F.col("text"), ranks_file).alias("ids"))
+    encoded = in_small_batches(docs).select("doc_id", encode_column(F.col("text"), ranks_file).alias("ids"))
     both = encoded.withColumn("decoded", decode_column(F.col("ids"), ranks_file))
     return both.select(
         "doc_id",

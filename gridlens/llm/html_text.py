@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from gridlens.llm.shared import in_small_batches
+
 WINDOW_LINES = 3
 #: A window must hold this many characters, links not counted, for text to start on a page without an article element.
 SURGE_CHARS = 80
@@ -158,7 +160,7 @@ def main_text_column(page: Column) -> Column:
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row of ``pages`` (needs page_id, url and html)."""
-    texts = pages.select("page_id", "url", main_text_column(F.col("html")).alias("text"))
+    texts = in_small_batches(pages).select("page_id", "url", main_text_column(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

@@ -17,6 +17,8 @@ import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 
+from gridlens.llm.shared import in_small_batches
+
 ORDER = 3
 #: Training sample: at most this many documents of each language, none longer than this many bytes.
 SAMPLE_DOCUMENTS = 400
@@ -153,7 +155,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     readable = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    found = docs.withColumn("_found", predict(readable))
+    found = in_small_batches(docs).withColumn("_found", predict(readable))
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 
 

@@ -13,6 +13,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridlens.llm.byte_bpe import default_ranks, token_library
+from gridlens.llm.shared import in_small_batches
 
 SEQUENCE_TOKENS = 1024
 DOCUMENT_END = 0
@@ -59,7 +60,7 @@ def pack(docs: DataFrame, ranks_file: str | None = None, longest: int = SEQUENCE
     """
     if longest & (longest - 1) or longest < 1:
         raise ValueError("longest must be a power of two")
-    encoded = docs.select("doc_id", token_ids(F.col("text"), ranks_file).alias("all_ids"))
+    encoded = in_small_batches(docs).select("doc_id", token_ids(F.col("text"), ranks_file).alias("all_ids"))
     counted = encoded.withColumn("doc_tokens", (F.octet_length("all_ids") / 4).cast("long"))
     pieces = F.transform(
         binary_pieces(F.col("doc_tokens"), longest),

@@ -14,6 +14,16 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD_BREAKS = " \t\n\x0b\f\r"
 
 
+#: Rows that Python gets at a time; long texts make large batches, and workers keep the memory of the largest.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Have the session hand texts to Python in small batches; returns the frame."""
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return frame
+
+
 def staged(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to a new folder under the session's shared checkpoint folder and read it back.
 

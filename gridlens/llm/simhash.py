@@ -27,7 +27,7 @@ import pyspark.sql.functions as F
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from gridlens.llm.shared import CAPITALS, staged
+from gridlens.llm.shared import CAPITALS, in_small_batches, staged
 
 BITS = 64
 ALL_BITS = (1 << BITS) - 1
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = M
     doc_id of the group, for every row of ``docs`` (needs doc_id and text).
     Texts without words have fingerprint zero and are linked like any other.
     """
-    marked = staged(docs.select("doc_id", fingerprint_column(F.col("text"), words).alias("fp")), "fingerprints")
+    marked = staged(in_small_batches(docs).select("doc_id", fingerprint_column(F.col("text"), words).alias("fp")), "fingerprints")
     prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     joined = components(near_links(prints.select("fp"), radius))
     grouped = prints.join(joined.withColumnRenamed("node", "fp"), "fp", "left")
