@@ -37,7 +37,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 #: Words and states remembered by one Python worker; beyond this they are forgotten and worked out again.
 REMEMBERED_WORDS = 250_000
-REMEMBERED_STATES = 300_000
+REMEMBERED_STATES = 600_000
 #: Longer texts are split word by word instead of all at once.
 LONG_TEXT = 1_000_000
 NO_MERGE = 1 << 40
