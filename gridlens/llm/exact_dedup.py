@@ -75,9 +75,13 @@ def deduplicate(docs: DataFrame, digest=sha256_of, salts: int = SALTS) -> DataFr
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that deduplication keeps, with all their columns."""
-    dropped = deduplicate(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents that deduplication keeps, with all their columns.
+
+    Where a doc_id stands for several texts, each text is kept or dropped by itself.
+    """
+    dropped = deduplicate(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    digest = F.sha2(lower_ascii(F.coalesce(docs["text"], F.lit(""))), 256)
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,12 @@ def test_exact_groups(docs):
     assert {r.doc_id for r in exact_dedup.without_copies(docs).collect()} == {max(g) for g in groups.values()}
 
 
+def test_one_id_with_several_texts_loses_only_the_copy(spark):
+    rows = [(5, "Same"), (5, "other"), (9, "same"), (None, "lone")]
+    left = exact_dedup.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} == {(5, "other"), (9, "same"), (None, "lone")}
+
+
 def test_texts_that_share_a_digest_are_not_mixed(docs):
     from pyspark.sql import functions as F
 
