@@ -18,6 +18,8 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
+HAS_WORD = r"[^\x20\x09-\x0D]"
+WORD = HAS_WORD + "+"
 #: A line is boilerplate if it stands in more different documents of its host than both limits allow.
 LINE_DOCUMENTS = 20
 LINE_SHARE = 0.1
@@ -27,30 +29,29 @@ LEFT_SHARE = 0.3
 
 def repeated_words(words: Column, width: int = WINDOW_WORDS) -> Column:
     """How many words stand in a window of ``width`` words that occurs more than once."""
-    none = F.array().cast("array<int>")
-
-    def starts(hashes: Column) -> Column:
-        last = F.size(hashes) - width
-        windows = F.when(
-            last >= 0,
-            F.transform(
-                F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                lambda at: F.struct(F.xxhash64(*(F.get(hashes, at + n) for n in range(width))).alias("window"), at.alias("at")),
-            ),
-        )
-        return let(F.sort_array(windows), repeated)
+
+    def windows(hashes: Column) -> Column:
+        places = F.sequence(F.lit(0), F.greatest(F.size(hashes) - width, F.lit(0)))
+        return F.transform(places, lambda at: F.xxhash64(*(F.get(hashes, at + n) for n in range(width))))
+
+    def covered(found: Column) -> Column:
+        ordered = F.sort_array(F.transform(found, lambda window, at: F.struct(window.alias("window"), at.alias("at"))))
+        return let(let(ordered, repeated), total)
 
     def repeated(ordered: Column) -> Column:
         same = lambda one, other: F.get(ordered, other)["window"] == one["window"]
         found = F.filter(ordered, lambda one, at: F.coalesce(same(one, at - 1), F.lit(False)) | F.coalesce(same(one, at + 1), F.lit(False)))
         return F.sort_array(F.transform(found, lambda one: one["at"]))
 
-    def covered(places: Column) -> Column:
+    def total(places: Column) -> Column:
         until_next = F.transform(places, lambda place, at: F.least(F.lit(width), F.coalesce(F.get(places, at + 1) - place, F.lit(width))))
         return F.aggregate(until_next, F.lit(0).cast("long"), lambda total, more: total + more)
 
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return let(F.coalesce(let(hashes, starts), none), covered)
+    # most texts repeat nothing, which shows without sorting their windows
+    all_differ = lambda found: F.size(F.array_distinct(found)) == F.size(found)
+    none = F.lit(0).cast("long")
+    counted = let(let(F.transform(words, lambda word: F.xxhash64(word)), windows), lambda found: F.when(all_differ(found), none).otherwise(covered(found)))
+    return F.when(F.size(words) > width, counted).otherwise(none)
 
 
 def base_rules(docs: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def base_rules(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("words", words_of(F.col("text")))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(HAS_WORD))
     counted = texts.select(
         "doc_id",
         F.coalesce("source", F.lit("")).alias("host"),
@@ -75,27 +76,30 @@ def base_rules(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", failed)
 
 
-def host_lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: doc_id, host, text_hash, place, line and its number of words."""
-    text = F.coalesce("text", F.lit(""))
-    sizes = F.transform(F.split(text, "\n"), lambda line: F.size(words_of(line)))
-    lines = docs.select(
-        "doc_id",
-        F.coalesce("source", F.lit("")).alias("host"),
-        F.xxhash64(text).alias("text_hash"),
-        F.posexplode(F.arrays_zip(line_hashes(text).alias("line"), sizes.alias("words"))).alias("place", "found"),
-    )
-    return lines.select("doc_id", "host", "text_hash", "place", "found.line", "found.words").where("line is not null")
+def host_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, host, text and text_hash of every document with a word."""
+    host = F.coalesce("source", F.lit("")).alias("host")
+    return docs.where(F.col("text").rlike(HAS_WORD)).select("doc_id", host, "text", F.xxhash64("text").alias("text_hash"))
 
 
-def boilerplate_lines(lines: DataFrame, documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE) -> DataFrame:
+def boilerplate_lines(texts: DataFrame, documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE) -> DataFrame:
     """Lines (host, line) that stand in too many different documents of their host."""
-    hosts = lines.select("host", "text_hash").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    counts = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    hosts = texts.select("host", "text_hash").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
+    lines = texts.select("host", "text_hash", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line")).where("line is not null")
+    counts = lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
     above = counts.where(F.col("documents") > documents).join(hosts, "host")
     return above.where(F.col("documents") > F.col("host_documents") * share).select("host", "line")
 
 
+def boilerplate_words(texts: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """How many words of each text stand in boilerplate lines: doc_id, text_hash, boilerplate_words."""
+    sizes = F.transform(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(WORD)))
+    found = F.posexplode(F.arrays_zip(line_hashes(F.col("text")).alias("line"), sizes.alias("words"))).alias("place", "found")
+    lines = texts.select("doc_id", "host", "text_hash", found).select("doc_id", "host", "text_hash", "place", "found.*")
+    removed = lines.join(boilerplate, ["host", "line"]).select("doc_id", "text_hash", "place", "words").distinct()
+    return removed.groupBy("doc_id", "text_hash").agg(F.sum("words").alias("boilerplate_words"))
+
+
 def judge(docs: DataFrame, documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE, left: float = LEFT_SHARE) -> DataFrame:
     """Counts, base verdict and final verdict for every row of ``docs``.
 
@@ -103,9 +107,8 @@ def judge(docs: DataFrame, documents: int = LINE_DOCUMENTS, share: float = LINE_
     the base counts, base_failed, boilerplate_words (words in lines above the
     limits) and kept.  Repeated rows get the same verdict.
     """
-    lines = host_lines(docs)
-    found = lines.join(boilerplate_lines(lines, documents, share), ["host", "line"]).select("doc_id", "text_hash", "place", "words")
-    removed = found.distinct().groupBy("doc_id", "text_hash").agg(F.sum("words").alias("boilerplate_words"))
+    texts = host_texts(docs)
+    removed = boilerplate_words(texts, boilerplate_lines(texts, documents, share))
     judged = base_rules(docs).join(removed, ["doc_id", "text_hash"], "left")
     judged = judged.withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)).cast("long"))
     depleted = F.col("n_words") - F.col("boilerplate_words") < F.col("n_words") * left

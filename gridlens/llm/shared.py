@@ -44,8 +44,7 @@ def lower_ascii(text: Column) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of a text as an array, in order; null for a null text."""
-    spaced = F.translate(text, WORD_BREAKS[1:], " " * (len(WORD_BREAKS) - 1))
-    return F.filter(F.split(spaced, " "), lambda word: word != "")
+    return F.array_remove(F.split(text, f"[{WORD_BREAKS}]+"), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
