@@ -1,51 +1 @@
 """Column-level helpers: UTC buckets, ISO parsing and exact decimal maths."""
-
-from gridlens.functions.numeric import (
-    METRICS,
-    exceeds_sigmas,
-    mean_at,
-    rounded_mean,
-    rounded_ratio,
-    sample_sd,
-    severity,
-    spread,
-    unscaled,
-)
-from gridlens.functions.time import (
-    MICROS_PER_DAY,
-    MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
-    bucket_start,
-    day_start,
-    hour_start,
-    instant_micros,
-    interval_micros,
-    micros,
-    minute_start,
-    parse_iso_instant,
-    ts_lit,
-)
-
-__all__ = [
-    "METRICS",
-    "MICROS_PER_DAY",
-    "MICROS_PER_HOUR",
-    "MICROS_PER_MINUTE",
-    "bucket_start",
-    "day_start",
-    "exceeds_sigmas",
-    "hour_start",
-    "instant_micros",
-    "interval_micros",
-    "mean_at",
-    "micros",
-    "minute_start",
-    "parse_iso_instant",
-    "rounded_mean",
-    "rounded_ratio",
-    "sample_sd",
-    "severity",
-    "spread",
-    "ts_lit",
-    "unscaled",
-]

@@ -86,10 +86,6 @@ def day_start(col: Column | str) -> Column:
     return bucket_start(col, MICROS_PER_DAY)
 
 
-def minute_start(col: Column | str) -> Column:
-    return bucket_start(col, MICROS_PER_MINUTE)
-
-
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
     return F.floor((micros(end) - micros(start)) / F.lit(MICROS_PER_SECOND)).cast("long")

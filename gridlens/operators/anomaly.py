@@ -178,17 +178,6 @@ def baseline_moments(
     )
 
 
-def add_moments(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum two baseline tables on keys (a missing side counts as zero)."""
-    cols = [F.coalesce(F.col(f"l.{c}"), _zero(c)) + F.coalesce(F.col(f"r.{c}"), _zero(c))
-            for c in MOMENT_COLS]
-    return (
-        left.alias("l")
-        .join(right.alias("r"), list(keys), "full")
-        .select(*keys, *(c.alias(n) for c, n in zip(cols, MOMENT_COLS)))
-    )
-
-
 def _with_us(readings: DataFrame) -> DataFrame:
     return readings.withColumn("us", micros("time"))
 

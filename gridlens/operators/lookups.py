@@ -17,16 +17,10 @@ from gridlens.functions.time import MICROS_PER_HOUR, instant_micros, interval_mi
 
 
 def filter_lookback(df: DataFrame, col: str, as_of, interval: str | int,
-                    sensor_id: str | None = None, chunk_col: str | None = None) -> DataFrame:
-    """``col > as_of - interval`` (strict, no upper bound), optionally for one meter.
-
-    When the frame is an hour-chunked store, pass ``chunk_col`` so the same
-    bound prunes whole chunk folders.
-    """
+                    sensor_id: str | None = None) -> DataFrame:
+    """``col > as_of - interval`` (strict, no upper bound), optionally for one meter."""
     start = instant_micros(as_of) - interval_micros(interval)
     out = df.where(F.col(col) > ts_lit(start))
-    if chunk_col is not None:
-        out = out.where(F.col(chunk_col) >= ts_lit(start - start % MICROS_PER_HOUR))
     if sensor_id is not None:
         out = out.where(F.col("sensor_id") == F.lit(sensor_id))
     return out

@@ -274,7 +274,7 @@ def expected_reading_slots(readings: DataFrame, sensors: DataFrame, start, end,
     ).select("sensor_id", (F.lit(lo) + F.col("i") * F.lit(w).cast("long")).alias("slot_us"))
     us = micros("time")
     counts = (
-        readings.where((us >= F.lit(lo)) & (us < F.lit(lo + (n + 1) * w)))
+        readings.where((F.col("time") >= ts_lit(lo)) & (F.col("time") < ts_lit(lo + (n + 1) * w)))
         .groupBy("sensor_id", (F.lit(lo) + F.floor((us - F.lit(lo)) / F.lit(w)) * F.lit(w))
                  .cast("long").alias("slot_us"))
         .agg(F.count(F.lit(1)).alias("readings"))

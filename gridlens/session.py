@@ -50,13 +50,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def builder(app: str = "gridlens", master: str | None = None) -> SparkSession.Builder:
-    """A session builder with the settings above and the web UI off."""
-    b = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
-    if master:
-        b = b.master(master)
-    for key, value in SESSION_SETTINGS.items():
-        b = b.config(key, value)
-    return b

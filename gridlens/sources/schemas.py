@@ -43,9 +43,6 @@ SENSOR_REGISTRATIONS = T.StructType([
     _f("installed_at", TS), _f("is_active", BOOL),
 ])
 
-READING_COLUMNS = ("reading_id", "time", "sensor_id", "voltage", "current",
-                   "temperature", "power_factor", "frequency")
-
 SENSOR_READINGS = T.StructType([
     _f("reading_id", LONG), _f("time", TS), _f("sensor_id", STR),
     _f("voltage", VOLTAGE_T), _f("current", CURRENT_T), _f("temperature", TEMPERATURE_T),
@@ -83,9 +80,6 @@ ZONE_DAILY_SUMMARY = T.StructType([
     _f("reading_count", LONG), _f("active_sensors", LONG),
 ])
 
-ALERT_COLUMNS = ("reading_id", "time", "sensor_id", "metric", "value", "mean_1h",
-                 "stddev_1h", "severity")
-
 SCHEMAS: dict[str, T.StructType] = {
     "sensors": SENSORS,
     "sensor_registrations": SENSOR_REGISTRATIONS,

@@ -23,11 +23,6 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def scan_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a relation stored at an explicit path with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
 class Tables:
     """Lazy handles on the relations of one folder: ``Tables(spark, dir).sensor_readings``."""
 
