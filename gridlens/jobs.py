@@ -124,6 +124,15 @@ def hourly_kpi_refresh(spark: SparkSession, folder: str, as_of: str = HALF_PAST_
                                           as_of)
 
 
+def kpi_refresh_idempotent(spark: SparkSession, folder: str, as_of: str = HALF_PAST_NOON) -> DataFrame:
+    """The KPI table after two refreshes at one instant, as when a scheduler retries; equals one refresh."""
+    t = _t(spark, folder)
+    store = _kpi_store(spark, t)
+    for _ in range(2):
+        kpis = maintenance.hourly_kpi_refresh(store, t.sensor_readings, t.alert_log, as_of)
+    return kpis
+
+
 def kpi_backfill(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return maintenance.kpi_backfill(_kpi_store(spark, t), t.sensor_readings, t.alert_log)

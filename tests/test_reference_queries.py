@@ -24,6 +24,7 @@ PAIRS = {
     "load_audit": rollups.LOAD_AUDIT_SQL,
     "kpi_last_hour": rollups.KPI_LAST_HOUR_SQL,
     "hourly_kpi_refresh": rollups.HOURLY_KPI_REFRESH_SQL,
+    "kpi_refresh_idempotent": rollups.HOURLY_KPI_REFRESH_SQL,
     "kpi_backfill": rollups.KPI_BACKFILL_SQL,
     "sensor_daily_coverage": rollups.SENSOR_DAILY_COVERAGE_SQL,
     "flat_voltage_hours": rollups.FLAT_VOLTAGE_HOURS_SQL,
