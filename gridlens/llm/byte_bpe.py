@@ -36,7 +36,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: White space as Unicode defines it; Python's own class also holds four control characters.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 #: Words and states remembered by one Python worker; beyond this they are forgotten and worked out again.
-REMEMBERED_WORDS = 250_000
+#: Words are forgotten by halves, so that those in use stay.
+REMEMBERED_WORDS = 300_000
 REMEMBERED_STATES = 600_000
 #: Longer texts are split word by word instead of all at once.
 LONG_TEXT = 1_000_000
@@ -98,31 +99,41 @@ class Encoder(dict):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.size_of = {rank: len(token) for token, rank in ranks.items()}
+        self.packed = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
+        self.older_words: dict[str, bytes] = {}
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.known_edges: dict[int, tuple[list, list]] = {}
         self.forget_states()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        packed = np.array(list(self.tokens(word.encode("utf-8", "replace"))), "<u4").tobytes()
+        packed = self.older_words.get(word)
+        if packed is None:
+            packed = self.ids_of(word.encode("utf-8", "replace"))
         if len(word) <= 64:
+            if len(self) >= REMEMBERED_WORDS // 2:
+                self.older_words = dict(self)
+                self.clear()
             self[word] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, words(text)))
 
-    def tokens(self, word: bytes) -> Iterator[int]:
-        """Run the transducer over one word."""
+    def ids_of(self, word: bytes) -> bytes:
+        """Run the transducer over one word; returns its packed ids."""
         if word in self.ranks:
-            yield self.ranks[word]
-            return
-        state = self.start
+            return self.packed[self.ranks[word]]
+        state, out = self.start, []
         for byte in word:
             state, written = self.moves.get(state << 8 | byte) or self.add_move(state, byte)
-            yield from written
-        yield from self.ending(state)
+            if written:
+                out.append(written)
+        _, pending, ends, _ = self.states[state]
+        out.append(self.pack(self.path(ends, len(pending))))
+        return b"".join(out)
+
+    def pack(self, tokens: Iterable[int]) -> bytes:
+        return b"".join([self.packed[token] for token in tokens])
 
     # A state is (token before, unwritten bytes, for each place in them the token that ends there or None,
     # places from which the bytes so far open a longer token).
@@ -130,7 +141,8 @@ class Encoder(dict):
     def forget_states(self) -> None:
         self.number: dict[tuple, int] = {}
         self.states: list[tuple] = []
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.moves: dict[int, tuple[int, bytes]] = {}
+        self.neighbours: dict[tuple[int | None, int], bool] = {}
         self.start = self.number_of((None, b"", (), ()))
 
     def number_of(self, state: tuple) -> int:
@@ -139,19 +151,24 @@ class Encoder(dict):
             self.states.append(state)
         return number
 
-    def add_move(self, origin: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def add_move(self, origin: int, byte: int) -> tuple[int, bytes]:
         """Work out where ``byte`` leads from a state and which tokens it settles."""
         before, pending, ends, opened = self.states[origin]
         pending += bytes((byte,))
         size = len(pending)
-        size_of, still_open, ended = self.size_of, [], None
+        size_of, rank_of, openings, still_open, ended = self.size_of, self.ranks.get, self.openings, [], None
         for at in (*opened, size - 1):
             part = pending[at:]
-            if part in self.openings:
+            if part in openings:
                 still_open.append(at)
             # exactly one token ends here that merging would leave beside the token before it
-            if ended is None and (token := self.ranks.get(part)) is not None and self.can_follow(ends[at - 1] if at else before, token):
-                ended = token
+            if ended is None and (token := rank_of(part)) is not None:
+                pair = (ends[at - 1] if at else before, token)
+                beside = self.neighbours.get(pair)
+                if beside is None:
+                    beside = self.neighbours[pair] = self.can_follow(*pair)
+                if beside:
+                    ended = token
         ends += (ended,)
         # A later token starts at the end or where the bytes up to here open some token. Follow the
         # borders (bits of a whole number) back from all these places until they meet.
@@ -165,13 +182,13 @@ class Encoder(dict):
             borders = borders ^ (1 << last) | back
             live |= back
         cut = borders.bit_length() - 1
-        written = self.path(ends, cut) if cut else ()
         following = (
-            written[-1] if written else before,
+            ends[cut - 1] if cut else before,
             pending[cut:],
             tuple([ends[at - 1] if live >> at & 1 else None for at in range(cut + 1, size + 1)]),
             tuple([at - cut for at in still_open]),
         )
+        written = self.pack(self.path(ends, cut)) if cut else b""
         if len(self.states) >= REMEMBERED_STATES:
             self.forget_states()
             return self.number_of(following), written
@@ -186,11 +203,6 @@ class Encoder(dict):
             at -= self.size_of[tokens[-1]]
         return tuple(tokens[::-1])
 
-    def ending(self, state: int) -> tuple[int, ...]:
-        """What is still unwritten when the word ends in ``state``."""
-        _, pending, ends, _ = self.states[state]
-        return self.path(ends, len(pending))
-
     def can_follow(self, left: int | None, right: int) -> bool:
         """Whether merging leaves the two tokens as they are when they stand side by side.
 
