@@ -182,8 +182,9 @@ class Encoder(dict):
             borders = borders ^ (1 << last) | back
             live |= back
         cut = borders.bit_length() - 1
+        # The token before matters only to a token that may yet start at the first unwritten byte.
         following = (
-            ends[cut - 1] if cut else before,
+            (ends[cut - 1] if cut else before) if cut == size or cut in still_open else None,
             pending[cut:],
             tuple([ends[at - 1] if live >> at & 1 else None for at in range(cut + 1, size + 1)]),
             tuple([at - cut for at in still_open]),
