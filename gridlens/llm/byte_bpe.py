@@ -38,7 +38,7 @@ WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 #: Words and states remembered by one Python worker; beyond this they are forgotten and worked out again.
 #: Words are forgotten by halves, so that those in use stay.
 REMEMBERED_WORDS = 300_000
-REMEMBERED_STATES = 600_000
+REMEMBERED_STATES = 200_000
 #: Longer texts are split word by word instead of all at once.
 LONG_TEXT = 1_000_000
 NO_MERGE = 1 << 40
