@@ -401,6 +401,21 @@ def reading_gaps(spark: SparkSession, folder: str, threshold: str = "15 minutes"
     return reports.reading_gaps(_t(spark, folder).sensor_readings, threshold)
 
 
+def alert_incidents(spark: SparkSession, folder: str, gap: str = "15 minutes") -> DataFrame:
+    return reports.alert_incidents(_t(spark, folder).alert_log, gap)
+
+
+def zone_load_profile(spark: SparkSession, folder: str, start: str, end: str) -> DataFrame:
+    """Load of each grid zone per quarter of an hour from ``start`` up to ``end``."""
+    t = _t(spark, folder)
+    return reports.zone_load_profile(t.sensor_readings, t.sensors, start, end)
+
+
+def zone_rollup_from_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return rollups.zone_rollup_from_hourly(t.sensor_hourly_partials, t.sensors)
+
+
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duplicate_readings(_t(spark, folder).sensor_readings)
 

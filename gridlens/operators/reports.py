@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.time import day_start, interval_micros, micros
+from gridlens.functions.time import day_start, instant_micros, interval_micros, micros, ts_lit
 from gridlens.functions.sqltext import duck_day, duck_hour, duck_mean
 from gridlens.operators.rollups import sensor_hourly_summary
 
@@ -107,6 +107,107 @@ def reading_gaps(readings: DataFrame, threshold: str = "15 minutes",
     )
 
 
+def alert_incidents(alerts: DataFrame, gap: str = "15 minutes", block: str = "1 day") -> DataFrame:
+    """Group each meter's alerts into incidents: runs in which no pause exceeds ``gap``.
+
+    Alerts of one instant are combined first.  Where incidents start inside a
+    time block comes from a window over that block; an incident that reaches
+    into later blocks is carried there by a small per-(meter, block) table, so
+    no window partition holds more than one block of a busy meter's alerts.
+    """
+    limit = interval_micros(gap)
+    in_block = Window.partitionBy("sensor_id", "blk").orderBy("us")
+    instants = (
+        alerts.groupBy("sensor_id", micros("detected_at").alias("us")).agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.collect_set("metric").alias("metrics"),
+            F.max(F.col("severity") == "critical").alias("critical"),
+            F.count(F.when(F.col("resolved") == F.lit(False), True)).alias("unresolved"),
+        )
+        .withColumn("blk", F.floor(F.col("us") / F.lit(interval_micros(block))).cast("long"))
+        .withColumn("begins", F.when(F.col("us") - F.lag("us").over(in_block) > limit, F.col("us")))
+        .withColumn("start_us", F.max("begins").over(in_block))
+    )
+    by_block = Window.partitionBy("sensor_id").orderBy("blk")
+    openings = (
+        instants.groupBy("sensor_id", "blk").agg(
+            F.min("us").alias("first"), F.max("us").alias("last"), F.max("begins").alias("begins")
+        )
+        .withColumn("before", F.lag("last").over(by_block))
+        .withColumn("anew", F.when(F.col("before").isNull() | (F.col("first") - F.col("before") > limit),
+                                   F.col("first")))
+        .withColumn("latest", F.max(F.coalesce("begins", "anew")).over(
+            by_block.rowsBetween(Window.unboundedPreceding, -1)))
+        .select("sensor_id", "blk", F.coalesce("anew", "latest").alias("opening_us"))
+    )
+    return (
+        instants.join(openings, ["sensor_id", "blk"])
+        .groupBy("sensor_id", F.coalesce("start_us", "opening_us").alias("start_us"))
+        .agg(
+            F.max("us").alias("end_us"),
+            F.sum("alerts").alias("alerts"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("metrics")))).alias("metrics"),
+            F.max("critical").alias("critical"),
+            F.sum("unresolved").alias("unresolved"),
+        )
+        .select(
+            "sensor_id",
+            F.timestamp_micros("start_us").alias("started_at"),
+            F.timestamp_micros("end_us").alias("ended_at"),
+            "alerts",
+            "metrics",
+            F.when(F.col("critical"), "critical").otherwise("warning").alias("severity"),
+            "unresolved",
+        )
+    )
+
+
+def zone_load_profile(readings: DataFrame, sensors: DataFrame, start, end,
+                      step: str = "15 minutes", carry: str = "1 hour") -> DataFrame:
+    """Apparent load (kVA) of each grid zone per time slot in ``[start, end)``, without gaps.
+
+    An active meter's load in a slot is the mean of its readings there.  A slot
+    without readings takes the load of the meter's latest measured slot that
+    starts at most ``carry`` before.  ``measured``, ``carried`` and ``missing``
+    count the zone's active meters by where their load came from.
+
+    Readings reduce to one row per meter and slot before anything is joined.
+    """
+    lo, hi, width = instant_micros(start), instant_micros(end), interval_micros(step)
+    reach = interval_micros(carry) // width
+    slots = -(-(hi - lo) // width)
+    active = sensors.where(F.col("is_active")).select("sensor_id", "grid_zone")
+    measured = (
+        readings.where((F.col("time") >= ts_lit(lo)) & (F.col("time") < ts_lit(hi)))
+        .groupBy("sensor_id", F.floor((micros("time") - F.lit(lo)) / F.lit(width)).cast("long").alias("slot"))
+        .agg((F.sum(F.col("voltage") * F.col("current")).cast("double") / F.count(F.lit(1)) / 1000).alias("load"))
+    )
+    following = F.lead("slot", 1, slots).over(Window.partitionBy("sensor_id").orderBy("slot"))
+    held = (
+        measured.join(active, "sensor_id")
+        .withColumn("lasts", F.least(following - F.col("slot") - 1, F.lit(reach)))
+        .select("grid_zone", "slot", "load", F.explode(F.sequence(F.lit(0).cast("long"), "lasts")).alias("age"))
+        .groupBy("grid_zone", (F.col("slot") + F.col("age")).alias("slot"))
+        .agg(
+            F.sum("load").alias("load_kva"),
+            F.count(F.when(F.col("age") == 0, True)).alias("measured"),
+            F.count(F.when(F.col("age") > 0, True)).alias("carried"),
+        )
+    )
+    zones = active.groupBy("grid_zone").agg(F.count(F.lit(1)).alias("meters")).withColumn(
+        "slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long")))
+    )
+    return (
+        zones.join(held, ["grid_zone", "slot"], "left")
+        .na.fill(0, ["load_kva", "measured", "carried"])
+        .select(
+            F.timestamp_micros(F.lit(lo) + F.col("slot") * F.lit(width)).alias("slot"),
+            "grid_zone", "load_kva", "measured", "carried",
+            (F.col("meters") - F.col("measured") - F.col("carried")).alias("missing"),
+        )
+    )
+
+
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Reading ids stored on more than one row, with their meter, time and copy count."""
     return (
@@ -230,3 +331,40 @@ WHERE s.bucket IS NULL OR f.bucket IS NULL
    OR f.avg_power_factor IS DISTINCT FROM s.avg_power_factor
    OR f.reading_count IS DISTINCT FROM s.reading_count
 """
+
+ALERT_INCIDENTS_SQL = """
+WITH marked AS (
+  SELECT *, detected_at > lag(detected_at) OVER w + INTERVAL 15 MINUTE AS begins
+  FROM alert_log WINDOW w AS (PARTITION BY sensor_id ORDER BY detected_at)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY sensor_id ORDER BY detected_at) AS incident
+  FROM marked
+)
+SELECT sensor_id, min(detected_at) AS started_at, max(detected_at) AS ended_at, count(*) AS alerts,
+       list_sort(list(DISTINCT metric)) AS metrics,
+       CASE WHEN bool_or(severity = 'critical') THEN 'critical' ELSE 'warning' END AS severity,
+       count(*) FILTER (WHERE NOT resolved) AS unresolved
+FROM numbered GROUP BY sensor_id, incident
+"""
+
+#: The three days from 2031-05-07.
+ZONE_LOAD_PROFILE_SQL = """
+WITH slots AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2031-05-07 00:00:00+00', TIMESTAMPTZ '2031-05-09 23:45:00+00',
+                                INTERVAL 15 MINUTE)) AS slot
+), loads AS (
+  SELECT sensor_id, to_timestamp(CAST(epoch_us(time) // 900000000 * 900 AS DOUBLE)) AS slot,
+         avg(CAST(voltage AS DOUBLE) * CAST(current AS DOUBLE) / 1000) AS load
+  FROM sensor_readings WHERE time >= TIMESTAMPTZ '2031-05-07 00:00:00+00' GROUP BY 1, 2
+), meters AS (
+  SELECT m.slot, m.grid_zone, l.load, l.slot AS source
+  FROM (SELECT slot, sensor_id, grid_zone FROM slots, sensors WHERE is_active) m
+  ASOF LEFT JOIN loads l ON l.sensor_id = m.sensor_id AND l.slot <= m.slot
+)
+SELECT slot, grid_zone,
+       coalesce(sum(load) FILTER (WHERE source >= slot - INTERVAL 1 HOUR), 0) AS load_kva,
+       count(*) FILTER (WHERE source = slot) AS measured,
+       count(*) FILTER (WHERE source < slot AND source >= slot - INTERVAL 1 HOUR) AS carried,
+       count(*) FILTER (WHERE source IS NULL OR source < slot - INTERVAL 1 HOUR) AS missing
+FROM meters GROUP BY 1, 2
+"""

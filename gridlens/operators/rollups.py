@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.numeric import rounded_mean, rounded_ratio, unscaled
-from gridlens.functions.sqltext import duck_day, duck_hour, duck_mean
+from gridlens.functions.sqltext import duck_day, duck_hour, duck_mean, duck_mean_of
 from gridlens.functions.time import (
     MICROS_PER_HOUR,
     bucket_start,
@@ -71,7 +71,30 @@ def zone_daily_summary(readings: DataFrame, sensors: DataFrame, width: str = "1
     Readings of unregistered meters are left out; inactive meters count.
     active_sensors is the number of distinct meters that reported.
     """
-    per_sensor = _partial_sums(readings, bucket_start("time", width))
+    return _zone_figures(_partial_sums(readings, bucket_start("time", width)), sensors)
+
+
+def zone_rollup_from_hourly(partials: DataFrame, sensors: DataFrame, width: str = "1 day") -> DataFrame:
+    """The figures of ``zone_daily_summary`` from stored hourly partial sums instead of readings.
+
+    A meter-hour may have a row per load; they add up.  Rows without readings are ignored.
+    """
+    per_sensor = (
+        partials.where(F.col("reading_count") >= 1)
+        .groupBy(bucket_start("bucket", width).alias("bucket"), "sensor_id")
+        .agg(
+            F.sum("reading_count").alias("rows"),
+            F.sum(unscaled("sum_voltage", 3)).alias("sv"),
+            F.sum(unscaled("sum_current", 3)).alias("sc"),
+            F.sum(unscaled("sum_temperature", 2)).alias("st"),
+        )
+        .select("*", *(F.col("rows").alias(name) for name in ("nv", "nc", "nt")))
+    )
+    return _zone_figures(per_sensor, sensors)
+
+
+def _zone_figures(per_sensor: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Partial sums per (bucket, sensor_id) merged into means and counts per (bucket, grid_zone)."""
     zones = sensors.select("sensor_id", "grid_zone")
     return (
         per_sensor.join(zones, "sensor_id")
@@ -337,6 +360,21 @@ FROM sensor_readings r JOIN sensors s ON s.sensor_id = r.sensor_id
 GROUP BY 1, 2
 """
 
+ZONE_ROLLUP_FROM_HOURLY_SQL = f"""
+WITH p AS (
+  SELECT {duck_day('p.bucket')} AS bucket, s.grid_zone, p.sensor_id, p.reading_count AS n,
+         CAST(sum_voltage * 1000 AS BIGINT) AS v, CAST(sum_current * 1000 AS BIGINT) AS c,
+         CAST(sum_temperature * 100 AS BIGINT) AS t
+  FROM sensor_hourly_partials p JOIN sensors s ON s.sensor_id = p.sensor_id WHERE p.reading_count >= 1
+)
+SELECT bucket, grid_zone,
+       {duck_mean_of('sum(v)', 'sum(n)', 3, 3, 'DECIMAL(8,3)')} AS avg_voltage,
+       {duck_mean_of('sum(c)', 'sum(n)', 3, 3, 'DECIMAL(8,3)')} AS avg_current,
+       {duck_mean_of('sum(t)', 'sum(n)', 2, 2, 'DECIMAL(6,2)')} AS avg_temperature,
+       CAST(sum(n) AS BIGINT) AS reading_count, count(DISTINCT sensor_id) AS active_sensors
+FROM p GROUP BY 1, 2
+"""
+
 HOURLY_ALERT_COUNTS_SQL = f"""
 SELECT {duck_hour('detected_at')} AS bucket, sensor_id, count(*) AS alert_count
 FROM alert_log GROUP BY 1, 2

@@ -80,6 +80,12 @@ ZONE_DAILY_SUMMARY = T.StructType([
     _f("reading_count", LONG), _f("active_sensors", LONG),
 ])
 
+SENSOR_HOURLY_PARTIALS = T.StructType([
+    _f("partial_id", LONG), _f("bucket", TS), _f("sensor_id", STR), _f("reading_count", LONG),
+    _f("sum_voltage", T.DecimalType(18, 3)), _f("sum_current", T.DecimalType(18, 3)),
+    _f("sum_temperature", T.DecimalType(18, 2)),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "sensors": SENSORS,
     "sensor_registrations": SENSOR_REGISTRATIONS,
@@ -89,4 +95,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "kpi_summary": KPI_SUMMARY,
     "sensor_hourly_summary": SENSOR_HOURLY_SUMMARY,
     "zone_daily_summary": ZONE_DAILY_SUMMARY,
+    "sensor_hourly_partials": SENSOR_HOURLY_PARTIALS,
 }

@@ -15,7 +15,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("sensors", "sensor_registrations", "sensor_readings", "reading_feed", "alert_log",
-          "kpi_summary", "sensor_hourly_summary", "zone_daily_summary")
+          "kpi_summary", "sensor_hourly_summary", "zone_daily_summary", "sensor_hourly_partials")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

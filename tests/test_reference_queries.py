@@ -41,6 +41,9 @@ PAIRS = {
     "inactive_sensor_readings": reports.INACTIVE_SENSOR_READINGS_SQL,
     "reading_gaps": reports.READING_GAPS_SQL,
     "duplicate_readings": reports.DUPLICATE_READINGS_SQL,
+    "alert_incidents": reports.ALERT_INCIDENTS_SQL,
+    "zone_load_profile": reports.ZONE_LOAD_PROFILE_SQL,
+    "zone_rollup_from_hourly": rollups.ZONE_ROLLUP_FROM_HOURLY_SQL,
     "recent_readings": lookups.RECENT_READINGS_SQL,
     "sensor_timeline": lookups.SENSOR_TIMELINE_SQL,
     "active_alerts": lookups.ACTIVE_ALERTS_SQL,
@@ -70,7 +73,10 @@ PAIRS = {
 
 
 #: Arguments for which a reference query is written, where they aren't the defaults.
-ARGUMENTS = {"apply_retention": {"keep": "36 hours"}}
+ARGUMENTS = {
+    "apply_retention": {"keep": "36 hours"},
+    "zone_load_profile": {"start": "2031-05-07 00:00:00+00:00", "end": "2031-05-10 00:00:00+00:00"},
+}
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
