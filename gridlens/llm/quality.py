@@ -3,7 +3,8 @@
 Base rules judge a document by itself.  The line rule looks across documents: it
 counts in how many different documents of a host each line stands, takes lines
 above a limit as boilerplate, and rejects documents that are depleted once those
-lines are gone.  Copies of one text count as one document, so a text that is
+lines are gone.  The limit is the same number of documents on small and on large
+hosts, as a share of the host would let a large one repeat its lines freely.  Copies of one text count as one document, so a text that is
 published often does not turn its own lines into boilerplate.
 """
 
@@ -20,9 +21,8 @@ MAX_REPEAT_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
 HAS_WORD = r"[^\x20\x09-\x0D]"
 WORD = HAS_WORD + "+"
-#: A line is boilerplate if it stands in more different documents of its host than both limits allow.
+#: A line is boilerplate if it stands in more different documents of its host than this.
 LINE_DOCUMENTS = 20
-LINE_SHARE = 0.1
 #: A document is depleted if less than this share of its words stands outside boilerplate lines.
 LEFT_SHARE = 0.3
 
@@ -82,13 +82,11 @@ def host_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("text").rlike(HAS_WORD)).select("doc_id", host, "text", F.xxhash64("text").alias("text_hash"))
 
 
-def boilerplate_lines(texts: DataFrame, documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE) -> DataFrame:
+def boilerplate_lines(texts: DataFrame, documents: int = LINE_DOCUMENTS) -> DataFrame:
     """Lines (host, line) that stand in too many different documents of their host."""
-    hosts = texts.select("host", "text_hash").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     lines = texts.select("host", "text_hash", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line")).where("line is not null")
     counts = lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-    above = counts.where(F.col("documents") > documents).join(hosts, "host")
-    return above.where(F.col("documents") > F.col("host_documents") * share).select("host", "line")
+    return counts.where(F.col("documents") > documents).select("host", "line")
 
 
 def boilerplate_words(texts: DataFrame, boilerplate: DataFrame) -> DataFrame:
@@ -100,15 +98,15 @@ def boilerplate_words(texts: DataFrame, boilerplate: DataFrame) -> DataFrame:
     return removed.groupBy("doc_id", "text_hash").agg(F.sum("words").alias("boilerplate_words"))
 
 
-def judge(docs: DataFrame, documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE, left: float = LEFT_SHARE) -> DataFrame:
+def judge(docs: DataFrame, documents: int = LINE_DOCUMENTS, left: float = LEFT_SHARE) -> DataFrame:
     """Counts, base verdict and final verdict for every row of ``docs``.
 
     Needs doc_id, text and source; a null source is a host of its own.  Returns
     the base counts, base_failed, boilerplate_words (words in lines above the
-    limits) and kept.  Repeated rows get the same verdict.
+    limit) and kept.  Repeated rows get the same verdict.
     """
     texts = host_texts(docs)
-    removed = boilerplate_words(texts, boilerplate_lines(texts, documents, share))
+    removed = boilerplate_words(texts, boilerplate_lines(texts, documents))
     judged = base_rules(docs).join(removed, ["doc_id", "text_hash"], "left")
     judged = judged.withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)).cast("long"))
     depleted = F.col("n_words") - F.col("boilerplate_words") < F.col("n_words") * left

@@ -138,7 +138,7 @@ def test_packed_pieces_cover_every_document(docs):
 
 
 def test_quality_counts_and_boilerplate(docs):
-    for row in quality.judge(docs, documents=2, share=0).collect():
+    for row in quality.judge(docs, documents=2).collect():
         text = TEXTS[row.doc_id] or ""
         found = words(text)
         windows = [tuple(found[i : i + 5]) for i in range(len(found) - 4)]
@@ -151,6 +151,15 @@ def test_quality_counts_and_boilerplate(docs):
         assert not (row.kept and row.base_failed)
 
 
+def test_repeated_lines_count_on_a_large_host(spark):
+    own = lambda i: " ".join(f"w{i}x{n}" for n in range(12))
+    repeated = " ".join(f"common{n}" for n in range(40))
+    rows = [(i, f"{repeated}\n{own(i)}" if i < 21 else own(i), "large") for i in range(3000)]
+    rows += [(3000 + i, f"{repeated}\n{own(i)}", "other") for i in range(20)]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("not kept").collect()
+    assert {(r.doc_id, r.boilerplate_words) for r in found} == {(i, 40) for i in range(21)}
+
+
 def test_only_widely_spread_lines_go(docs):
     even = lambda line: " ".join(line.lower().split())
     sites = defaultdict(set)
