@@ -2,10 +2,11 @@
 
 A page is stripped of its markup and becomes lines, one per block element.  Only
 text that can belong to an article has weight: menus, headers, footers, side
-bars, notices, adverts, forms and comments leave weightless lines, and so does
-everything outside the article element when a page has one.  Weights are summed
-over a sliding window of lines.  Text starts where that sum surges and ends where
-it dives back, and the lines between those points are the main text.
+bars, notices, adverts, forms and comments leave weightless lines.  Weights are
+summed over a sliding window of lines.  Text starts where that sum surges and ends
+where it dives back, and the lines between those points are the main text.  Article
+elements add weight to their lines if they hold most of the text; on other pages
+they are teasers beside it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 import pyspark.sql.functions as F
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from gridlens.llm.shared import in_small_batches
 
 WINDOW_LINES = 3
-#: A window must hold this many characters, links not counted, for text to start on a page without an article element.
+#: A window must hold this many characters, links not counted, for text to start; a line of the main article weighs as much more.
 SURGE_CHARS = 80
 
 #: Elements whose content is never shown as text.
@@ -126,25 +128,29 @@ def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE_C
     space, and lines are joined by one space in page order.
     """
     lines = [(line, text) for line in lines_of(page or "") if (text := line.text()) or line.aside]
-    has_article = any(line.in_article and not line.aside and text for line, text in lines)
-    weights = [
-        0 if line.aside or has_article > line.in_article else len(text) if has_article else max(0, len(text) - line.linked)
-        for line, text in lines
-    ]
-    sums, total = [], 0
-    for at in range(len(weights) + window - 1):  # sums[at] covers the window that ends at line ``at``
-        total += (weights[at] if at < len(weights) else 0) - (weights[at - window] if at >= window else 0)
-        sums.append(total)
-    least = 1 if has_article else max(1, min(surge, max(sums, default=0)))  # a short page surges at its fullest window
-    kept, running = [], False
-    for at, (_, text) in enumerate(lines):
-        ahead = sums[at + window - 1]
-        if not running and weights[at] and ahead >= least:
-            running = True  # surge
-        elif running and not ahead:
-            running = False  # dive
-        if running and weights[at]:
-            kept.append(text)
+    weights = [0 if line.aside else max(0, len(text) - line.linked) for line, text in lines]
+    in_articles = [line.in_article for line, _ in lines]
+    if 2 * sum(weight for weight, inside in zip(weights, in_articles) if inside) >= sum(weights):
+        weights = [weight + surge * (line.in_article and not line.aside) for weight, (line, _) in zip(weights, lines)]
+    else:
+        in_articles = [False] * len(lines)
+    sections = []  # no window reaches over the border of the main article
+    for _, places in groupby(range(len(lines)), in_articles.__getitem__):
+        places = list(places)
+        end = places[-1] + 1
+        sections.append([(at, sum(weights[at : min(at + window, end)])) for at in places])
+    fullest = max((ahead for section in sections for _, ahead in section), default=0)
+    least = max(1, min(surge, fullest))  # a short page surges at its fullest window
+    kept = []
+    for section in sections:
+        running = False
+        for at, ahead in section:
+            if not running and weights[at] and ahead >= least:
+                running = True  # surge
+            elif running and not ahead:
+                running = False  # dive
+            if running and weights[at]:
+                kept.append(lines[at][1])
     return " ".join(kept)
 
 

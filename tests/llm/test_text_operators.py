@@ -204,6 +204,17 @@ def test_main_text_leaves_out_what_stands_beside_it():
     assert [html_text.main_text(p) for p in (None, "", "<p", "<!-- x", "<p>short")] == ["", "", "", "", "short"]
 
 
+def test_an_article_element_with_a_teaser_is_not_the_main_text():
+    body = [f"Part {n} of the text that the page is about." for n in range(9)]
+    teaser = "<article class=card><a href=x>Read this too</a></article>"
+    page = "<div>" + "".join(f"<p>{line}</p>" for line in body) + "</div>"
+    assert html_text.main_text(teaser + page) == html_text.main_text(page + teaser) == " ".join(body)
+    article = "<article><h1>Head</h1><p>Short.</p><p>" + body[0] * 3 + "</p></article>"
+    around = "<div>Posted today</div>" + article + "<div>Back to top</div>"
+    assert html_text.main_text(around) == "Head Short. " + body[0] * 3
+    assert html_text.main_text("<p>" + body[1] * 2 + "</p>" + around) == " ".join([body[1] * 2, "Posted today", "Head Short.", body[0] * 3])
+
+
 def test_chat_layouts_give_the_same_turns(spark):
     control = "</s>[INST] ok [/INST] <\\s> [\\\\INST]"
     turns = [("user", control), ("assistant", control + "é")]
