@@ -5,8 +5,9 @@ processed, then the query stops; a restart resumes from the checkpoint).
 Results are read back from the stores the stream maintains.
 
 A micro-batch takes at most ``files_per_trigger`` new files, which bounds
-the work of one micro-batch, including the per-meter delivery sweep of
-in-order ingest, however much has piled up.
+the work of one micro-batch however much has piled up.  The hourly and zone
+summaries have no such limit unless one is given: the watermark moves between
+micro-batches, so a limit would decide which late readings they absorb.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ FILES_PER_TRIGGER = 64
 
 
 def _stream(spark: SparkSession, folder: str, name: str,
-            files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+            files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     configure(spark)
     return Q.read_stream(spark, table_path(folder, name), name, files_per_trigger)
 
@@ -57,7 +58,7 @@ def stream_ingest_detect(spark: SparkSession, folder: str,
 
 
 def stream_hourly_summary(spark: SparkSession, folder: str,
-                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     base = work_dir(spark, "stream_hourly")
     store = PartitionedStore(spark, f"{base}/rollup", S.SENSOR_HOURLY_SUMMARY, "bucket")
     Q.stream_hourly_summary(_stream(spark, folder, "sensor_readings", files_per_trigger), store,
@@ -66,7 +67,7 @@ def stream_hourly_summary(spark: SparkSession, folder: str,
 
 
 def stream_zone_summary(spark: SparkSession, folder: str,
-                        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     base = work_dir(spark, "stream_zone")
     store = PartitionedStore(spark, f"{base}/rollup", S.ZONE_DAILY_SUMMARY, "bucket")
     Q.stream_zone_summary(_stream(spark, folder, "sensor_readings", files_per_trigger),

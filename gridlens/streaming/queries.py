@@ -5,10 +5,12 @@ schema, keep exactly-once results across stops and restarts through a
 checkpoint, and write to partitioned stores with idempotent micro-batch
 writes:
 
-* ``stream_anomalies`` and ``stream_ingest_detect`` run in ``foreachBatch``.
-  Each micro-batch writes its readings and alerts under its own batch id, so
-  a replayed micro-batch overwrites what it wrote before; history is read
-  only from earlier micro-batches, pruned to the chunks the batch can reach.
+* ``stream_anomalies`` runs in ``foreachBatch``.  Each micro-batch writes its
+  readings and alerts under its own batch id, so a replayed micro-batch
+  overwrites what it wrote before; history is read only from earlier
+  micro-batches, pruned to the chunks the batch can reach.
+* ``stream_ingest_detect`` collects arrivals in the same way and judges them
+  when it has caught up, so its results don't depend on the micro-batches.
 * the rollups use watermarked tumbling windows in update mode, and each
   micro-batch upserts the updated keys into the rollup store.
 """
@@ -44,7 +46,7 @@ from gridlens.operators.validation import feed_reasons
 from gridlens.plans.maintenance import upsert_partitions
 from gridlens.sources import schemas as S
 from gridlens.sources.schemas import SCHEMAS
-from gridlens.sources.store import PartitionedStore, with_chunk
+from gridlens.sources.store import PartitionedStore, stage_rows, with_chunk
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
@@ -263,40 +265,75 @@ def with_delivery_copies(checked: DataFrame) -> DataFrame:
     return checked.withColumn("copy", F.row_number().over(w).cast("int"))
 
 
+#: Accepted feed rows scored at a time; earlier ones count as history, so this changes no result.
+SLICE_ROWS = 1_000_000
+_FEED_LOAD = "stream-feed"
+
+
+def _replace_load(store: PartitionedStore, rows: DataFrame) -> None:
+    """Make ``rows`` all that the store holds of the streamed feed; other loads stay."""
+    others = store.read().where(F.col("load") != _FEED_LOAD)
+    mine = with_chunk(rows).withColumn("load", F.lit(_FEED_LOAD))
+    store.overwrite(mine.select(*others.columns).unionByName(others))
+
+
+def _arrival_slices(accepted: DataFrame, slice_rows: int) -> list[tuple[int, int]]:
+    """Ranges (after, up to] of arrival time in microseconds that hold about ``slice_rows`` rows each."""
+    us = micros("received_at")
+    count, first, last = accepted.agg(F.count(F.lit(1)), F.min(us), F.max(us)).first()
+    if not count:
+        return []
+    parts = -(-count // slice_rows)
+    shares = [i / parts for i in range(1, parts)]
+    cuts = accepted.agg(F.percentile_approx(us, shares, 10_000)).first()[0] if shares else []
+    ends = sorted({*cuts, last})
+    return list(zip([first - 1, *ends], ends))
+
+
 def stream_ingest_detect(stream: DataFrame, sensors: DataFrame, history: DataFrame,
                          store: PartitionedStore, alert_store: PartitionedStore,
-                         checkpoint: str, lookback: str = "1 hour") -> None:
-    """Ingest the feed continuously: reject invalid batches whole, store readings, log alerts.
-
-    Each micro-batch writes under its own id (a replay overwrites it) and
-    reads history from ``history`` plus earlier micro-batches only.
+                         checkpoint: str, lookback: str = "1 hour",
+                         slice_rows: int = SLICE_ROWS) -> None:
+    """Ingest the feed: reject invalid batches whole, store readings, log alerts.
+
+    Micro-batches only add what arrives to a store beside the checkpoint.  A
+    batch can be spread over files in any order, so batches are judged and
+    deliveries put in order once everything available has arrived.  Rows that
+    a later run brings can change earlier verdicts, which are then replaced.
     """
-    width = interval_micros(lookback)
+    feed = SCHEMAS["reading_feed"]
+    arrivals = PartitionedStore(
+        stream.sparkSession, f"{checkpoint}-arrivals",
+        T.StructType([*feed.fields, T.StructField("chunk", T.TimestampType())]), "chunk",
+        sub_partitions=("load",))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            load = _load_id(epoch)
-            checked = with_delivery_copies(feed_reasons(batch, sensors)).persist()
-            bad = checked.where(F.size("reasons") > 0).select("batch_id").distinct()
-            accepted = checked.join(bad, "batch_id", "left_anti").drop("reasons").persist()
-            first = _earliest(accepted)
-            if first is not None:
-                lo = instant_micros(first) - width
-                earlier = _history(store, instant_micros(first), width, load)
-                hist = history.where(F.col("time") > ts_lit(lo)).select(
-                    "sensor_id", "time", *(m for m, _ in METRICS)
-                ).unionByName(earlier.select("sensor_id", "time", *(m for m, _ in METRICS)))
-                alerts = score_in_order(accepted, hist, lookback)
-                store.replace(with_chunk(accepted).withColumn("load", F.lit(load)))
-                alert_store.replace(with_chunk(alerts).withColumn("load", F.lit(load)))
-            accepted.unpersist()
-            checked.unpersist()
-        finally:
-            batch.unpersist()
+        arrivals.replace(with_chunk(batch, "received_at").withColumn("load", F.lit(_load_id(epoch))))
 
     run_until_caught_up(stream.writeStream.foreachBatch(handle), checkpoint)
 
+    width = interval_micros(lookback)
+    checked = with_delivery_copies(feed_reasons(arrivals.read().select(*feed.names), sensors)).persist()
+    bad = checked.where(F.size("reasons") > 0).select("batch_id").distinct()
+    accepted = checked.join(bad, "batch_id", "left_anti").drop("reasons").persist()
+    try:
+        _replace_load(store, accepted)
+        values = ("sensor_id", "time", *(m for m, _ in METRICS))
+        arrived = micros("received_at")
+        alerts = None
+        for after, up_to in _arrival_slices(accepted, slice_rows):
+            rows = accepted.where((arrived > after) & (arrived <= up_to))
+            known = history.select(*values).unionByName(accepted.where(arrived <= after).select(*values))
+            since = ts_lit(instant_micros(_earliest(rows)) - width)
+            found = stage_rows(score_in_order(rows, known.where(F.col("time") > since), lookback))
+            alerts = found if alerts is None else alerts.unionByName(found)
+        if alerts is None:
+            alerts = alert_store.read().limit(0)
+        _replace_load(alert_store, alerts)
+    finally:
+        accepted.unpersist()
+        checked.unpersist()
+
 
 # --------------------------------------------------------------- rollups
 def _mean_cols() -> list:

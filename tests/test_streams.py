@@ -230,3 +230,33 @@ def test_stream_ingest_across_batches_and_restart(spark, small, folder_name):
         alerts.read().select(*Q.FEED_ALERT_COLS), Q.STREAM_INGEST_DETECT_SQL, folder)
     assert not only_sql and not only_spark, (only_sql[:3], only_spark[:3])
     assert sum(sql_rows.values()) > 0 or folder_name == "odd"
+
+
+def test_stream_ingest_is_the_same_for_any_split_of_the_feed(spark, small):
+    from gridlens.plans.ingest import open_feed_store
+    from gridlens.sources.tables import scan_table
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = os.path.join(work, "inbox")
+    os.mkdir(inbox)
+    feed = pq.read_table(f"{small}/reading_feed.parquet")
+    for part in range(5):  # neighbouring rows go to different files
+        pq.write_table(feed.take(list(range(part, feed.num_rows, 5))), f"{inbox}/{part}.parquet")
+    store = open_feed_store(spark, f"{work}/readings")
+    alerts = PartitionedStore(spark, f"{work}/alerts", Q.FEED_ALERTS, "chunk", sub_partitions=("load",))
+    Q.stream_ingest_detect(Q.read_stream(spark, inbox, "reading_feed", max_files=2), scan_table(spark, small, "sensors"),
+                           scan_table(spark, small, "sensor_readings"), store, alerts, f"{work}/checkpoint",
+                           slice_rows=feed.num_rows // 3)
+    _, sql_rows, only_sql, only_spark = compare(alerts.read().select(*Q.FEED_ALERT_COLS), Q.STREAM_INGEST_DETECT_SQL, small)
+    assert sql_rows and not only_sql and not only_spark, (only_sql[:3], only_spark[:3])
+
+
+def test_hourly_summary_of_many_files_keeps_late_readings(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{folder}/sensor_readings.parquet")
+    readings = pq.read_table(f"{small}/sensor_readings.parquet")
+    for part in range(70):
+        pq.write_table(readings.take(list(range(part, readings.num_rows, 70))), f"{folder}/sensor_readings.parquet/{part}.parquet")
+    batch = jobs.sensor_hourly_summary(spark, small)
+    live = streams.stream_hourly_summary(spark, folder).select(*batch.columns)
+    assert rows_of(tuple(r) for r in live.collect()) == rows_of(tuple(r) for r in batch.collect())
