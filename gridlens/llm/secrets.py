@@ -1,6 +1,7 @@
 """Secrets in documents, with a random forest that removes false positives.
 
-Candidates are long unbroken values.  Each gets features from its length, the
+Candidates are long unbroken values, and shorter ones after a word that names a
+credential.  Each gets features from its length, the
 transitions between its characters, how much of it common words cover, whether it
 lies in a path, and the words around it.  Findings whose surroundings settle the
 matter label themselves; a forest trained on a bounded sample of them, or on
@@ -18,11 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from gridlens.llm.shared import let, staged
 
 #: What separates values: white space, quotes, brackets and the signs around them.
-BREAKS = r"[\s\"'`=:,;(){}\[\]<>&?!|*#%$\\]+"
+BREAKS = r"[\s\"'`=:,;(){}\[\]<>&?!|*#%$\\@]+"
 MIN_CHARS = 16
 CANDIDATE = r"^[A-Za-z0-9+/_.~-]{16,}$"
 #: Words before a value that name a credential, and words that name something public.
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw(or)?d|pwd|api_?-?key|access_?-?key|private_?-?key|credential|auth|bearer|signature)"
+#: Values right after a credential word can be this short and hold any visible character.
+NAMED_CANDIDATE = r"^[\x21-\x7E]{6,}$"
+#: Stands after a credential word to which the text assigns a value.
+ASSIGNS = "\x01"
+ASSIGNED = CREDENTIAL_WORDS + r"[\w.-]*+(?=[\"'`\]]*\s*[=:])"
+#: The user in an address that holds a password as well, as in scheme://user:password@host.
+URL_USER = r"://[^\s/:@]*+:(?=[^\s/@]++@)"
 PUBLIC_WORDS = r"(?i)(commit|sha\d*|md5|hash|checksum|digest|uuid|guid|revision|etag|example|sample|dummy|version|isbn|phone|card|order)"
 PATH_WORDS = r"(?i)(^|/)(tests?|examples?|fixtures?|samples?|docs?|mocks?)(/|$)"
 #: Common words in made-up or readable values.
@@ -39,16 +47,19 @@ FEATURES = ["n_chars", "letter_digit", "case_changes", "vowel_changes", "kinds",
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Every long value in the texts: doc_id, place, value, path and the words around it.
+    """Every value in the texts that can be a secret: doc_id, place, value, path and the words around it.
 
     Needs doc_id, text and source (the path or site of the document).
     """
 
+    def named(word: Column, before: Column) -> Column:
+        return before.rlike(CREDENTIAL_WORDS) & word.rlike(NAMED_CANDIDATE) & ~word.endswith(ASSIGNS)
+
     def found(words: Column) -> Column:
         marked = F.transform(
             words,
             lambda word, at: F.when(
-                (F.octet_length(word) >= MIN_CHARS) & word.rlike(CANDIDATE) & word.rlike("[0-9]"),
+                ((F.octet_length(word) >= MIN_CHARS) & word.rlike(CANDIDATE) & word.rlike("[0-9]")) | named(word, F.get(words, at - 1)),
                 F.struct(
                     at.alias("place"),
                     word.alias("value"),
@@ -59,7 +70,9 @@ def candidates(docs: DataFrame) -> DataFrame:
         )
         return F.filter(marked, lambda one: one.isNotNull())
 
-    values = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"), F.explode(let(F.split("text", BREAKS), found)).alias("found"))
+    text = F.regexp_replace("text", URL_USER, f"://password{ASSIGNS}:")
+    text = F.regexp_replace(text, ASSIGNED, f"$0{ASSIGNS}")
+    values = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"), F.explode(let(F.split(text, BREAKS), found)).alias("found"))
     return values.select("doc_id", "path", "found.*")
 
 
@@ -78,7 +91,8 @@ def featured(findings: DataFrame) -> DataFrame:
             "kinds": sum(flag(value.rlike(kind)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")) / 4,
             "dictionary": 1 - F.char_length(F.regexp_replace(value, COMMON_WORDS, "")) / length,
             "in_path": flag(value.rlike("[A-Za-z]/[A-Za-z]") | F.col("path").rlike(PATH_WORDS)),
-            "credential_before": flag(F.col("before").rlike(CREDENTIAL_WORDS)),
+            # a half where the word stands before the value but no sign assigns it
+            "credential_before": flag(F.col("before").rlike(CREDENTIAL_WORDS)) * (1 + flag(F.col("before").endswith(ASSIGNS))) / 2,
             "credential_near": flag(F.col("near").rlike(CREDENTIAL_WORDS)),
             "public_near": flag(F.col("near").rlike(PUBLIC_WORDS)),
             "digits": share("[0-9]"),
@@ -89,9 +103,12 @@ def featured(findings: DataFrame) -> DataFrame:
 def self_labelled(findings: DataFrame) -> DataFrame:
     """Findings whose form and surroundings settle whether they are secret, with that ``label``."""
     mixed = (F.col("letter_digit") > 0.1) & (F.col("dictionary") < 0.3)
-    secret = mixed & (F.col("credential_before") == 1) & (F.col("public_near") == 0) & (F.col("in_path") == 0)
+    secret = mixed & (F.col("credential_before") > 0) & (F.col("public_near") == 0) & (F.col("in_path") == 0)
     harmless = (F.col("digits") == 1) | (F.col("dictionary") > 0.5) | ((F.col("credential_near") == 0) & (F.col("letter_digit") < 0.05))
     harmless = harmless | ((F.col("public_near") == 1) & (F.col("credential_near") == 0))
+    # "the secret garden" and "token: string" are prose
+    plain = (F.col("credential_before") < 1) | ((F.col("kinds") == 0.25) & (F.col("n_chars") < 12))
+    harmless = harmless | ((F.col("credential_before") > 0) & (F.col("letter_digit") == 0) & plain)
     return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 

@@ -180,6 +180,22 @@ def test_secrets_are_masked_and_other_numbers_stay(docs):
         assert masked[i] == (text and text.replace(DIGEST, secrets.MASK))
 
 
+def test_short_passwords_and_those_in_addresses_are_masked(spark):
+    # all credentials here are made up for this test
+    texts = {
+        f'password = "Tr0ub4dor-x9" for user {DIGEST[:4]}': "Tr0ub4dor-x9",
+        f"see postgres://app:{DIGEST[:24]}@db.internal/x for rows": DIGEST[:24],
+        "they read the secret garden and the token: string of it": None,
+        "order 1234567890123456 was sent to someone@mail.example": None,
+    }
+    rows = [(i, text, "site") for i, text in enumerate([*texts] * 5)]
+    masked = secrets.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(masked) == len(rows)
+    for row in masked:
+        text = rows[row.doc_id][1]
+        assert row.text == (text.replace(texts[text], secrets.MASK) if texts[text] else text)
+
+
 def test_language_of_texts_kept_out_of_training(spark):
     draw = random.Random(3)
     speech = {"xa": "the of and to in is that for", "xb": "der die und ist nicht ein mit", "xc": "que de la el en los por una"}
