@@ -206,6 +206,19 @@ def components(links: DataFrame) -> DataFrame:
         current = staged(small.distinct(), "links")
 
 
+def near_groups(docs: DataFrame, words: int, radius: int) -> DataFrame:
+    """doc_id, _text_hash, fp and component_id (the smallest doc_id of the group) for every row of ``docs``."""
+    fingerprints = fingerprint_column(F.col("text"), words).alias("fp")
+    marked = staged(in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("_text_hash"), fingerprints), "fingerprints")
+    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    joined = components(near_links(prints.select("fp"), radius))
+    grouped = prints.join(joined.withColumnRenamed("node", "fp"), "fp", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "fp"))
+    lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    answers = grouped.join(lowest, "component").select("fp", "component_id")
+    return marked.join(answers, "fp")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
     """Group documents whose fingerprints are linked by at most ``radius`` differing bits.
 
@@ -213,22 +226,18 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = M
     doc_id of the group, for every row of ``docs`` (needs doc_id and text).
     Texts without words have fingerprint zero and are linked like any other.
     """
-    marked = staged(in_small_batches(docs).select("doc_id", fingerprint_column(F.col("text"), words).alias("fp")), "fingerprints")
-    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    joined = components(near_links(prints.select("fp"), radius))
-    grouped = prints.join(joined.withColumnRenamed("node", "fp"), "fp", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "fp"))
-    lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    answers = grouped.join(lowest, "component").select("fp", "component_id")
-    return marked.join(answers, "fp").select(
+    return near_groups(docs, words, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
-    """The documents with the smallest doc_id of their group, with all their columns."""
-    dropped = near_duplicates(docs, words, radius).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents with the smallest doc_id of their group, with all their columns.
+
+    Where one doc_id stands for several texts, only those that are near copies go.
+    """
+    dropped = near_groups(docs, words, radius).where("doc_id != component_id").select("doc_id", "_text_hash")
+    return docs.withColumn("_text_hash", F.xxhash64("text")).join(dropped, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,6 +96,12 @@ def test_near_copy_groups(docs, radius):
     assert {(r.doc_id, int(r.fingerprint, 16), r.component_id) for r in rows} == {(i, prints[i], group[i]) for i in prints}
 
 
+def test_one_id_with_several_texts_loses_only_the_near_copy(spark):
+    rows = [(1, TEXTS[3]), (5, TEXTS[3].upper()), (5, TEXTS[8] + " and quite another text"), (7, "x" * 50)]
+    left = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} == {rows[0], rows[2], rows[3]}
+
+
 def test_crowded_shards_are_searched_tree_by_tree(spark):
     draw = random.Random(2)
     prints = [0x0F0F << 40 ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 5))) for _ in range(300)]
