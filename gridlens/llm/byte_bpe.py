@@ -320,8 +320,8 @@ def token_library(path: str):
     """The tokenizer library's encoder for a rank file, for jobs that only need ids."""
     import tiktoken
 
-    letters, digits = r"\p{L}", r"\p{N}"
-    pattern = rf"'(?:[stmd]|re|ve|ll)| ?{letters}+| ?{digits}+| ?[^\s{letters}{digits}]+|\s+(?!\S)|\s+"
+    # the split pattern published with the rank file
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=_ranks(path), special_tokens={})
 
 
