@@ -21,12 +21,13 @@ from __future__ import annotations
 import datetime as _dt
 import urllib.parse
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlens.functions.time import hour_start
+from gridlens.functions.time import hour_start, instant_micros
 from gridlens.session import checkpoint_root, configure
 
 
@@ -81,11 +82,14 @@ class PartitionedStore:
 
     def partitions(self) -> list[_dt.datetime]:
         """Partition values held by the store (catalog metadata, one entry per partition)."""
-        out = set()
+        return sorted({spec[0] for spec in self.partition_specs()})
+
+    def partition_specs(self) -> list[tuple]:
+        """Each partition as its time and the values of its sub-partitions."""
+        out = []
         for row in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect():
-            first = row[0].split("/")[0]
-            raw = urllib.parse.unquote(first.split("=", 1)[1])
-            out.add(_dt.datetime.fromisoformat(raw).replace(tzinfo=_dt.timezone.utc))
+            time, *subs = (urllib.parse.unquote(part.split("=", 1)[1]) for part in row[0].split("/"))
+            out.append((_dt.datetime.fromisoformat(time).replace(tzinfo=_dt.timezone.utc), *subs))
         return sorted(out)
 
     # -- writes ----------------------------------------------------------
@@ -127,29 +131,46 @@ class PartitionedStore:
     def append(self, df: DataFrame, rebalance: bool = True) -> None:
         self._prepared(df, rebalance).write.mode("append").insertInto(self.table)
 
+    def replace_loads(self, df: DataFrame, chosen: Callable[[str], bool]) -> None:
+        """Make ``df`` all that the store holds of the chosen loads (the first sub-partition); other loads stay.
+
+        ``df`` must not read this store; it is worked out twice.  New rows are
+        written before old partitions are emptied, so a run that stops in between
+        is completed by running it again.
+        """
+        self.replace(df)
+        written = {(micros, load) for micros, load in df.select(F.unix_micros(self.partition_col), self.part_cols[1]).distinct().collect()}
+        self.empty([spec for spec in self.partition_specs() if chosen(spec[1]) and (instant_micros(spec[0]), spec[1]) not in written])
+
     def clear(self, values: list[_dt.datetime]) -> None:
         """Empty the named time partitions (all their sub-partitions) and drop them."""
-        if not values:
+        self.empty([(value,) for value in values])
+
+    def empty(self, specs: list[tuple]) -> None:
+        """Empty and drop the partitions under each (time, sub-partition, ...)."""
+        if not specs:
             return
-        sub = self.part_cols[1:]
-        nulls = ", ".join(f"CAST(NULL AS {_sql_type(self.schema[c].dataType)})"
-                          for c in self.data_cols + sub)
         before = self.spark.conf.get(_OVERWRITE_MODE)
         self.spark.conf.set(_OVERWRITE_MODE, "static")
         try:
-            for v in values:
-                stamp = v.astimezone(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-                lit = f"TIMESTAMP'{stamp}+00:00'"
-                spec = f"`{self.partition_col}` = {lit}"
-                dynamic = "".join(f", `{c}`" for c in sub)
+            for spec in specs:
+                open_cols = self.part_cols[len(spec):]
+                nulls = ", ".join(f"CAST(NULL AS {_sql_type(self.schema[c].dataType)})" for c in self.data_cols + open_cols)
                 self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.table} PARTITION ({spec}{dynamic}) "
+                    f"INSERT OVERWRITE TABLE {self.table} PARTITION ({', '.join([self._named(spec), *(f'`{c}`' for c in open_cols)])}) "
                     f"SELECT {nulls} WHERE false"
                 )
-                self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION ({spec})")
+            # one catalog call for all of them
+            drops = ", ".join(f"PARTITION ({spec})" for spec in map(self._named, specs))
+            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {drops}")
         finally:
             self.spark.conf.set(_OVERWRITE_MODE, before)
 
+    def _named(self, spec: tuple) -> str:
+        stamp = spec[0].astimezone(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+        named = [f"`{self.partition_col}` = TIMESTAMP'{stamp}+00:00'"]
+        return ", ".join(named + [f"`{col}` = '{sub}'" for col, sub in zip(self.part_cols[1:], spec[1:])])
+
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) on its file system if it is missing."""

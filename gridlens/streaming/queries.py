@@ -9,24 +9,19 @@ writes:
   readings and alerts under its own batch id, so a replayed micro-batch
   overwrites what it wrote before; history is read only from earlier
   micro-batches, pruned to the chunks the batch can reach.
-* ``stream_ingest_detect`` collects arrivals in the same way and judges them
-  when it has caught up, so its results don't depend on the micro-batches.
+* ``stream_ingest_detect`` keeps what follows from the feed by hour of arrival
+  (``streaming.live``), so its results don't depend on the micro-batches.
 * the rollups use watermarked tumbling windows in update mode, and each
   micro-batch upserts the updated keys into the rollup store.
 """
 
 from __future__ import annotations
 
-import decimal
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlens.functions.numeric import METRICS, WIDE, rounded_ratio, unscaled
+from gridlens.functions.numeric import rounded_ratio, unscaled
 from gridlens.functions.time import (
     MICROS_PER_HOUR,
     instant_micros,
@@ -35,18 +30,16 @@ from gridlens.functions.time import (
     ts_lit,
 )
 from gridlens.operators.anomaly import (
-    MOMENT_COLS,
     TRAILING,
-    VISIBLE,
     baseline_moments,
     classify,
     reading_moments,
 )
-from gridlens.operators.validation import feed_reasons
 from gridlens.plans.maintenance import upsert_partitions
 from gridlens.sources import schemas as S
 from gridlens.sources.schemas import SCHEMAS
-from gridlens.sources.store import PartitionedStore, stage_rows, with_chunk
+from gridlens.sources.store import PartitionedStore, with_chunk
+from gridlens.streaming.live import LiveFeed
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
@@ -107,9 +100,10 @@ READING_ALERTS = T.StructType(
     [S.SENSOR_READINGS["reading_id"], S.SENSOR_READINGS["time"], S.SENSOR_READINGS["sensor_id"],
      *_alert_fields(), T.StructField("chunk", T.TimestampType())]
 )
+#: The alert log of the feed: its columns, and the record that each alert is about.
 FEED_ALERTS = T.StructType(
-    [S.READING_FEED["batch_id"], S.READING_FEED["record_seq"], S.SENSOR_READINGS["sensor_id"],
-     S.SENSOR_READINGS["time"], *_alert_fields(), T.StructField("chunk", T.TimestampType())]
+    [*S.ALERT_LOG.fields, S.READING_FEED["batch_id"], S.READING_FEED["record_seq"], S.SENSOR_READINGS["time"],
+     T.StructField("chunk", T.TimestampType())]
 )
 
 
@@ -146,193 +140,16 @@ def stream_anomalies(stream: DataFrame, store: PartitionedStore, alert_store: Pa
 
 
 # --------------------------------------------------------------- feed ingest
-_DELIVERY_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("record_seq", T.IntegerType()),
-     T.StructField("copy", T.IntegerType()), T.StructField("sensor_id", T.StringType()),
-     T.StructField("us", T.LongType())]
-    + [T.StructField(c, T.DecimalType(38, 0) if c.startswith("q_") else T.LongType())
-       for c in MOMENT_COLS]
-)
-
-
-def _prior_deliveries(lookback_us: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Per meter: moments of the rows of deliveries up to each row's own, with time > t - lookback.
-
-    Deliveries are taken in order of (received_at, batch_id, copy).  A
-    Fenwick tree over the meter's distinct times holds the moments of the
-    deliveries seen so far, so each row costs a logarithmic query.
-    Sums are Python integers, so they are exact.
-    """
-    metric_names = [m for m, _ in METRICS]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["received_us", "batch_id", "copy", "record_seq"], kind="stable")
-        us = pdf["us"].to_numpy(dtype=np.int64)
-        times = np.unique(us)
-        size = len(times)
-        cols = ["n"] + [f"{p}_{m}" for m in metric_names for p in ("n", "s", "q")]
-        tree = {c: [0] * (size + 1) for c in cols}
-
-        def add(i: int, vals: dict) -> None:
-            i += 1
-            while i <= size:
-                for c, v in vals.items():
-                    tree[c][i] += v
-                i += i & -i
-
-        def prefix(i: int) -> dict:
-            out = dict.fromkeys(cols, 0)
-            while i > 0:
-                for c in cols:
-                    out[c] += tree[c][i]
-                i -= i & -i
-            return out
-
-        xs = {m: pdf[f"x_{m}"].tolist() for m in metric_names}
-        keys = list(zip(pdf["received_us"], pdf["batch_id"], pdf["copy"]))
-        ranks = np.searchsorted(times, us)
-        totals = dict.fromkeys(cols, 0)
-        results: list[dict] = [None] * len(pdf)
-        start = 0
-        while start < len(pdf):
-            end = start
-            while end < len(pdf) and keys[end] == keys[start]:
-                end += 1
-            for j in range(start, end):
-                vals = {"n": 1}
-                for m in metric_names:
-                    x = xs[m][j]
-                    present = x is not None and not (isinstance(x, float) and np.isnan(x))
-                    xi = int(x) if present else 0
-                    vals[f"n_{m}"] = 1 if present else 0
-                    vals[f"s_{m}"] = xi
-                    vals[f"q_{m}"] = xi * xi
-                add(int(ranks[j]), vals)
-                for c, v in vals.items():
-                    totals[c] += v
-            for j in range(start, end):
-                cut = int(np.searchsorted(times, us[j] - lookback_us, side="right"))
-                before = prefix(cut)
-                results[j] = {c: totals[c] - before[c] for c in cols}
-            start = end
-        out = pdf[["batch_id", "record_seq", "copy", "sensor_id", "us"]].copy()
-        for c in cols:
-            vals = [r[c] for r in results]
-            if c.startswith("q_"):
-                out[c] = [decimal.Decimal(v) for v in vals]
-            else:
-                out[c] = pd.array(vals, dtype="int64")
-        return out
-
-    return run
-
-
-def score_in_order(accepted: DataFrame, history: DataFrame, lookback: str = "1 hour") -> DataFrame:
-    """Alerts of accepted deliveries taken in arrival order, each the next insert after the last.
-
-    A row's baseline is every history reading of its meter with
-    ``time > t - lookback`` plus the rows of earlier deliveries and of its
-    own delivery in that range.  ``accepted`` carries received_at,
-    batch_id, record_seq, copy and the typed reading fields.
-    """
-    width = interval_micros(lookback)
-    rows = accepted.withColumn("us", micros("time"))
-    points = rows.select("sensor_id", "us")
-    hist = baseline_moments(reading_moments(history), ("sensor_id",), lookback, VISIBLE,
-                            points=points)
-    feed_in = rows.select(
-        "batch_id", "record_seq", "copy", "sensor_id", "us",
-        micros("received_at").alias("received_us"),
-        *(unscaled(m, s).alias(f"x_{m}") for m, s in METRICS),
-    )
-    own = feed_in.groupBy("sensor_id").applyInPandas(_prior_deliveries(width), _DELIVERY_SCHEMA)
-    total = own.join(
-        hist.select("sensor_id", "us", *(F.col(c).alias(f"h_{c}") for c in MOMENT_COLS)),
-        ["sensor_id", "us"], "left",
-    ).select(
-        "batch_id", "record_seq", "copy",
-        *((F.col(c) + F.coalesce(F.col(f"h_{c}"),
-                                 F.lit(0).cast(WIDE if c.startswith("q_") else "long"))).alias(c)
-          for c in MOMENT_COLS),
-    )
-    scored = rows.join(total, ["batch_id", "record_seq", "copy"])
-    return classify(scored, ("batch_id", "record_seq", "copy", "sensor_id", "time"))
-
-
-def with_delivery_copies(checked: DataFrame) -> DataFrame:
-    """Number identical redeliveries of a record: copy 1, 2, ... per (batch_id, record_seq)."""
-    w = Window.partitionBy("batch_id", "record_seq").orderBy("received_at")
-    return checked.withColumn("copy", F.row_number().over(w).cast("int"))
-
-
-#: Accepted feed rows scored at a time; earlier ones count as history, so this changes no result.
-SLICE_ROWS = 1_000_000
-_FEED_LOAD = "stream-feed"
-
-
-def _replace_load(store: PartitionedStore, rows: DataFrame) -> None:
-    """Make ``rows`` all that the store holds of the streamed feed; other loads stay."""
-    others = store.read().where(F.col("load") != _FEED_LOAD)
-    mine = with_chunk(rows).withColumn("load", F.lit(_FEED_LOAD))
-    store.overwrite(mine.select(*others.columns).unionByName(others))
-
-
-def _arrival_slices(accepted: DataFrame, slice_rows: int) -> list[tuple[int, int]]:
-    """Ranges (after, up to] of arrival time in microseconds that hold about ``slice_rows`` rows each."""
-    us = micros("received_at")
-    count, first, last = accepted.agg(F.count(F.lit(1)), F.min(us), F.max(us)).first()
-    if not count:
-        return []
-    parts = -(-count // slice_rows)
-    shares = [i / parts for i in range(1, parts)]
-    cuts = accepted.agg(F.percentile_approx(us, shares, 10_000)).first()[0] if shares else []
-    ends = sorted({*cuts, last})
-    return list(zip([first - 1, *ends], ends))
-
-
 def stream_ingest_detect(stream: DataFrame, sensors: DataFrame, history: DataFrame,
                          store: PartitionedStore, alert_store: PartitionedStore,
-                         checkpoint: str, lookback: str = "1 hour",
-                         slice_rows: int = SLICE_ROWS) -> None:
-    """Ingest the feed: reject invalid batches whole, store readings, log alerts.
-
-    Micro-batches only add what arrives to a store beside the checkpoint.  A
-    batch can be spread over files in any order, so batches are judged and
-    deliveries put in order once everything available has arrived.  Rows that
-    a later run brings can change earlier verdicts, which are then replaced.
-    """
-    feed = SCHEMAS["reading_feed"]
-    arrivals = PartitionedStore(
-        stream.sparkSession, f"{checkpoint}-arrivals",
-        T.StructType([*feed.fields, T.StructField("chunk", T.TimestampType())]), "chunk",
-        sub_partitions=("load",))
+                         checkpoint: str, lookback: str = "1 hour") -> None:
+    """Ingest the feed: reject invalid batches whole, store readings, log the alerts they raise.
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        arrivals.replace(with_chunk(batch, "received_at").withColumn("load", F.lit(_load_id(epoch))))
-
-    run_until_caught_up(stream.writeStream.foreachBatch(handle), checkpoint)
-
-    width = interval_micros(lookback)
-    checked = with_delivery_copies(feed_reasons(arrivals.read().select(*feed.names), sensors)).persist()
-    bad = checked.where(F.size("reasons") > 0).select("batch_id").distinct()
-    accepted = checked.join(bad, "batch_id", "left_anti").drop("reasons").persist()
-    try:
-        _replace_load(store, accepted)
-        values = ("sensor_id", "time", *(m for m, _ in METRICS))
-        arrived = micros("received_at")
-        alerts = None
-        for after, up_to in _arrival_slices(accepted, slice_rows):
-            rows = accepted.where((arrived > after) & (arrived <= up_to))
-            known = history.select(*values).unionByName(accepted.where(arrived <= after).select(*values))
-            since = ts_lit(instant_micros(_earliest(rows)) - width)
-            found = stage_rows(score_in_order(rows, known.where(F.col("time") > since), lookback))
-            alerts = found if alerts is None else alerts.unionByName(found)
-        if alerts is None:
-            alerts = alert_store.read().limit(0)
-        _replace_load(alert_store, alerts)
-    finally:
-        accepted.unpersist()
-        checked.unpersist()
+    Each micro-batch settles its deliveries in order of arrival and only works on
+    the arrival hours that it can change (see ``streaming.live``).
+    """
+    feed = LiveFeed(store, sensors, checkpoint, alerts=alert_store, history=history, lookback=lookback)
+    run_until_caught_up(stream.writeStream.foreachBatch(feed.absorb), checkpoint)
 
 
 # --------------------------------------------------------------- rollups

@@ -245,8 +245,7 @@ def test_stream_ingest_is_the_same_for_any_split_of_the_feed(spark, small):
     store = open_feed_store(spark, f"{work}/readings")
     alerts = PartitionedStore(spark, f"{work}/alerts", Q.FEED_ALERTS, "chunk", sub_partitions=("load",))
     Q.stream_ingest_detect(Q.read_stream(spark, inbox, "reading_feed", max_files=2), scan_table(spark, small, "sensors"),
-                           scan_table(spark, small, "sensor_readings"), store, alerts, f"{work}/checkpoint",
-                           slice_rows=feed.num_rows // 3)
+                           scan_table(spark, small, "sensor_readings"), store, alerts, f"{work}/checkpoint")
     _, sql_rows, only_sql, only_spark = compare(alerts.read().select(*Q.FEED_ALERT_COLS), Q.STREAM_INGEST_DETECT_SQL, small)
     assert sql_rows and not only_sql and not only_spark, (only_sql[:3], only_spark[:3])
 
