@@ -13,12 +13,15 @@ micro-batches, so a limit would decide which late readings they absorb.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.plans.ingest import open_feed_store, open_reading_store
+from gridlens.plans.maintenance import kpi_backfill
 from gridlens.session import configure, work_dir
 from gridlens.sources import schemas as S
-from gridlens.sources.store import PartitionedStore
+from gridlens.sources.store import PartitionedStore, with_chunk
 from gridlens.sources.tables import scan_table, table_path
+from gridlens.streaming import live
 from gridlens.streaming import queries as Q
 
 
@@ -88,3 +91,40 @@ def stream_anomaly_timeline(spark: SparkSession, folder: str,
     store = PartitionedStore(spark, f"{base}/timeline", schema, "bucket")
     Q.stream_anomaly_timeline(_stream(spark, folder, "alert_log", files_per_trigger), store, f"{base}/checkpoint")
     return store.read()
+
+
+def _stored_readings(spark: SparkSession, folder: str, path: str) -> PartitionedStore:
+    """A readings store for the feed that starts with the readings stored so far."""
+    store = open_feed_store(spark, path)
+    known = with_chunk(scan_table(spark, folder, "sensor_readings")).withColumn("load", F.lit(live.STORED))
+    fed_only = {name: F.lit(None).cast(store.schema[name].dataType) for name in store.schema.names if name not in known.columns}
+    store.replace(known.withColumns(fed_only))
+    return store
+
+
+def live_rollup_upkeep(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The stored hourly rollup kept right while the feed streams in, however late its readings are."""
+    feed = _stream(spark, folder, "reading_feed", files_per_trigger)
+    base = work_dir(spark, "live_rollup")
+    rollup = PartitionedStore(spark, f"{base}/rollup", S.SENSOR_HOURLY_SUMMARY, "bucket", sub_partitions=("load",))
+    rollup.replace(scan_table(spark, folder, "sensor_hourly_summary").withColumn("load", F.lit(live.STORED)))
+    state = live.LiveFeed(_stored_readings(spark, folder, f"{base}/readings"), scan_table(spark, folder, "sensors"),
+                          f"{base}/checkpoint", rollup=rollup)
+    Q.run_until_caught_up(feed.writeStream.foreachBatch(state.absorb), f"{base}/checkpoint")
+    return live.current_rollup(rollup)
+
+
+def live_ingest_kpis(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The KPI table after the feed's readings and the alerts they raise have joined the stored ones."""
+    feed = _stream(spark, folder, "reading_feed", files_per_trigger)
+    base = work_dir(spark, "live_kpis")
+    alerts = PartitionedStore(spark, f"{base}/alerts", Q.FEED_ALERTS, "chunk", sub_partitions=("load",))
+    logged = with_chunk(scan_table(spark, folder, "alert_log"), "detected_at").withColumn("load", F.lit(live.STORED))
+    fed_only = {name: F.lit(None).cast(alerts.schema[name].dataType) for name in alerts.schema.names if name not in logged.columns}
+    alerts.replace(logged.withColumns(fed_only))
+    readings = _stored_readings(spark, folder, f"{base}/readings")
+    state = live.LiveFeed(readings, scan_table(spark, folder, "sensors"), f"{base}/checkpoint", alerts=alerts, whole_batches=True)
+    Q.run_until_caught_up(feed.writeStream.foreachBatch(state.absorb), f"{base}/checkpoint")
+    kpis = PartitionedStore(spark, f"{base}/kpis", S.KPI_SUMMARY, "bucket")
+    kpis.replace(scan_table(spark, folder, "kpi_summary"))
+    return kpi_backfill(kpis, readings.read(), alerts.read())

@@ -272,8 +272,8 @@ def _timeline_sql() -> str:
 
 
 # Reference SQL (DuckDB): the alerts of in-order ingest, stated with a
-# dominance join over (received_at, batch_id, copy) instead of the sweep.
-def _ingest_detect_sql() -> str:
+# dominance join over the order of arrival instead of sums over trees.
+def _ingest_detect_sql(ids: str, whole_batches: bool = False) -> str:
     from gridlens.operators.anomaly import SQL_UNSCALED, classified_sql
     from gridlens.operators.validation import FEED_REASONS_SQL
 
@@ -285,12 +285,14 @@ def _ingest_detect_sql() -> str:
         f"coalesce(hb.n{a}, 0) + ob.n{a} AS n{a}, coalesce(hb.s{a}, 0) + ob.s{a} AS s{a}, "
         f"coalesce(hb.q{a}, 0) + ob.q{a} AS q{a}" for a in "vct"
     )
+    arrived = "min(received_at) OVER (PARTITION BY batch_id)" if whole_batches else "received_at"
+    same_batch = "TRUE" if whole_batches else "o.copy <= p.copy"
     ctes = f"""{FEED_REASONS_SQL.strip()[len("WITH "):]},
 acc AS (
-  SELECT *, row_number() OVER (PARTITION BY batch_id, record_seq ORDER BY received_at) AS copy
+  SELECT *, {arrived} AS arrived, row_number() OVER (PARTITION BY batch_id, record_seq ORDER BY received_at) AS copy
   FROM v WHERE batch_id NOT IN (SELECT batch_id FROM v WHERE len(reasons) > 0)
 ),
-p AS (SELECT acc.*, epoch_us(time) AS us, epoch_us(received_at) AS rus, {SQL_UNSCALED} FROM acc),
+p AS (SELECT acc.*, epoch_us(time) AS us, epoch_us(arrived) AS rus, {SQL_UNSCALED} FROM acc),
 h AS (SELECT sensor_id, epoch_us(time) AS us, {SQL_UNSCALED} FROM sensor_readings),
 hb AS (
   SELECT p.batch_id, p.record_seq, p.copy, {sums.format(t="h")}
@@ -301,18 +303,66 @@ ob AS (
   SELECT p.batch_id, p.record_seq, p.copy, {sums.format(t="o")}
   FROM p JOIN p AS o ON o.sensor_id = p.sensor_id AND o.us > p.us - 3600000000
    AND (o.rus < p.rus OR (o.rus = p.rus AND (o.batch_id < p.batch_id
-        OR (o.batch_id = p.batch_id AND o.copy <= p.copy))))
+        OR (o.batch_id = p.batch_id AND {same_batch}))))
   GROUP BY 1, 2, 3
 ),
 w AS (
   SELECT p.*, {total}
   FROM p LEFT JOIN hb USING (batch_id, record_seq, copy) JOIN ob USING (batch_id, record_seq, copy)
 )"""
-    return classified_sql(ctes, "batch_id, record_seq, sensor_id, time")
+    return classified_sql(ctes, ids)
 
 
-STREAM_INGEST_DETECT_SQL = _ingest_detect_sql()
+STREAM_INGEST_DETECT_SQL = _ingest_detect_sql("batch_id, record_seq, sensor_id, time")
 
 STREAM_ANOMALY_TIMELINE_SQL = f"""
 SELECT bucket, metric, severity, alert_count FROM ({_timeline_sql()})
 """
+
+
+def _accepted_sql() -> str:
+    from gridlens.operators.validation import FEED_REASONS_SQL
+
+    return f"""{FEED_REASONS_SQL}
+  SELECT time, sensor_id, voltage, current, temperature, power_factor
+  FROM v WHERE batch_id NOT IN (SELECT batch_id FROM v WHERE len(reasons) > 0)"""
+
+
+def _live_rollup_sql() -> str:
+    from gridlens.functions.sqltext import duck_hour
+    from gridlens.operators.rollups import SENSOR_HOURLY_SUMMARY_SQL
+
+    return f"""
+WITH fed AS ({_accepted_sql()}),
+known AS (
+  SELECT * FROM fed UNION ALL
+  SELECT time, sensor_id, voltage, current, temperature, power_factor FROM sensor_readings
+),
+fresh AS ({SENSOR_HOURLY_SUMMARY_SQL.replace("FROM sensor_readings", "FROM known")}),
+touched AS (SELECT DISTINCT {duck_hour("time")} AS bucket, sensor_id FROM fed)
+SELECT f.* FROM fresh f JOIN touched USING (bucket, sensor_id)
+UNION ALL
+SELECT s.* FROM sensor_hourly_summary s ANTI JOIN touched USING (bucket, sensor_id)
+"""
+
+
+def _live_kpis_sql() -> str:
+    from gridlens.operators.rollups import KPI_BACKFILL_SQL
+
+    kpis = KPI_BACKFILL_SQL.strip().removeprefix("WITH ").replace("FROM sensor_readings", "FROM known").replace("FROM alert_log", "FROM logged")
+    return f"""
+WITH known AS (
+  SELECT * FROM ({_accepted_sql()}) UNION ALL
+  SELECT time, sensor_id, voltage, current, temperature, power_factor FROM sensor_readings
+),
+logged AS (
+  SELECT arrived AS detected_at, sensor_id FROM ({_ingest_detect_sql("arrived, sensor_id", whole_batches=True)})
+  UNION ALL SELECT detected_at, sensor_id FROM alert_log
+),
+{kpis}"""
+
+
+#: The hourly rollup after the feed: meter-hours that it touched are worked out again, others stay.
+LIVE_ROLLUP_SQL = _live_rollup_sql()
+#: The KPI table after the feed, its readings and its alerts.
+LIVE_KPIS_SQL = _live_kpis_sql()
