@@ -24,6 +24,7 @@ from gridlens.operators.anomaly import (
     detect_anomalies,
     reading_moments,
 )
+from gridlens.operators.numbering import numbered
 from gridlens.operators.rollups import load_audit
 from gridlens.operators.validation import accepted_batches, feed_reasons
 from gridlens.sources import schemas as S
@@ -31,6 +32,9 @@ from gridlens.sources.store import PartitionedStore, layout_hourly, reading_stor
 
 log = logging.getLogger(__name__)
 
+#: Alert ids from here on belong to hours of arrival of the live feed.
+ARRIVAL_IDS = 1 << 50
+
 FEED_READING_COLS = ("batch_id", "record_seq", "time", "sensor_id", "voltage", "current",
                      "temperature", "power_factor", "frequency")
 
@@ -86,11 +90,13 @@ def ingest_feed_batches(feed: DataFrame, sensors: DataFrame, store: PartitionedS
 
     A batch is rejected when any row has a violation; rows are never merged
     or deduplicated.  Without ``load_id``, rows are stored by the file they
-    came in, so a feed folder that has grown adds only its new files' rows.
+    came in, so a feed folder that has grown adds only its new files' rows.  A batch
+    that a new file spoils loses the rows it had stored.
     """
     labelled = feed.withColumn("load", F.lit(load_id)) if load_id else with_file_load(feed)
-    accepted = accepted_batches(labelled, sensors, carry=["load"])
-    store.replace(layout_hourly(accepted.select(*FEED_READING_COLS, "load")), rebalance=False)
+    accepted = stage_rows(accepted_batches(labelled, sensors, carry=["load"]).select(*FEED_READING_COLS, "load"))
+    loads = {load for (load,) in labelled.select("load").distinct().collect()}
+    store.replace_loads(layout_hourly(accepted), loads.__contains__, rebalance=False)
     written = store.read().join(labelled.select("load").distinct(), "load", "left_semi")
     submitted = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_submitted"))
     return IngestResult(written.drop("load"), submitted)
@@ -136,22 +142,20 @@ def reading_violations(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     ).drop("_rid")
 
 
-def assign_alert_ids(alerts: DataFrame, base: int, id_floor: int, copies_max: int) -> DataFrame:
-    """Deterministic, unique alert ids for detection output.
+def with_alert_ids(alerts: DataFrame, log: DataFrame, load_id: str, existing: DataFrame | None = None) -> DataFrame:
+    """Number a load's alerts within a range of ids that no other load has.
 
-    ``id = base + ((reading_id - id_floor) * 3 + metric_index) * copies_max + copy``,
-    where identical alert rows (from redelivered readings) are numbered by
-    ``copy``.  Identical rows are counted map-side and expanded again, so no
-    group of copies is ever sorted in one task.
+    The range follows the highest id in the log (and in ``existing``).  A load
+    that is in the log keeps the range it has, so running it again gives the same
+    ids.  Numbers come from two passes, counts per part and then offsets.
     """
-    metric_index = F.when(F.col("metric") == "voltage", 0).when(
-        F.col("metric") == "current", 1).otherwise(2)
-    cols = alerts.columns
-    grouped = alerts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    expanded = grouped.select(*cols, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy"))
-    alert_id = (F.lit(base) + ((F.col("reading_id") - F.lit(id_floor)) * 3 + metric_index)
-                * F.lit(copies_max) + F.col("_copy"))
-    return expanded.withColumn("alert_id", alert_id.cast("long")).drop("_copy")
+    own = F.when(F.col("load") == load_id, F.col("alert_id"))
+    first, top = log.where(F.col("alert_id") < ARRIVAL_IDS).agg(F.min(own), F.max("alert_id")).first()
+    if first is None:
+        known = existing.agg(F.max("alert_id")).first()[0] if existing is not None else None
+        first = max(top or 0, known or 0) + 1
+    numbers = numbered(stage_rows(alerts), ["reading_id", "metric", "time", "sensor_id", "value", "mean_1h"])
+    return numbers.withColumn("alert_id", F.col("number") + F.lit(first)).drop("number", "total")
 
 
 def log_rows(alerts_with_ids: DataFrame, detected_at_us: int) -> DataFrame:
@@ -162,17 +166,6 @@ def log_rows(alerts_with_ids: DataFrame, detected_at_us: int) -> DataFrame:
     )
 
 
-def _scalars(readings: DataFrame, existing_alerts: DataFrame | None) -> tuple[int, int, int]:
-    stats = readings.groupBy("reading_id").agg(F.count(F.lit(1)).alias("c")).agg(
-        F.min("reading_id").alias("lo"), F.max("c").alias("m")
-    ).first()
-    base = 1
-    if existing_alerts is not None:
-        top = existing_alerts.agg(F.max("alert_id")).first()[0]
-        base = (top or 0) + 1
-    return base, int(stats["lo"] or 0), int(stats["m"] or 1)
-
-
 def log_alerts(readings: DataFrame, existing_alerts: DataFrame, alert_store: PartitionedStore,
                load_time, load_id: str | None = None) -> DataFrame:
     """Detect anomalies over the readings and append them to the alert log.
@@ -182,9 +175,7 @@ def log_alerts(readings: DataFrame, existing_alerts: DataFrame, alert_store: Par
     """
     detected_us = instant_micros(load_time)
     load_id = load_id or f"{load_id_for(readings, 'detect')}-{detected_us}"
-    base, floor, copies = _scalars(readings, existing_alerts)
-    fresh = log_rows(assign_alert_ids(detect_anomalies(readings), base, floor, copies),
-                     detected_us)
+    fresh = log_rows(with_alert_ids(detect_anomalies(readings), alert_store.read(), load_id, existing_alerts), detected_us)
     append_alerts(alert_store, fresh, load_id)
     return alert_store.read().where(F.col("load") == load_id).drop("load", "bucket")
 
@@ -219,11 +210,8 @@ def bulk_load_readings(readings: DataFrame, sensors: DataFrame, store: Partition
     load_id = load_id or load_id_for(readings, "bulk")
     store.replace(layout_hourly(readings).withColumn("load", F.lit(load_id)), rebalance=False)
     loaded = store.read().where(F.col("load") == load_id).drop("load")
-    others = alert_store.read().where(F.col("load") != load_id)
-    base, floor, copies = _scalars(loaded, others)
     alerts = detect_anomalies(loaded.drop("chunk"), baseline=VISIBLE)
-    append_alerts(alert_store, log_rows(assign_alert_ids(alerts, base, floor, copies),
-                                        instant_micros(load_time)), load_id)
+    append_alerts(alert_store, log_rows(with_alert_ids(alerts, alert_store.read(), load_id), instant_micros(load_time)), load_id)
     return load_audit(loaded)
 
 

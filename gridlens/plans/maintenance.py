@@ -37,7 +37,8 @@ def upsert_partitions(store: PartitionedStore, fresh: DataFrame, keys: list[str]
     """Upsert ``fresh`` into the store: matches on ``keys`` are replaced, the rest inserted.
 
     Only the partitions that ``fresh`` touches are rewritten; their other
-    rows are carried over.  Nothing is deleted.
+    rows are carried over.  Nothing is deleted.  ``fresh`` is read three times, so
+    stage or cache it first.
     """
     part = store.partition_col
     existing = store.read()
@@ -54,7 +55,7 @@ def hourly_kpi_refresh(store: PartitionedStore, readings: DataFrame, alerts: Dat
                        as_of) -> DataFrame:
     """Compute the last completed hour's KPIs and upsert them; returns the whole KPI table."""
     bucket_us = last_completed_hour(as_of)
-    fresh = hourly_kpis(readings, alerts, bucket_us)
+    fresh = stage_rows(hourly_kpis(readings, alerts, bucket_us))
     upsert_partitions(store, fresh, KPI_KEYS)
     log.info("upserted KPIs of the hour from %s", _as_datetime(bucket_us).isoformat())
     return store.read()
@@ -62,7 +63,7 @@ def hourly_kpi_refresh(store: PartitionedStore, readings: DataFrame, alerts: Dat
 
 def kpi_backfill(store: PartitionedStore, readings: DataFrame, alerts: DataFrame) -> DataFrame:
     """Recompute KPIs for every hour with readings and upsert them; returns the whole table."""
-    upsert_partitions(store, hourly_kpis(readings, alerts), KPI_KEYS)
+    upsert_partitions(store, stage_rows(hourly_kpis(readings, alerts)), KPI_KEYS)
     return store.read()
 
 

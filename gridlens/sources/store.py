@@ -131,14 +131,14 @@ class PartitionedStore:
     def append(self, df: DataFrame, rebalance: bool = True) -> None:
         self._prepared(df, rebalance).write.mode("append").insertInto(self.table)
 
-    def replace_loads(self, df: DataFrame, chosen: Callable[[str], bool]) -> None:
+    def replace_loads(self, df: DataFrame, chosen: Callable[[str], bool], rebalance: bool = True) -> None:
         """Make ``df`` all that the store holds of the chosen loads (the first sub-partition); other loads stay.
 
         ``df`` must not read this store; it is worked out twice.  New rows are
         written before old partitions are emptied, so a run that stops in between
         is completed by running it again.
         """
-        self.replace(df)
+        self.replace(df, rebalance=rebalance)
         written = {(micros, load) for micros, load in df.select(F.unix_micros(self.partition_col), self.part_cols[1]).distinct().collect()}
         self.empty([spec for spec in self.partition_specs() if chosen(spec[1]) and (instant_micros(spec[0]), spec[1]) not in written])
 

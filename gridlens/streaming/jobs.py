@@ -128,3 +128,31 @@ def live_ingest_kpis(spark: SparkSession, folder: str, files_per_trigger: int =
     kpis = PartitionedStore(spark, f"{base}/kpis", S.KPI_SUMMARY, "bucket")
     kpis.replace(scan_table(spark, folder, "kpi_summary"))
     return kpi_backfill(kpis, readings.read(), alerts.read())
+
+
+def revise_anomalies(spark: SparkSession, inbox: str, base: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Take in the reading files that are new in ``inbox`` and return the alerts of all readings so far.
+
+    ``base`` is the job's own folder; each run goes on from where the last one stopped.
+    """
+    configure(spark)
+    store = open_reading_store(spark, f"{base}/readings")
+    alerts = PartitionedStore(spark, f"{base}/alerts", Q.READING_ALERTS, "chunk")
+    Q.stream_revised_anomalies(Q.read_stream(spark, inbox, "sensor_readings", files_per_trigger), store, alerts, f"{base}/checkpoint")
+    return alerts.read().select(*Q.ALERT_OUT)
+
+
+def ingest_feed(spark: SparkSession, inbox: str, sensors: DataFrame, base: str,
+                files_per_trigger: int = FILES_PER_TRIGGER) -> tuple[DataFrame, DataFrame]:
+    """Take in the feed files that are new in ``inbox``; returns the stored readings and the alert log.
+
+    A batch that a new file spoils loses the readings and alerts it had stored.
+    ``base`` is the job's own folder; each run goes on from where the last one stopped.
+    """
+    configure(spark)
+    readings = open_feed_store(spark, f"{base}/readings")
+    alerts = PartitionedStore(spark, f"{base}/alerts", Q.FEED_ALERTS, "chunk", sub_partitions=("load",))
+    state = live.LiveFeed(readings, sensors, f"{base}/checkpoint", alerts=alerts, whole_batches=True)
+    feed = Q.read_stream(spark, inbox, "reading_feed", files_per_trigger)
+    Q.run_until_caught_up(feed.writeStream.foreachBatch(state.absorb), f"{base}/checkpoint")
+    return readings.read(), alerts.read()

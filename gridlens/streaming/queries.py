@@ -33,12 +33,13 @@ from gridlens.operators.anomaly import (
     TRAILING,
     baseline_moments,
     classify,
+    detect_anomalies,
     reading_moments,
 )
-from gridlens.plans.maintenance import upsert_partitions
+from gridlens.plans.maintenance import replace_buckets, upsert_partitions
 from gridlens.sources import schemas as S
 from gridlens.sources.schemas import SCHEMAS
-from gridlens.sources.store import PartitionedStore, with_chunk
+from gridlens.sources.store import PartitionedStore, stage_rows, with_chunk
 from gridlens.streaming.live import LiveFeed
 
 
@@ -139,6 +140,43 @@ def stream_anomalies(stream: DataFrame, store: PartitionedStore, alert_store: Pa
     run_until_caught_up(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
+def stream_revised_anomalies(stream: DataFrame, store: PartitionedStore, alert_store: PartitionedStore,
+                             checkpoint: str, lookback: str = "1 hour") -> None:
+    """Keep the alerts of all readings so far, taking verdicts back where a late reading changes them.
+
+    A reading counts in the baselines of its meter's next ``lookback``, so only
+    those meter-hours are scored again; the other alerts of the hours are carried
+    over.  ``alert_store`` is partitioned by hour alone.  In the end it holds what
+    ``detect_anomalies`` finds in all readings at once, however the files are cut.
+    """
+    width = interval_micros(lookback)
+    hours_on = -(-width // MICROS_PER_HOUR)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        load = _load_id(epoch)
+        store.replace(with_chunk(batch).withColumn("load", F.lit(load)))
+        new = store.read().where(F.col("load") == load)
+        hour = F.floor(micros("chunk") / MICROS_PER_HOUR).cast("long")
+        ahead = F.explode(F.sequence(hour, hour + hours_on))
+        touched = stage_rows(new.select("sensor_id", "chunk").distinct().select("sensor_id", ahead.alias("hour")).distinct())
+        hours = {row.hour for row in touched.select("hour").distinct().collect()}
+        if not hours:
+            return
+        at = lambda numbers: F.col("chunk").isin([ts_lit(number * MICROS_PER_HOUR) for number in sorted(numbers)])
+        reach = {number - back for number in hours for back in range(hours_on + 1)}
+        before = F.explode(F.sequence(F.col("hour") - hours_on, F.col("hour")))
+        seen = touched.select("sensor_id", before.alias("hour")).distinct()
+        readings = store.read().where(at(reach)).withColumn("hour", hour).join(seen, ["sensor_id", "hour"], "left_semi")
+        found = with_chunk(detect_anomalies(readings.select(*S.SENSOR_READINGS.names), lookback=lookback)).withColumn("hour", hour)
+        fresh = found.join(touched, ["sensor_id", "hour"], "left_semi")
+        kept = alert_store.read().where(at(hours)).withColumn("hour", hour).join(touched, ["sensor_id", "hour"], "left_anti")
+        names = alert_store.schema.names
+        replace_buckets(alert_store, fresh.select(*names).unionByName(kept.select(*names)),
+                        lambda chunk: instant_micros(chunk) // MICROS_PER_HOUR in hours)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
 # --------------------------------------------------------------- feed ingest
 def stream_ingest_detect(stream: DataFrame, sensors: DataFrame, history: DataFrame,
                          store: PartitionedStore, alert_store: PartitionedStore,
