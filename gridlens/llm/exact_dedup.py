@@ -81,7 +81,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """
     dropped = deduplicate(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
     digest = F.sha2(lower_ascii(F.coalesce(docs["text"], F.lit(""))), 256)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (digest == dropped["_digest"]), "left_anti")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import Window as W
 from gridlens.llm.shared import in_small_batches
 
 ORDER = 3
-#: Training sample: at most this many documents of each language, none longer than this many bytes.
+#: Training sample: at most this many documents of each language, and a slice of this many characters of longer ones.
 SAMPLE_DOCUMENTS = 400
-SAMPLE_BYTES = 32_768
+SAMPLE_CHARS = 32_768
 SLOTS = 64
 #: Contexts of full length that are kept, the most frequent first.
 CONTEXTS = 20_000
@@ -120,14 +120,16 @@ def held_out(doc_id: Column) -> Column:
 def train_on(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Model:
     """Fit a model on a bounded sample of the documents that have a language and aren't held out."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
-    labelled = labelled.where(F.octet_length("text") <= SAMPLE_BYTES)
     chosen = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
     chosen = chosen.withColumn("slot", F.pmod("draw", F.lit(SLOTS)))
     for group in (["lang", "slot"], ["lang"]):  # first within slots, so that no task gets all rows of a language
         order = W.partitionBy(*group).orderBy("draw", "doc_id")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
     texts: dict[str, list[str]] = {}
-    for row in labelled.select("doc_id", "text").join(chosen, "doc_id").select("lang", "text").toLocalIterator():
+    # slices start anywhere in a long text, so that openings don't stand for the whole
+    start = 1 + F.pmod("draw", F.greatest(F.char_length("text") - SAMPLE_CHARS + 1, F.lit(1)))
+    slices = labelled.select("doc_id", "text").join(chosen, "doc_id").select("lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
+    for row in slices.toLocalIterator():
         texts.setdefault(row.lang, []).append(row.text)
     return train(texts)
 
@@ -160,12 +162,16 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with all their columns.
+    """The documents that have a letter in their text, with all their columns.
 
-    A missing ``lang`` is filled with the predicted one.
+    A missing ``lang`` is filled with the predicted one.  It stays null if no
+    document is labelled, since there is then nothing to learn from.  Repeated rows
+    stay, and of equally likely languages the first in alphabetical order is taken.
     """
-    found = identify(docs, train_on(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text").where(F.col("text").rlike(r"\p{L}"))
+    found = identify(rows, train_on(docs))
+    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang")
+    return found.select(*(lang if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from gridlens.llm.shared import let, staged
 
 #: What separates values: white space, quotes, brackets and the signs around them.
-BREAKS = r"[\s\"'`=:,;(){}\[\]<>&?!|*#%$\\@]+"
+BREAK_SIGNS = r"\s\"'`=:,;(){}\[\]<>&?!|*#%$\\@"
+BREAKS = f"[{BREAK_SIGNS}]+"
 MIN_CHARS = 16
 CANDIDATE = r"^[A-Za-z0-9+/_.~-]{16,}$"
 #: Words before a value that name a credential, and words that name something public.
@@ -157,13 +158,15 @@ def mask_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     lists = secrets.groupBy(F.col("doc_id").alias("_id")).agg(
         F.sort_array(F.collect_set(F.struct(F.char_length("value").alias("size"), "value")), asc=False).alias("_values")
     )
-    joined = docs.join(lists, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    masked = F.aggregate("_values", F.col("text"), lambda text, one: F.replace(text, one["value"], F.lit(MASK)))
-    changed = joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(masked))
+    joined = docs.join(lists, docs["doc_id"].eqNullSafe(lists["_id"]), "left")
+    # only where the value stands by itself, not inside a longer word
+    alone = lambda value: F.concat(F.lit(f"(?<![^{BREAK_SIGNS}])\\Q"), value, F.lit(f"\\E(?![^{BREAK_SIGNS}])"))
+    masked = F.aggregate(lists["_values"], docs["text"], lambda text, one: F.regexp_replace(text, alone(one["value"]), F.lit(MASK)))
+    found = lists["_values"].isNotNull()
+    new = {"text": F.when(found, masked).otherwise(docs["text"])}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        changed = changed.withColumn("n_chars", F.when(F.col("_values").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast(kind)))
-    return changed.select(*docs.columns)
+        new["n_chars"] = F.when(found, F.char_length(masked).cast(docs.schema["n_chars"].dataType)).otherwise(docs["n_chars"])
+    return joined.select(*(new.get(name, docs[name]).alias(name) for name in docs.columns))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -236,8 +236,9 @@ def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int
 
     Where one doc_id stands for several texts, only those that are near copies go.
     """
-    dropped = near_groups(docs, words, radius).where("doc_id != component_id").select("doc_id", "_text_hash")
-    return docs.withColumn("_text_hash", F.xxhash64("text")).join(dropped, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns)
+    dropped = near_groups(docs, words, radius).where("doc_id != component_id").select(F.col("doc_id").alias("_id"), "_text_hash")
+    same = (docs["doc_id"] == dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_text_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
