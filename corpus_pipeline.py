@@ -17,9 +17,9 @@ MAX_DISTANCE = 4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those with no text or no letter.
+    """Drop documents that can't be in any language: those with no text or no letter.
 
-    ``lang`` stays as it is where it is known and is filled in where it isn't.
+    ``lang`` stays as it is where it is known and is filled in where it can be told.
     """
     return language.with_language(docs)
 
