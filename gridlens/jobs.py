@@ -13,6 +13,7 @@ run over the 72-hour telemetry span.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators import anomaly, lookups, reports, rollups, validation
 from gridlens.plans import ingest, maintenance
@@ -20,7 +21,7 @@ from gridlens.session import configure, work_dir
 from gridlens.sources import schemas as S
 from gridlens.sources.store import PartitionedStore, layout_hourly, reading_store_schema
 from gridlens.sources.tables import Tables
-from gridlens.functions.time import as_instant, instant_micros
+from gridlens.functions.time import as_instant, instant_micros, ts_lit
 
 HOT_METER = "PMU-00-000001"
 NOON = "2031-05-09 12:00:00+00:00"
@@ -235,7 +236,10 @@ def apply_retention(spark: SparkSession, folder: str, as_of: str = SPAN_END,
 
 def chunk_stats(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     t = _t(spark, folder)
-    return rollups.chunk_stats(_chunked_store(spark, t).read(), limit)
+    store = _chunked_store(spark, t)
+    newest = store.partitions()[-limit:]  # the others aren't read
+    rows = store.read().where(F.col("chunk") >= ts_lit(instant_micros(newest[0]))) if newest else store.read()
+    return rollups.chunk_stats(rows, limit)
 
 
 # --------------------------------------------------------------- ingest

@@ -140,3 +140,26 @@ def apply_retention(store: PartitionedStore, as_of, keep: str = "90 days") -> li
     log.info("expired %d chunks before %s", len(gone), _as_datetime(
         instant_micros(as_of) - interval_micros(keep)).isoformat())
     return gone
+
+
+def compact_closed_hours(store: PartitionedStore, as_of) -> DataFrame:
+    """Merge the files of each hour chunk that has ended; open hours keep theirs.
+
+    A merged chunk is one file, sorted by meter and newest reading first.  Chunks
+    that are one file already are left alone, so a second run changes nothing.
+    Loads must lay their rows out in that order themselves (``layout_hourly``).
+    Returns chunk, closed, row_count, files_before and files_after.
+    """
+    end = instant_micros(as_of)
+    before = stage_rows(store.chunk_files())
+    closed = F.unix_micros("chunk") + F.lit(MICROS_PER_HOUR) <= F.lit(end)
+    scattered = [ts_lit(us) for (us,) in before.where(closed & (F.col("files") > 1)).select(F.unix_micros("chunk")).collect()]
+    if scattered:
+        order = [F.col("chunk"), F.col("sensor_id"), F.col("time").desc()]
+        rows = stage_rows(store.read().where(F.col("chunk").isin(scattered)))
+        # all rows of an hour go to one task, which sorts them on disk if need be
+        store.replace(rows.repartition("chunk").sortWithinPartitions(*order), rebalance=False)
+    after = store.chunk_files()
+    return after.join(before.select("chunk", F.col("files").alias("files_before")), "chunk").select(
+        "chunk", closed.alias("closed"), F.col("rows").alias("row_count"), "files_before", F.col("files").alias("files_after")
+    )

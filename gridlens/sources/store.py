@@ -92,6 +92,12 @@ class PartitionedStore:
             out.append((_dt.datetime.fromisoformat(time).replace(tzinfo=_dt.timezone.utc), *subs))
         return sorted(out)
 
+    def chunk_files(self) -> DataFrame:
+        """Rows and data files of each time partition, from file metadata: the partition column, rows and files."""
+        found = self.spark.table(self.table).select(self.partition_col, F.col("_metadata.file_path").alias("file"))
+        return found.groupBy(self.partition_col, "file").agg(F.count(F.lit(1)).alias("rows")).groupBy(self.partition_col).agg(
+            F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
+
     # -- writes ----------------------------------------------------------
     def _ordered(self, df: DataFrame) -> DataFrame:
         return df.select(*self.data_cols, *self.part_cols)
