@@ -3,10 +3,12 @@
 A page is stripped of its markup and becomes lines, one per block element.  Only
 text that can belong to an article has weight: menus, headers, footers, side
 bars, notices, adverts, forms and comments leave weightless lines.  Weights are
-summed over a sliding window of lines.  Text starts where that sum surges and ends
-where it dives back, and the lines between those points are the main text.  Article
-elements add weight to their lines if they hold most of the text; on other pages
-they are teasers beside it.
+summed over a sliding window of lines.  Text starts where that sum surges, or at the
+short lines that lead up to that point, and ends where it dives back; the lines
+between are the main text.  Whether a page has an article element doesn't matter.
+
+Repeated pages give repeated texts.  Long pages are read whole, in time that grows
+with their length.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
-from itertools import groupby
 
 import pyarrow as pa
 import pyspark.sql.functions as F
@@ -23,8 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from gridlens.llm.shared import in_small_batches
 
 WINDOW_LINES = 3
-#: A window must hold this many characters, links not counted, for text to start; a line of the main article weighs as much more.
+#: A window must hold this many characters, links not counted, for text to start.
 SURGE_CHARS = 80
+#: An element with a class for side content is taken for the page itself from this many characters on.
+LAYOUT_CHARS = 320
 
 #: Elements whose content is never shown as text.
 UNREAD = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "xmp"}
@@ -58,24 +61,34 @@ class Line:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     aside: bool = False
-    in_article: bool = False
+    marked: tuple[int, ...] = ()
 
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
 def lines_of(page: str) -> list[Line]:
-    """The text of a page as lines, with what is known about the place of each."""
+    """The text of a page as lines, with what is known about the place of each.
+
+    A class or id can mark an element as beside the article.  If the element holds
+    most of the page's text and an article element, or nearly all of a page that
+    isn't short, the word is about the page's layout and marks nothing.
+    """
     lines, opened, held = [Line()], [], {}
-    aside = article = links = 0
+    marked: list[int] = []  # numbers of the open elements that a class or id marks
+    within: list[int] = []  # text in each such element
+    articles: set[int] = set()  # those that hold an article
+    aside = links = shown = 0
     at = 0
 
     def close(name: str) -> None:
-        nonlocal aside, article, links
+        nonlocal aside, links
         while opened:
-            last, was_aside, was_article = opened.pop()
+            last, was_aside, was_marked = opened.pop()
             held[last] -= 1
-            aside, article, links = aside - was_aside, article - was_article, links - (last == "a")
+            aside, links = aside - was_aside, links - (last == "a")
+            if was_marked:
+                marked.pop()
             if last == name:
                 return
 
@@ -89,7 +102,12 @@ def lines_of(page: str) -> list[Line]:
         if found["text"] is not None:
             lines[-1].parts.append(found["text"])
             lines[-1].linked += len(found["text"]) if links else 0
-            lines[-1].aside, lines[-1].in_article = aside > 0, article > 0
+            lines[-1].aside, lines[-1].marked = aside > 0, tuple(marked)
+            if not aside:
+                size = len(found["text"].strip())
+                shown += size
+                for number in marked:
+                    within[number] += size
             continue
         if not found["name"]:
             continue
@@ -110,14 +128,21 @@ def lines_of(page: str) -> list[Line]:
         if name not in INLINE and held.get("p"):
             close("p")
         marks = " ".join(mark.strip("\"'") for mark in MARKS.findall(found["rest"])) if found["rest"] else ""
-        beside = name in ASIDE or bool(marks and name not in ("html", "body", "article", "main") and ASIDE_WORDS.search(marks))
-        beside = beside or bool(found["rest"] and HIDDEN.search(found["rest"]))
-        if beside:
+        beside = name in ASIDE or bool(found["rest"] and HIDDEN.search(found["rest"]))
+        named = bool(marks) and name not in ("html", "body", "article", "main") and bool(ASIDE_WORDS.search(marks))
+        if beside or named:
             new_line()
-        main = name in ("article", "main") or "articleBody" in found["rest"]
-        opened.append((name, beside, main))
+        if name in ("article", "main"):
+            articles.update(marked)
+        if named:
+            marked.append(len(within))
+            within.append(0)
+        opened.append((name, beside, named))
         held[name] = held.get(name, 0) + 1
-        aside, article, links = aside + beside, article + main, links + (name == "a")
+        aside, links = aside + beside, links + (name == "a")
+    layout = {n for n, size in enumerate(within) if 2 * size > shown and n in articles or 4 * size > 3 * shown and size >= LAYOUT_CHARS}
+    for line in lines:
+        line.aside = line.aside or not layout.issuperset(line.marked)
     return lines
 
 
@@ -129,29 +154,23 @@ def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE_C
     """
     lines = [(line, text) for line in lines_of(page or "") if (text := line.text()) or line.aside]
     weights = [0 if line.aside else max(0, len(text) - line.linked) for line, text in lines]
-    in_articles = [line.in_article for line, _ in lines]
-    if 2 * sum(weight for weight, inside in zip(weights, in_articles) if inside) >= sum(weights):
-        weights = [weight + surge * (line.in_article and not line.aside) for weight, (line, _) in zip(weights, lines)]
-    else:
-        in_articles = [False] * len(lines)
-    sections = []  # no window reaches over the border of the main article
-    for _, places in groupby(range(len(lines)), in_articles.__getitem__):
-        places = list(places)
-        end = places[-1] + 1
-        sections.append([(at, sum(weights[at : min(at + window, end)])) for at in places])
-    fullest = max((ahead for section in sections for _, ahead in section), default=0)
-    least = max(1, min(surge, fullest))  # a short page surges at its fullest window
-    kept = []
-    for section in sections:
-        running = False
-        for at, ahead in section:
-            if not running and weights[at] and ahead >= least:
-                running = True  # surge
-            elif running and not ahead:
-                running = False  # dive
-            if running and weights[at]:
-                kept.append(lines[at][1])
-    return " ".join(kept)
+    sums = [sum(weights[at : at + window]) for at in range(len(lines))]
+    least = max(1, min(surge, max(sums, default=0)))  # a short page surges at its fullest window
+    kept: list[int] = []
+    running = False
+    for at, ahead in enumerate(sums):
+        if not running and weights[at] and ahead >= least:
+            running = True  # surge
+            first = at
+            # lines that lead up to it: those within a window, and any too short to make a surge
+            while first and weights[first - 1] and (at - first < window or weights[first - 1] * window < least):
+                first -= 1
+            kept += range(first, at)
+        elif running and not ahead:
+            running = False  # dive
+        if running and weights[at]:
+            kept.append(at)
+    return " ".join(lines[at][1] for at in kept)
 
 
 def main_text_column(page: Column) -> Column:
