@@ -346,6 +346,14 @@ def active_alerts(spark: SparkSession, folder: str, limit: int = 20) -> DataFram
     return lookups.active_alerts(_t(spark, folder).alert_log, limit)
 
 
+def resolve_alerts(spark: SparkSession, folder: str, as_of: str = SPAN_END, quiet: str = "60 minutes") -> DataFrame:
+    """The alert log after alerts whose meter is back to normal have been closed."""
+    t = _t(spark, folder)
+    log = ingest.open_alert_store(spark, work_dir(spark, "resolve_alerts"))
+    ingest.append_alerts(log, t.alert_log, "stored")
+    return maintenance.resolve_alerts(log, t.sensor_readings, as_of, quiet)
+
+
 def recent_anomalies(spark: SparkSession, folder: str, as_of: str = NOON, hours: int = 1) -> DataFrame:
     return lookups.recent_anomalies(_t(spark, folder).alert_log, as_of, hours)
 

@@ -21,6 +21,7 @@ from gridlens.functions.time import (
     interval_micros,
     ts_lit,
 )
+from gridlens.operators.resolution import mark_resolved
 from gridlens.operators.rollups import hourly_kpis, last_completed_hour
 from gridlens.sources.store import PartitionedStore, stage_rows
 
@@ -163,3 +164,15 @@ def compact_closed_hours(store: PartitionedStore, as_of) -> DataFrame:
     return after.join(before.select("chunk", F.col("files").alias("files_before")), "chunk").select(
         "chunk", closed.alias("closed"), F.col("rows").alias("row_count"), "files_before", F.col("files").alias("files_after")
     )
+
+
+def resolve_alerts(store: PartitionedStore, readings: DataFrame, as_of, quiet: str = "60 minutes") -> DataFrame:
+    """Close the alerts in the log whose meter is back to normal; returns the whole log with ``just_resolved``.
+
+    Only partitions in which an alert closes are written again.  A second run at
+    the same instant closes nothing more.
+    """
+    marked = stage_rows(mark_resolved(store.read(), readings, as_of, quiet))
+    changed = marked.where("just_resolved").select(*store.part_cols).distinct()
+    store.replace(marked.join(changed, store.part_cols, "left_semi").drop("just_resolved"))
+    return marked.drop(*store.part_cols)

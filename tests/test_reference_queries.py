@@ -6,7 +6,7 @@ import pytest
 from reference import compare
 
 from gridlens import jobs
-from gridlens.operators import anomaly, lookups, reports, rollups, validation
+from gridlens.operators import anomaly, lookups, reports, resolution, rollups, validation
 from gridlens.plans import ingest
 
 PAIRS = {
@@ -47,6 +47,7 @@ PAIRS = {
     "recent_readings": lookups.RECENT_READINGS_SQL,
     "sensor_timeline": lookups.SENSOR_TIMELINE_SQL,
     "active_alerts": lookups.ACTIVE_ALERTS_SQL,
+    "resolve_alerts": resolution.RESOLVED_ALERTS_SQL,
     "recent_anomalies": lookups.RECENT_ANOMALIES_SQL,
     "recent_hourly_voltage": lookups.RECENT_HOURLY_VOLTAGE_SQL,
     "kpi_trends": lookups.KPI_TRENDS_SQL,

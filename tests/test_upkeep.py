@@ -1,4 +1,4 @@
-"""Merging the files of closed hours, and figures of the newest hours only."""
+"""Upkeep of the stores: merged hours, figures of the newest hours only, resolved alerts."""
 
 import tempfile
 from urllib.parse import unquote
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from reference import rows_of
 
 from gridlens import jobs
-from gridlens.plans.maintenance import compact_closed_hours
+from gridlens.plans import ingest
+from gridlens.plans.maintenance import compact_closed_hours, resolve_alerts
 from gridlens.sources import schemas as S
 from gridlens.sources.store import PartitionedStore, layout_hourly, reading_store_schema
 from gridlens.sources.tables import scan_table
@@ -46,6 +47,18 @@ def test_closed_hours_become_one_sorted_file(spark, small):
     assert files_of(store) == after
 
 
+def test_resolved_alerts_stay_resolved(spark, small):
+    log = ingest.open_alert_store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ingest.append_alerts(log, scan_table(spark, small, "alert_log"), "stored")
+    readings = scan_table(spark, small, "sensor_readings")
+    first = resolve_alerts(log, readings, jobs.SPAN_END)
+    closed = first.where("just_resolved").count()
+    assert closed and log.read().count() == first.count()
+    again = resolve_alerts(log, readings, jobs.SPAN_END)
+    assert again.where("just_resolved").count() == 0
+    assert again.where("resolved").count() == first.where("resolved").count()
+
+
 def test_chunk_stats_read_the_newest_hours_only(spark, small):
     plan = jobs.chunk_stats(spark, small, limit=3)
     assert plan.count() == 3 and len(plan.inputFiles()) <= 12
