@@ -285,6 +285,14 @@ def bulk_load_readings(spark: SparkSession, folder: str, load_time: str = SPAN_E
 
 
 # --------------------------------------------------------------- registry
+def history_backfill_by_day(spark: SparkSession, folder: str, load_time: str = SPAN_END) -> DataFrame:
+    """A history loaded as one insert per day: rows submitted, rows stored so far and alerts of each."""
+    t = _t(spark, folder)
+    base = work_dir(spark, "backfill_by_day")
+    return ingest.backfill_by_day(t.sensor_readings, t.sensors, ingest.open_reading_store(spark, f"{base}/readings"),
+                                  ingest.open_alert_store(spark, f"{base}/alerts"), load_time)
+
+
 def check_sensor_registrations(spark: SparkSession, folder: str) -> DataFrame:
     return validation.check_sensor_registrations(_t(spark, folder).sensor_registrations)
 

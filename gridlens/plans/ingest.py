@@ -12,10 +12,10 @@ import hashlib
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.time import hour_start, instant_micros, micros, ts_lit
+from gridlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, day_start, hour_start, instant_micros, micros, ts_lit
 from gridlens.operators.anomaly import (
     MOMENT_COLS,
     VISIBLE,
@@ -215,6 +215,38 @@ def bulk_load_readings(readings: DataFrame, sensors: DataFrame, store: Partition
     return load_audit(loaded)
 
 
+def backfill_by_day(readings: DataFrame, sensors: DataFrame, store: PartitionedStore,
+                    alert_store: PartitionedStore, load_time) -> DataFrame:
+    """Load a history as one insert per UTC day, oldest first, scoring each day as it is loaded.
+
+    A day with a row that breaks a constraint is rejected whole; later days still
+    load.  A reading is scored against everything stored so far that is later than
+    an hour before it, its own day included.  Loading a day again replaces it.
+    Returns day, rows_submitted, rows_stored (after that day) and alerts_logged.
+    """
+    day = day_start("time")
+    broken = {us for (us,) in reading_violations(readings, sensors).select(F.unix_micros(day)).distinct().collect()}
+    days = sorted(us for (us,) in readings.where("time is not null").select(F.unix_micros(day)).distinct().collect())
+    for start in days:
+        if start in broken:
+            continue
+        load = f"day-{start // MICROS_PER_DAY}"
+        rows = readings.where((F.col("time") >= ts_lit(start)) & (F.col("time") < ts_lit(start + MICROS_PER_DAY)))
+        store.replace(layout_hourly(rows).withColumn("load", F.lit(load)), rebalance=False)
+        # all that is stored later than this lies in the day or the hour before it
+        seen = store.read().where((F.col("chunk") >= ts_lit(start - MICROS_PER_HOUR)) & (F.col("chunk") < ts_lit(start + MICROS_PER_DAY)))
+        alerts = detect_anomalies(seen.drop("chunk", "load"), baseline=VISIBLE).where(F.col("time") >= ts_lit(start))
+        append_alerts(alert_store, log_rows(with_alert_ids(alerts, alert_store.read(), load), instant_micros(load_time)), load)
+    loads = readings.sparkSession.createDataFrame([(us, f"day-{us // MICROS_PER_DAY}") for us in days], "us long, load string")
+    stored = store.read().groupBy("load").agg(F.count(F.lit(1)).alias("rows_submitted"))
+    logged = alert_store.read().groupBy("load").agg(F.count(F.lit(1)).alias("alerts_logged"))
+    found = loads.join(stored, "load", "left").join(logged, "load", "left").fillna(0)
+    so_far = Window.orderBy("us").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    return found.select(
+        F.timestamp_micros("us").alias("day"), "rows_submitted", F.sum("rows_submitted").over(so_far).alias("rows_stored"), "alerts_logged"
+    )
+
+
 FEED_ID_COLS = ("batch_id", "record_seq", "sensor_id", "time")
 
 
@@ -310,3 +342,44 @@ FROM (SELECT *, unnest(range(deliveries)) AS copy FROM ({inner}))
 
 
 SCORE_FEED_BATCHES_SQL = _score_feed_sql()
+
+
+# Reference SQL (DuckDB): each reading against all readings of its meter up to the
+# end of its day, by an inequality join.
+def _backfill_sql() -> str:
+    from gridlens.functions.sqltext import duck_day
+    from gridlens.operators.anomaly import SQL_UNSCALED, classified_sql
+
+    sums = ", ".join(
+        f"count(b.x{a}) AS n{a}, sum(b.x{a}) AS s{a}, sum(CAST(b.x{a} AS HUGEINT) * b.x{a}) AS q{a}" for a in "vct"
+    )
+    ctes = f"""checked AS (
+  SELECT *, {duck_day("time")} AS day,
+         voltage IS NULL OR current IS NULL OR temperature IS NULL OR sensor_id IS NULL OR length(sensor_id) > 20
+         OR sensor_id NOT IN (SELECT sensor_id FROM sensors) AS bad
+  FROM sensor_readings WHERE time IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER () AS id, epoch_us(time) AS us, {SQL_UNSCALED}
+  FROM checked WHERE day NOT IN (SELECT day FROM checked WHERE bad)
+),
+m AS (
+  SELECT a.id, {sums} FROM r a JOIN r b ON b.sensor_id = a.sensor_id AND b.us > a.us - 3600000000 AND b.day <= a.day GROUP BY 1
+),
+w AS (SELECT * FROM r JOIN m USING (id))"""
+    return f"""
+WITH days AS (
+  SELECT {duck_day("time")} AS day, count(*) AS n,
+         bool_or(voltage IS NULL OR current IS NULL OR temperature IS NULL OR sensor_id IS NULL OR length(sensor_id) > 20
+                 OR sensor_id NOT IN (SELECT sensor_id FROM sensors)) AS bad
+  FROM sensor_readings WHERE time IS NOT NULL GROUP BY 1
+),
+found AS (SELECT day, count(*) AS alerts FROM ({classified_sql(ctes, "day")}) GROUP BY 1)
+SELECT day, CASE WHEN bad THEN 0 ELSE n END AS rows_submitted,
+       CAST(sum(CASE WHEN bad THEN 0 ELSE n END) OVER (ORDER BY day) AS BIGINT) AS rows_stored,
+       coalesce(alerts, 0) AS alerts_logged
+FROM days LEFT JOIN found USING (day)
+"""
+
+
+BACKFILL_BY_DAY_SQL = _backfill_sql()

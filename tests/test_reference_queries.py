@@ -47,6 +47,7 @@ PAIRS = {
     "recent_readings": lookups.RECENT_READINGS_SQL,
     "sensor_timeline": lookups.SENSOR_TIMELINE_SQL,
     "active_alerts": lookups.ACTIVE_ALERTS_SQL,
+    "history_backfill_by_day": ingest.BACKFILL_BY_DAY_SQL,
     "resolve_alerts": resolution.RESOLVED_ALERTS_SQL,
     "recent_anomalies": lookups.RECENT_ANOMALIES_SQL,
     "recent_hourly_voltage": lookups.RECENT_HOURLY_VOLTAGE_SQL,
