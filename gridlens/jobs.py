@@ -12,10 +12,12 @@ run over the 72-hour telemetry span.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators import anomaly, lookups, reports, rollups, validation
+from gridlens.operators import anomaly, lookups, reports, rollups, supply, validation
 from gridlens.plans import ingest, maintenance
 from gridlens.session import configure, work_dir
 from gridlens.sources import schemas as S
@@ -431,6 +433,27 @@ def zone_load_profile(spark: SparkSession, folder: str, start: str, end: str) ->
     return reports.zone_load_profile(t.sensor_readings, t.sensors, start, end)
 
 
+def meter_energy_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy of each meter and day in kWh, for billing and energy balances."""
+    return supply.meter_energy_daily(_t(spark, folder).sensor_readings)
+
+
+def zone_supply_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Interruptions, dips and swells per day and zone, from an event log that is written first."""
+    t = _t(spark, folder)
+    log = PartitionedStore(spark, work_dir(spark, "supply_events"), supply.SUPPLY_EVENTS, "day")
+    log.replace(supply.supply_events(t.sensor_readings))
+    return supply.zone_supply_quality(t.sensor_readings, t.sensors, log.read())
+
+
+def zone_load_forecast(spark: SparkSession, folder: str, start: str = "2031-05-07 00:00:00+00:00",
+                       day: str = "2031-05-09 00:00:00+00:00") -> DataFrame:
+    """Load to expect of each zone on ``day``, learned from the days since ``start``, and what came."""
+    t = _t(spark, folder)
+    end = as_instant(day) + _dt.timedelta(days=1)
+    return supply.zone_load_forecast(reports.zone_load_profile(t.sensor_readings, t.sensors, start, end), day)
+
+
 def zone_rollup_from_hourly(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return rollups.zone_rollup_from_hourly(t.sensor_hourly_partials, t.sensors)

@@ -6,7 +6,7 @@ import pytest
 from reference import compare
 
 from gridlens import jobs
-from gridlens.operators import anomaly, lookups, reports, resolution, rollups, validation
+from gridlens.operators import anomaly, lookups, reports, resolution, rollups, supply, validation
 from gridlens.plans import ingest
 
 PAIRS = {
@@ -43,6 +43,8 @@ PAIRS = {
     "duplicate_readings": reports.DUPLICATE_READINGS_SQL,
     "alert_incidents": reports.ALERT_INCIDENTS_SQL,
     "zone_load_profile": reports.ZONE_LOAD_PROFILE_SQL,
+    "meter_energy_daily": supply.METER_ENERGY_DAILY_SQL,
+    "zone_supply_quality": supply.ZONE_SUPPLY_QUALITY_SQL,
     "zone_rollup_from_hourly": rollups.ZONE_ROLLUP_FROM_HOURLY_SQL,
     "recent_readings": lookups.RECENT_READINGS_SQL,
     "sensor_timeline": lookups.SENSOR_TIMELINE_SQL,
