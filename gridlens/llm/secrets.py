@@ -3,9 +3,9 @@
 Candidates are long unbroken values, and shorter ones after a word that names a
 credential.  Each gets features from its length, the
 transitions between its characters, how much of it common words cover, whether it
-lies in a path, and the words around it.  Findings whose surroundings settle the
-matter label themselves; a forest trained on a bounded sample of them, or on
-findings that reviewers have labelled, judges all candidates.
+lies in a path, and the words around it.  A random forest judges all candidates.
+It learns from findings that reviewers have labelled or, without any, from findings
+that are labelled by how they were made.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from gridlens.llm.made_findings import made_texts
 from gridlens.llm.shared import let, staged
 
 #: What separates values: white space, quotes, brackets and the signs around them.
@@ -40,6 +41,8 @@ COMMON_WORDS = (
     "server|service|public|private|index|image|file|data|http|https|www|com|org|net|html|json|the|and|that|with|from|for|this)"
 )
 LABELLED_FINDINGS = 20_000
+#: Texts made to train the forest where no labelled findings are given.
+MADE_TEXTS = 8_000
 TREES = 20
 DEPTH = 6
 #: What stands in a text where a secret was.
@@ -101,16 +104,11 @@ def featured(findings: DataFrame) -> DataFrame:
     )
 
 
-def self_labelled(findings: DataFrame) -> DataFrame:
-    """Findings whose form and surroundings settle whether they are secret, with that ``label``."""
-    mixed = (F.col("letter_digit") > 0.1) & (F.col("dictionary") < 0.3)
-    secret = mixed & (F.col("credential_before") > 0) & (F.col("public_near") == 0) & (F.col("in_path") == 0)
-    harmless = (F.col("digits") == 1) | (F.col("dictionary") > 0.5) | ((F.col("credential_near") == 0) & (F.col("letter_digit") < 0.05))
-    harmless = harmless | ((F.col("public_near") == 1) & (F.col("credential_near") == 0))
-    # "the secret garden" and "token: string" are prose
-    plain = (F.col("credential_before") < 1) | ((F.col("kinds") == 0.25) & (F.col("n_chars") < 12))
-    harmless = harmless | ((F.col("credential_before") > 0) & (F.col("letter_digit") == 0) & plain)
-    return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
+def made_findings(spark: SparkSession, count: int = MADE_TEXTS, part: int | None = None) -> DataFrame:
+    """Findings in texts made for training, with their features and ``label``; see ``made_texts`` for ``part``."""
+    texts = made_texts(spark, count, part)
+    found = candidates(texts).join(texts.select("doc_id", "made", "label"), "doc_id")
+    return featured(found.where("value = made").drop("made"))
 
 
 def judged(findings: DataFrame, labelled: DataFrame, at_most: int = LABELLED_FINDINGS) -> DataFrame:
@@ -145,7 +143,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     Repeated rows give repeated findings; null and empty texts give none.
     """
     findings = staged(featured(candidates(docs)), "findings")
-    scored = judged(findings, labelled if labelled is not None else self_labelled(findings))
+    scored = judged(findings, labelled if labelled is not None else made_findings(docs.sparkSession))
     return scored.withColumn("is_secret", F.col("score") >= 0.5)
 
 
