@@ -140,6 +140,14 @@ def severity(x: Column, n: Column, s: Column, q: Column,
     ).otherwise(exact)
 
 
+def may_exceed(x: Column, n: Column, s: Column, q: Column, k: int) -> Column:
+    """False only for values that are surely within ``k`` sigmas; much cheaper than ``severity``."""
+    nd, sd, d, safe = _approx(n, s, q)
+    dev = nd * x.cast("double") - sd
+    within = safe & (dev * dev * (nd - 1) < F.lit(k * k * (1 - 2 * BAND)) * nd * d)
+    return x.isNotNull() & (n >= 2) & ~within
+
+
 def mean_at(s: Column, n: Column, scale: int, out_scale: int = 3,
             out_type: str = "decimal(10,3)") -> Column:
     """Mean of a baseline from its moments, as a rounded decimal."""

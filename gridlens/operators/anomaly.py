@@ -11,21 +11,21 @@ deviation silences all three metrics (the voltage gate).
 
 How it runs
 -----------
-1. Readings are reduced to exact moments per (meter, microsecond): count,
-   sum and sum of squares of each metric as whole numbers of the last
-   decimal place.  Partial aggregation combines them map-side, so a burst of
-   peers or redelivered copies becomes one row before any shuffle.
-2. Moments are windowed per (meter, block), with blocks as wide as the
-   look-back.  Each block also receives a copy of the previous block's
-   moments as context rows, so ``(t - 1h, t]`` is the difference of two
-   running sums inside one block.  No partition ever holds more than two
-   blocks of one meter, so a hot meter is split by time instead of landing
-   in a single task, and the cost is linear (no sliding re-aggregation).
-3. For the open-ended baseline, the moments of later blocks come from a
-   small per-(meter, block) table.
+1. Each reading is sent once to its (meter, block), a block being several
+   look-backs long.  Readings of a block's last look-back are also sent to the
+   next block, so every window lies inside one block.  A busy meter is split by
+   time instead of landing in a single task.
+2. Within a block, ``(t - 1h, t]`` is the difference of two running sums, so the
+   cost is linear (no sliding re-aggregation).  Values are summed exactly, as
+   whole numbers of their last decimal place.
+3. For the open-ended baseline, the sums of later blocks come from a small
+   per-(meter, block) table.
 4. Thresholds are decided on whole numbers (see ``functions.numeric``), so
    values that sit exactly on 2 or 3 sigmas are classified as exact
    decimal arithmetic would.
+
+Where the instants to score differ from the readings that count, as for feed
+batches, ``baseline_moments`` windows sums per (meter, microsecond) instead.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ from gridlens.functions.numeric import (
     WIDE,
     mean_at,
     mean_double,
+    may_exceed,
     positive_spread,
     sample_sd,
     sample_sd_at,
@@ -178,15 +179,66 @@ def baseline_moments(
     )
 
 
-def _with_us(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("us", micros("time"))
+#: A block of readings is this many look-backs long.
+BLOCK_LOOKBACKS = 8
+#: Squares are summed in two parts, cut at this bit, so that the sums fit 64 bits.
+LOW_BITS = 24
+
+
+def _addends() -> list[Column]:
+    """What a reading adds to the sums of its meter; all are 64-bit whole numbers and none is null."""
+    cols = [F.lit(1).cast("long").alias("n")]
+    for m, scale in METRICS:
+        x = F.coalesce(unscaled(m, scale), F.lit(0).cast("long"))
+        cols += [F.col(m).isNotNull().cast("long").alias(f"n_{m}"), x.alias(f"s_{m}"),
+                 F.shiftright(x * x, LOW_BITS).alias(f"high_{m}"),
+                 (x * x).bitwiseAND(F.lit((1 << LOW_BITS) - 1).cast("long")).alias(f"low_{m}")]
+    return cols
+
+
+ADDENDS = ("n",) + tuple(f"{p}_{m}" for m in METRIC_NAMES for p in ("n", "s", "high", "low"))
+
+
+def _later_sums(readings: DataFrame) -> DataFrame:
+    """Per meter and block (``blk``) the sums of the meter's later blocks."""
+    blocks = readings.select("sensor_id", "blk", *_addends()).groupBy("sensor_id", "blk").agg(*(F.sum(c).alias(c) for c in ADDENDS))
+    later = Window.partitionBy("sensor_id").orderBy(F.desc("blk")).rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select("sensor_id", "blk", *(F.coalesce(F.sum(c).over(later), F.lit(0)).alias(f"later_{c}") for c in ADDENDS))
 
 
 def trailing_moments(readings: DataFrame, lookback: str = "1 hour",
                      baseline: str = TRAILING) -> DataFrame:
     """Each reading row with its baseline moments attached."""
-    base = baseline_moments(reading_moments(readings), lookback=lookback, baseline=baseline)
-    return _with_us(readings).join(base, ["sensor_id", "us"])
+    if baseline not in (TRAILING, VISIBLE):
+        raise ValueError(f"baseline must be {TRAILING!r} or {VISIBLE!r}")
+    width = interval_micros(lookback)
+    span = BLOCK_LOOKBACKS * width
+    own = block_of(F.col("us"), span)
+    rows = readings.where("sensor_id is not null and time is not null").withColumn("us", micros("time")).drop("time")
+    reaches_on = F.pmod("us", F.lit(span).cast("long")) > span - width
+    sent = rows.select("*", F.explode(F.when(reaches_on, F.array(own, own + 1)).otherwise(F.array(own))).alias("blk"))
+    # The sums' columns are added after the rows have moved and are sorted.
+    newest_first = baseline == VISIBLE
+    order = F.desc("us") if newest_first else F.asc("us")
+    placed = sent.repartition("sensor_id", "blk").sortWithinPartitions("sensor_id", "blk", order).select("*", *_addends())
+    ordered = Window.partitionBy("sensor_id", "blk").orderBy(order)
+    if newest_first:
+        since = ordered.rangeBetween(Window.unboundedPreceding, width - 1)
+        sums = {c: F.sum(c).over(since) for c in ADDENDS}
+    else:
+        upto = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        before = ordered.rangeBetween(Window.unboundedPreceding, -width)
+        sums = {c: F.sum(c).over(upto) - F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ADDENDS}
+    found = placed.select(*rows.columns, "blk", *(total.alias(c) for c, total in sums.items())).where(F.col("blk") == own)
+    if newest_first:
+        found = found.join(_later_sums(rows.withColumn("blk", own)), ["sensor_id", "blk"])
+        found = found.withColumns({c: F.col(c) + F.col(f"later_{c}") for c in ADDENDS})
+    squares = (
+        (F.col(f"high_{m}").cast("decimal(20,0)") * F.lit(1 << LOW_BITS) + F.col(f"low_{m}")).cast(WIDE).alias(f"q_{m}")
+        for m in METRIC_NAMES
+    )
+    counts = (c for c in MOMENT_COLS if not c.startswith("q_"))
+    return found.select(*rows.columns, F.timestamp_micros("us").alias("time"), *counts, *squares)
 
 
 def baseline_stats(readings: DataFrame, baseline: str = TRAILING,
@@ -223,33 +275,35 @@ def classify(scored: DataFrame, id_cols: Sequence[str], gate: str | None = "volt
     yields nothing.  Output: id_cols, metric, value, mean_1h, stddev_1h,
     severity; means and deviations rounded to 3 places.
     """
-    parts = []
-    for m, scale in METRICS:
-        x = unscaled(m, scale)
-        n, s, q = F.col(f"n_{m}"), F.col(f"s_{m}"), F.col(f"q_{m}")
-        sev = severity(x, n, s, q, warn, critical)
-        lift = 10 ** (3 - scale)
-        parts.append(F.struct(
-            F.lit(m).alias("metric"),
-            F.col(m).cast("decimal(10,3)").alias("value"),
-            n.alias("bn"),
-            (s * F.lit(lift)).alias("bs"),
-            wide(q * F.lit(lift * lift).cast(WIDE)).alias("bq"),
-            sev.alias("severity"),
-        ))
     flagged = scored
     if gate is not None:
         flagged = flagged.where(
             positive_spread(F.col(f"n_{gate}"), F.col(f"s_{gate}"), F.col(f"q_{gate}"))
         )
+    # One row per metric first, so that the rule below is worked out by one small piece of code.
+    parts = [
+        F.struct(
+            F.lit(m).alias("metric"),
+            F.col(m).cast("decimal(10,3)").alias("value"),
+            unscaled(m, scale).alias("x"),
+            F.col(f"n_{m}").alias("bn"), F.col(f"s_{m}").alias("bs"), F.col(f"q_{m}").alias("bq"),
+            F.lit(10 ** (3 - scale)).cast("long").alias("lift"),
+        )
+        for m, scale in METRICS
+    ]
+    base = (F.col("x"), F.col("bn"), F.col("bs"), F.col("bq"))
     alerts = (
         flagged.select(*id_cols, F.inline(F.array(*parts)))
+        .where(may_exceed(*base, min(warn, critical)))
+        .withColumn("severity", severity(*base, warn, critical))
         .where(F.col("severity").isNotNull())
     )
+    lift = F.col("lift")
+    total, squares = F.col("bs") * lift, wide(F.col("bq") * wide(lift * lift))
     return alerts.select(
         *id_cols, "metric", "value",
-        mean_at(F.col("bs"), F.col("bn"), 3).alias("mean_1h"),
-        sample_sd_at(F.col("bn"), F.col("bs"), F.col("bq"), 3).alias("stddev_1h"),
+        mean_at(total, F.col("bn"), 3).alias("mean_1h"),
+        sample_sd_at(F.col("bn"), total, squares, 3).alias("stddev_1h"),
         "severity",
     )
 

@@ -17,6 +17,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles methods above 8000 bytes, and exact decimal rules easily
+    # exceed that when a whole stage becomes one method; such stages are split instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
