@@ -29,13 +29,7 @@ from gridlens.functions.time import (
     micros,
     ts_lit,
 )
-from gridlens.operators.anomaly import (
-    TRAILING,
-    baseline_moments,
-    classify,
-    detect_anomalies,
-    reading_moments,
-)
+from gridlens.operators.anomaly import classify, detect_anomalies, trailing_moments
 from gridlens.plans.maintenance import replace_buckets, upsert_partitions
 from gridlens.sources import schemas as S
 from gridlens.sources.schemas import SCHEMAS
@@ -127,11 +121,12 @@ def stream_anomalies(stream: DataFrame, store: PartitionedStore, alert_store: Pa
             load = _load_id(epoch)
             rows = batch.select(*(c for c in store.data_cols if c in batch.columns))
             hist = _history(store, instant_micros(first), width, load).select(*rows.columns)
-            points = rows.select("sensor_id", micros("time").alias("us"))
-            base = baseline_moments(reading_moments(hist.unionByName(rows)),
-                                    lookback=lookback, baseline=TRAILING, points=points)
-            scored = rows.withColumn("us", micros("time")).join(base, ["sensor_id", "us"])
-            alerts = classify(scored, ("reading_id", "time", "sensor_id"))
+            # of the history, only what some new reading of the meter can see
+            reach = rows.groupBy("sensor_id").agg(F.min(micros("time")).alias("_lo"), F.max(micros("time")).alias("_hi"))
+            seen = (micros("time") > F.col("_lo") - width) & (micros("time") <= F.col("_hi"))
+            hist = hist.join(reach, "sensor_id").where(seen).select(*rows.columns)
+            both = rows.withColumn("_new", F.lit(True)).unionByName(hist.withColumn("_new", F.lit(False)))
+            alerts = classify(trailing_moments(both, lookback).where("_new"), ("reading_id", "time", "sensor_id"))
             store.replace(with_chunk(rows).withColumn("load", F.lit(load)))
             alert_store.replace(with_chunk(alerts).withColumn("load", F.lit(load)))
         finally:

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from gridlens import jobs
+from gridlens.streaming import jobs as streams
+from gridlens.streaming import queries
 
 
 def moves_of_instants(rows) -> int:
@@ -22,6 +24,13 @@ def test_each_reading_moves_once(spark, small, job):
     assert moves_of_instants(getattr(jobs, job)(spark, small)) == 1
 
 
+def test_a_stream_moves_each_reading_once_to_score_it(spark, small, monkeypatch):
+    moves, classify = [], queries.classify
+    monkeypatch.setattr(queries, "classify", lambda scored, *rest: moves.append(moves_of_instants(scored)) or classify(scored, *rest))
+    streams.stream_anomalies(spark, small)
+    assert set(moves) == {1}
+
+
 def test_baselines_reach_over_the_edges_of_blocks(spark):
     from gridlens.operators import anomaly
 
