@@ -19,7 +19,7 @@ def moves_of_instants(rows) -> int:
     return len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\bus#", text.getvalue()))
 
 
-@pytest.mark.parametrize("job", ["detect_anomalies_bulk_load", "trailing_stats", "visible_stats", "detect_anomalies"])
+@pytest.mark.parametrize("job", ["detect_anomalies_ungated", "detect_anomalies_bulk_load", "trailing_stats", "visible_stats", "detect_anomalies"])
 def test_each_reading_moves_once(spark, small, job):
     assert moves_of_instants(getattr(jobs, job)(spark, small)) == 1
 
