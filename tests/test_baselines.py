@@ -7,6 +7,7 @@ import re
 import pytest
 
 from gridlens import jobs
+from gridlens.plans import ingest
 from gridlens.streaming import jobs as streams
 from gridlens.streaming import queries
 
@@ -24,6 +25,14 @@ def test_each_reading_moves_once(spark, small, job):
     assert moves_of_instants(getattr(jobs, job)(spark, small)) == 1
 
 
+@pytest.mark.parametrize("job", ["bulk_load_readings"])
+def test_a_load_moves_each_reading_once_to_score_it(spark, small, job, monkeypatch):
+    moves, number = [], ingest.with_alert_ids
+    monkeypatch.setattr(ingest, "with_alert_ids", lambda alerts, *rest: moves.append(moves_of_instants(alerts)) or number(alerts, *rest))
+    getattr(jobs, job)(spark, small)
+    assert set(moves) == {1}
+
+
 def test_a_stream_moves_each_reading_once_to_score_it(spark, small, monkeypatch):
     moves, classify = [], queries.classify
     monkeypatch.setattr(queries, "classify", lambda scored, *rest: moves.append(moves_of_instants(scored)) or classify(scored, *rest))
