@@ -40,6 +40,19 @@ def test_a_stream_moves_each_reading_once_to_score_it(spark, small, monkeypatch)
     assert set(moves) == {1}
 
 
+def test_verdicts_taken_back_move_each_reading_once_to_score_it(spark, small, tmp_path, monkeypatch):
+    moves, detect = [], queries.detect_anomalies
+
+    def watched(*args, **kwargs):
+        found = detect(*args, **kwargs)
+        moves.append(moves_of_instants(found))
+        return found
+
+    monkeypatch.setattr(queries, "detect_anomalies", watched)
+    streams.revise_anomalies(spark, f"{small}/sensor_readings.parquet", str(tmp_path))
+    assert set(moves) == {1}
+
+
 def test_baselines_reach_over_the_edges_of_blocks(spark):
     from gridlens.operators import anomaly
 
