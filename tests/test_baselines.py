@@ -25,7 +25,7 @@ def test_each_reading_moves_once(spark, small, job):
     assert moves_of_instants(getattr(jobs, job)(spark, small)) == 1
 
 
-@pytest.mark.parametrize("job", ["log_alerts", "bulk_load_readings"])
+@pytest.mark.parametrize("job", ["log_alerts", "bulk_load_readings", "history_backfill_by_day"])
 def test_a_load_moves_each_reading_once_to_score_it(spark, small, job, monkeypatch):
     moves, number = [], ingest.with_alert_ids
     monkeypatch.setattr(ingest, "with_alert_ids", lambda alerts, *rest: moves.append(moves_of_instants(alerts)) or number(alerts, *rest))
