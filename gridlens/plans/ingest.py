@@ -97,7 +97,7 @@ def ingest_feed_batches(feed: DataFrame, sensors: DataFrame, store: PartitionedS
     accepted = stage_rows(accepted_batches(labelled, sensors, carry=["load"]).select(*FEED_READING_COLS, "load"))
     loads = {load for (load,) in labelled.select("load").distinct().collect()}
     store.replace_loads(layout_hourly(accepted), loads.__contains__, rebalance=False)
-    written = store.read().join(labelled.select("load").distinct(), "load", "left_semi")
+    written = store.read().where(F.col("load").isin(sorted(loads)))  # prunes partitions; a join would gather each load in one task
     submitted = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_submitted"))
     return IngestResult(written.drop("load"), submitted)
 

@@ -1,13 +1,18 @@
 """How baselines are worked out: what moves between tasks grows with the readings, not with their sums."""
 
 import contextlib
+import glob
 import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridlens import jobs
+from gridlens.functions.time import MICROS_PER_HOUR, micros
+from gridlens.operators import time_sums
 from gridlens.plans import ingest
+from gridlens.sources.tables import scan_table
 from gridlens.streaming import jobs as streams
 from gridlens.streaming import queries
 
@@ -64,3 +69,18 @@ def test_baselines_reach_over_the_edges_of_blocks(spark):
     assert trailing == {number: min(number + 41, 2) for number in range(-40, 41)}
     visible = {row.reading_id: row.n for row in anomaly.visible_stats(rows).collect()}
     assert visible == {number: min(42 - number, 81) for number in range(-40, 41)} | {-40: 81}
+
+
+def plan_of(rows) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def test_stored_batches_are_read_back_without_a_shuffle(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Exchange" not in plan_of(jobs.ingest_feed_batches(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
