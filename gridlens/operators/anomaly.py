@@ -67,10 +67,10 @@ def _zero(col: str) -> Column:
     return F.lit(0).cast("long") if not col.startswith("q_") else F.lit(0).cast(WIDE)
 
 
-def reading_moments(readings: DataFrame, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
-    """Exact moments per key and timestamp (``us``, epoch microseconds).
+def summed_moments(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact moments per key.
 
-    Columns: keys, us, n (rows), and per metric n_m (non-null values),
+    Columns: keys, n (rows), and per metric n_m (non-null values),
     s_m (sum of unscaled values), q_m (sum of their squares, 38 digits).
     """
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -82,11 +82,12 @@ def reading_moments(readings: DataFrame, keys: Sequence[str] = ("sensor_id",)) -
             F.sum(x).alias(f"s_{m}"),
             F.sum(xx).cast(WIDE).alias(f"q_{m}"),
         ]
-    return (
-        readings.select(*keys, micros("time").alias("us"), *(m for m, _ in METRICS))
-        .groupBy(*keys, "us")
-        .agg(*aggs)
-    )
+    return readings.groupBy(*keys).agg(*aggs)
+
+
+def reading_moments(readings: DataFrame, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
+    """Exact moments (see ``summed_moments``) per key and timestamp (``us``, epoch microseconds)."""
+    return summed_moments(readings.select(*keys, micros("time").alias("us"), *METRIC_NAMES), [*keys, "us"])
 
 
 def baseline_moments(

@@ -18,8 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.time import MICROS_PER_HOUR
-from gridlens.operators.anomaly import MOMENT_COLS, _zero, block_of, reading_moments
+from gridlens.functions.time import MICROS_PER_HOUR, micros
+from gridlens.operators.anomaly import MOMENT_COLS, _zero, block_of, reading_moments, summed_moments
 
 #: 2^24 hours, from the year 1013 to 2927.
 LEVELS = 24
@@ -50,7 +50,8 @@ def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
 def block_sums(readings: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Moments per ``keys``, meter and tree block: keys, sensor_id, level, block and the moment columns."""
     own = [*keys, "sensor_id"]
-    hourly = _summed(reading_moments(readings, own).withColumn("hour", hour_index(F.col("us"))), [*own, "hour"])
+    # by hour at once, so that tasks send sums of hours and not of instants
+    hourly = summed_moments(readings.withColumn("hour", hour_index(micros("time"))), [*own, "hour"])
     blocks = _at_levels(F.col("hour"), lambda block, _: F.when(_odd(block), block))
     placed = hourly.select(*own, *MOMENT_COLS, F.explode(blocks).alias("at")).select(*own, "at.level", "at.block", *MOMENT_COLS)
     return _summed(placed, [*own, "level", "block"])
@@ -84,7 +85,8 @@ def moments_since(points: DataFrame, sums: DataFrame, readings: DataFrame) -> Da
     after = _at_levels(F.col("hour"), lambda block, _: F.when(~_odd(block), block + 1))
     asked = hours.select("sensor_id", "hour", F.explode(after).alias("at")).select("sensor_id", "hour", "at.level", "at.block")
     later = _summed(asked.join(sums, ["sensor_id", "level", "block"]), ["sensor_id", "hour"])
-    within = reading_moments(readings).withColumn("hour", hour_index(F.col("us"))).join(hours, ["sensor_id", "hour"], "left_semi")
+    near = readings.withColumn("hour", hour_index(micros("time"))).join(hours, ["sensor_id", "hour"], "left_semi")
+    within = reading_moments(near, ["sensor_id", "hour"])
     both = _after_edge(within, points, ["sensor_id", "hour"], ["us"]).join(
         later.select("sensor_id", "hour", *(F.col(c).alias(f"later_{c}") for c in MOMENT_COLS)), ["sensor_id", "hour"], "left"
     )

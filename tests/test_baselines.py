@@ -84,3 +84,7 @@ def test_stored_batches_are_read_back_without_a_shuffle(spark, small):
         assert "Exchange" not in plan_of(jobs.ingest_feed_batches(spark, small))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sums_of_the_history_move_as_hours(spark, small):
+    assert moves_of_instants(time_sums.block_sums(scan_table(spark, small, "sensor_readings"))) == 0
