@@ -88,3 +88,14 @@ def test_stored_batches_are_read_back_without_a_shuffle(spark, small):
 
 def test_sums_of_the_history_move_as_hours(spark, small):
     assert moves_of_instants(time_sums.block_sums(scan_table(spark, small, "sensor_readings"))) == 0
+
+
+def test_only_readings_near_an_edge_are_summed_by_instant(spark, small):
+    readings = scan_table(spark, small, "sensor_readings")
+    points = time_sums.edges(readings.limit(5).select("sensor_id", micros("time").alias("us")), MICROS_PER_HOUR)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(time_sums.moments_since(points, time_sums.block_sums(readings), readings))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\bus#[^\n]*\bcount#", plan)
