@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridlens.plans.ingest import open_feed_store, open_reading_store
 from gridlens.plans.maintenance import kpi_backfill
-from gridlens.session import configure, work_dir
+from gridlens.session import brief_shuffles, configure, work_dir
 from gridlens.sources import schemas as S
 from gridlens.sources.store import PartitionedStore, with_chunk
 from gridlens.sources.tables import scan_table, table_path
@@ -138,7 +138,8 @@ def revise_anomalies(spark: SparkSession, inbox: str, base: str, files_per_trigg
     configure(spark)
     store = open_reading_store(spark, f"{base}/readings")
     alerts = PartitionedStore(spark, f"{base}/alerts", Q.READING_ALERTS, "chunk")
-    Q.stream_revised_anomalies(Q.read_stream(spark, inbox, "sensor_readings", files_per_trigger), store, alerts, f"{base}/checkpoint")
+    with brief_shuffles(spark):
+        Q.stream_revised_anomalies(Q.read_stream(spark, inbox, "sensor_readings", files_per_trigger), store, alerts, f"{base}/checkpoint")
     return alerts.read().select(*Q.ALERT_OUT)
 
 

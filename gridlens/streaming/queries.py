@@ -37,6 +37,10 @@ from gridlens.sources.store import PartitionedStore, stage_rows, with_chunk
 from gridlens.streaming.live import LiveFeed
 
 
+#: So many meter-hours are sent to every task, to pick out their readings.
+FEW_METER_HOURS = 100_000
+
+
 def read_stream(spark: SparkSession, path: str, name: str,
                 max_files: int | None = None) -> DataFrame:
     """A relation's files as a stream, with its declared schema.
@@ -141,7 +145,8 @@ def stream_revised_anomalies(stream: DataFrame, store: PartitionedStore, alert_s
 
     A reading counts in the baselines of its meter's next ``lookback``, so only
     those meter-hours are scored again; the other alerts of the hours are carried
-    over.  ``alert_store`` is partitioned by hour alone.  In the end it holds what
+    over.  Where very many are touched, all readings of the hours are scored, since
+    picking them out would move every reading once more.  ``alert_store`` is partitioned by hour alone.  In the end it holds what
     ``detect_anomalies`` finds in all readings at once, however the files are cut.
     """
     width = interval_micros(lookback)
@@ -159,9 +164,11 @@ def stream_revised_anomalies(stream: DataFrame, store: PartitionedStore, alert_s
             return
         at = lambda numbers: F.col("chunk").isin([ts_lit(number * MICROS_PER_HOUR) for number in sorted(numbers)])
         reach = {number - back for number in hours for back in range(hours_on + 1)}
-        before = F.explode(F.sequence(F.col("hour") - hours_on, F.col("hour")))
-        seen = touched.select("sensor_id", before.alias("hour")).distinct()
-        readings = store.read().where(at(reach)).withColumn("hour", hour).join(seen, ["sensor_id", "hour"], "left_semi")
+        readings = store.read().where(at(reach)).withColumn("hour", hour)
+        if touched.count() <= FEW_METER_HOURS:
+            before = F.explode(F.sequence(F.col("hour") - hours_on, F.col("hour")))
+            seen = touched.select("sensor_id", before.alias("hour")).distinct()
+            readings = readings.join(F.broadcast(seen), ["sensor_id", "hour"], "left_semi")
         found = with_chunk(detect_anomalies(readings.select(*S.SENSOR_READINGS.names), lookback=lookback)).withColumn("hour", hour)
         fresh = found.join(touched, ["sensor_id", "hour"], "left_semi")
         kept = alert_store.read().where(at(hours)).withColumn("hour", hour).join(touched, ["sensor_id", "hour"], "left_anti")

@@ -99,3 +99,24 @@ def test_only_readings_near_an_edge_are_summed_by_instant(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert not re.search(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\bus#[^\n]*\bcount#", plan)
+
+
+def shuffle_files(spark) -> set[str]:
+    dirs = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for top in dirs for path in glob.glob(f"{top}/*/shuffle_*.data")}
+
+
+def test_verdicts_taken_back_leave_no_shuffle_files(spark, small, tmp_path):
+    before = shuffle_files(spark)
+    found = streams.revise_anomalies(spark, f"{small}/sensor_readings.parquet", str(tmp_path))
+    assert shuffle_files(spark) <= before
+    assert found.count() == jobs.detect_anomalies(spark, small).count()
+
+
+def test_verdicts_are_the_same_when_very_many_hours_are_touched(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "FEW_METER_HOURS", 0)
+    readings = scan_table(spark, small, "sensor_readings")
+    for part in (1, 0):
+        readings.where(F.col("reading_id") % 2 == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+        found = streams.revise_anomalies(spark, f"{tmp_path}/inbox", str(tmp_path))
+    assert sorted(map(str, found.collect())) == sorted(map(str, jobs.detect_anomalies(spark, small).collect()))
