@@ -19,6 +19,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small enough parts that a task sorts its rows in memory.  Rows are dealt to this many
+    # parts whatever the cluster's default is, and small parts are joined again.  Above 200
+    # parts, Spark would sort the rows before it sends them.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # The JVM never compiles methods above 8000 bytes, and exact decimal rules easily
     # exceed that when a whole stage becomes one method; such stages are split instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",

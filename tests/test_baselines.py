@@ -120,3 +120,14 @@ def test_verdicts_are_the_same_when_very_many_hours_are_touched(spark, small, tm
         readings.where(F.col("reading_id") % 2 == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
         found = streams.revise_anomalies(spark, f"{tmp_path}/inbox", str(tmp_path))
     assert sorted(map(str, found.collect())) == sorted(map(str, jobs.detect_anomalies(spark, small).collect()))
+
+
+def parts_dealt_to(plan: str) -> set[int]:
+    """Numbers of parts that a plan's shuffles deal rows to by key or range."""
+    return {int(n) for n in re.findall(r"(?:hash|range)partitioning\([^\n]*, (\d+)\)", plan)}
+
+
+@pytest.mark.parametrize("job", ["detect_anomalies_ungated"])
+def test_readings_are_dealt_to_many_parts_whatever_the_cluster_defaults_to(spark, small, job):
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert parts_dealt_to(plan_of(getattr(jobs, job)(spark, small))) == {200}
