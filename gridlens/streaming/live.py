@@ -153,8 +153,9 @@ class LiveFeed:
         if not hours:
             return
         readings = self.readings.read().where(F.col("chunk").isin([ts_lit(instant_micros(hour)) for hour in hours]))
-        fed = readings.where(F.col("load") > STORED).select("chunk", "sensor_id").distinct()
-        fresh = sensor_hourly_summary(readings.join(fed, ["chunk", "sensor_id"], "left_semi"))
+        fed = readings.where(F.col("load") > STORED).select(F.col("chunk").alias("bucket"), "sensor_id").distinct()
+        # summed before the join, so that tasks send sums of hours and not readings
+        fresh = sensor_hourly_summary(readings).join(fed, ["bucket", "sensor_id"], "left_semi")
         fresh = stage_rows(fresh.withColumn("load", F.lit("live")))
         self.rollup.replace(fresh)
         written = {us for (us,) in fresh.select(F.unix_micros("bucket")).distinct().collect()}

@@ -1,6 +1,9 @@
 """Live ingest: any split of the feed, spoiled batches, alert ids, and verdicts that are taken back."""
 
+import contextlib
+import io
 import os
+import re
 import tempfile
 
 import pyarrow as pa
@@ -15,7 +18,7 @@ from gridlens.operators import anomaly, lookups, time_sums
 from gridlens.operators.numbering import numbered
 from gridlens.plans import ingest
 from gridlens.sources.tables import scan_table
-from gridlens.streaming import jobs, queries
+from gridlens.streaming import jobs, live, queries
 
 HOUR = 3_600_000_000
 
@@ -126,3 +129,23 @@ def test_numbers_are_consecutive_within_groups(spark):
         assert [row.number for row in own] == list(range(len(own))) and {row.total for row in own} == {len(own)}
         assert [(row.a, row.b) for row in own] == sorted((row.a, row.b) for row in own)
     assert numbered(spark.createDataFrame([], "a int"), ["a"]).count() == 0
+
+
+def test_touched_hours_are_summed_before_rows_move(spark, small, monkeypatch):
+    plans, stage = [], live.stage_rows
+
+    def watched(rows):
+        if "avg_voltage" in rows.columns:
+            text = io.StringIO()
+            with contextlib.redirect_stdout(text):
+                rows.explain("formatted")
+            plans.append(text.getvalue())
+        return stage(rows)
+
+    monkeypatch.setattr(live, "stage_rows", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.live_rollup_upkeep(spark, small)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans and not any(re.search(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\bvoltage#", plan) for plan in plans)
