@@ -31,6 +31,8 @@ batches, ``baseline_moments`` windows sums per (meter, microsecond) instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -208,8 +210,11 @@ def _later_sums(readings: DataFrame) -> DataFrame:
 
 
 def trailing_moments(readings: DataFrame, lookback: str = "1 hour",
-                     baseline: str = TRAILING) -> DataFrame:
-    """Each reading row with its baseline moments attached."""
+                     baseline: str = TRAILING, beyond: int | None = None) -> DataFrame:
+    """Each reading row with its baseline moments attached.
+
+    With ``beyond``, rows whose values all lie surely within so many sigmas are left out.
+    """
     if baseline not in (TRAILING, VISIBLE):
         raise ValueError(f"baseline must be {TRAILING!r} or {VISIBLE!r}")
     width = interval_micros(lookback)
@@ -234,6 +239,12 @@ def trailing_moments(readings: DataFrame, lookback: str = "1 hour",
     if newest_first:
         found = found.join(_later_sums(rows.withColumn("blk", own)), ["sensor_id", "blk"])
         found = found.withColumns({c: F.col(c) + F.col(f"later_{c}") for c in ADDENDS})
+    if beyond is not None:
+        # in doubles, so that exact squares are worked out for few rows only
+        about = {m: F.col(f"high_{m}").cast("double") * F.lit(float(1 << LOW_BITS)) + F.col(f"low_{m}") for m in METRIC_NAMES}
+        found = found.where(reduce(or_, (
+            may_exceed(unscaled(m, scale), F.col(f"n_{m}"), F.col(f"s_{m}"), about[m], beyond) for m, scale in METRICS
+        )))
     squares = (
         (F.col(f"high_{m}").cast("decimal(20,0)") * F.lit(1 << LOW_BITS) + F.col(f"low_{m}")).cast(WIDE).alias(f"q_{m}")
         for m in METRIC_NAMES
@@ -321,8 +332,8 @@ def detect_anomalies(readings: DataFrame, baseline: str = TRAILING,
     Outliers stay in later baselines.  Columns: reading_id, time,
     sensor_id, metric, value, mean_1h, stddev_1h, severity.
     """
-    scored = trailing_moments(readings, lookback, baseline)
-    return classify(scored, ALERT_ID_COLS, gate=gate)
+    scored = trailing_moments(readings, lookback, baseline, beyond=2)
+    return classify(scored, ALERT_ID_COLS, gate=gate, warn=2)
 
 
 # Reference SQL (DuckDB, tables as views under their names).  They state the

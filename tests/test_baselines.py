@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlens import jobs
 from gridlens.functions.time import MICROS_PER_HOUR, micros
-from gridlens.operators import time_sums
+from gridlens.operators import anomaly, time_sums
 from gridlens.plans import ingest
 from gridlens.sources.tables import scan_table
 from gridlens.streaming import jobs as streams
@@ -59,8 +59,6 @@ def test_verdicts_taken_back_move_each_reading_once_to_score_it(spark, small, tm
 
 
 def test_baselines_reach_over_the_edges_of_blocks(spark):
-    from gridlens.operators import anomaly
-
     rows = spark.sql("""
         SELECT id AS reading_id, 'A' AS sensor_id, timestamp_micros(1800000000L * id - 3) AS time,
                CAST(id AS DECIMAL(8,3)) AS voltage, CAST(1 AS DECIMAL(8,3)) AS current, CAST(2 AS DECIMAL(6,2)) AS temperature
@@ -131,3 +129,12 @@ def parts_dealt_to(plan: str) -> set[int]:
 def test_readings_are_dealt_to_many_parts_whatever_the_cluster_defaults_to(spark, small, job):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert parts_dealt_to(plan_of(getattr(jobs, job)(spark, small))) == {200}
+
+
+@pytest.mark.parametrize("baseline", [anomaly.TRAILING, anomaly.VISIBLE])
+def test_exact_squares_are_worked_out_for_few_readings_only(spark, small, baseline):
+    readings = scan_table(spark, small, "sensor_readings")
+    kept = anomaly.trailing_moments(readings, baseline=baseline, beyond=2)
+    assert 0 < kept.count() < readings.count() / 2
+    every = anomaly.classify(anomaly.trailing_moments(readings, baseline=baseline), anomaly.ALERT_ID_COLS)
+    assert sorted(map(str, anomaly.detect_anomalies(readings, baseline).collect())) == sorted(map(str, every.collect()))
