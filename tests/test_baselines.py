@@ -125,7 +125,7 @@ def parts_dealt_to(plan: str) -> set[int]:
     return {int(n) for n in re.findall(r"(?:hash|range)partitioning\([^\n]*, (\d+)\)", plan)}
 
 
-@pytest.mark.parametrize("job", ["detect_anomalies_ungated", "visible_stats", "trailing_stats"])
+@pytest.mark.parametrize("job", ["detect_anomalies_ungated", "visible_stats", "trailing_stats", "detect_anomalies_bulk_load"])
 def test_readings_are_dealt_to_many_parts_whatever_the_cluster_defaults_to(spark, small, job):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert parts_dealt_to(plan_of(getattr(jobs, job)(spark, small))) == {200}
