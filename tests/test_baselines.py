@@ -140,7 +140,7 @@ def test_exact_squares_are_worked_out_for_few_readings_only(spark, small, baseli
     assert sorted(map(str, anomaly.detect_anomalies(readings, baseline).collect())) == sorted(map(str, every.collect()))
 
 
-@pytest.mark.parametrize("job", ["bulk_load_readings"])
+@pytest.mark.parametrize("job", ["bulk_load_readings", "log_alerts"])
 def test_a_load_is_scored_in_many_parts(spark, small, job, monkeypatch):
     parts, number = [], ingest.with_alert_ids
     monkeypatch.setattr(ingest, "with_alert_ids", lambda alerts, *rest: parts.append(parts_dealt_to(plan_of(alerts))) or number(alerts, *rest))
