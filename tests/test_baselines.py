@@ -14,7 +14,7 @@ from gridlens.operators import anomaly, time_sums
 from gridlens.plans import ingest
 from gridlens.sources.tables import scan_table
 from gridlens.streaming import jobs as streams
-from gridlens.streaming import queries
+from gridlens.streaming import live, queries
 
 
 def moves_of_instants(rows) -> int:
@@ -146,3 +146,10 @@ def test_a_load_is_scored_in_many_parts(spark, small, job, monkeypatch):
     monkeypatch.setattr(ingest, "with_alert_ids", lambda alerts, *rest: parts.append(parts_dealt_to(plan_of(alerts))) or number(alerts, *rest))
     getattr(jobs, job)(spark, small)
     assert parts == [{200}]
+
+
+def test_live_ingest_scores_in_many_parts(spark, small, monkeypatch):
+    parts, classify = [], live.classify
+    monkeypatch.setattr(live, "classify", lambda scored, *rest: parts.append(parts_dealt_to(plan_of(scored))) or classify(scored, *rest))
+    streams.live_ingest_kpis(spark, small)
+    assert parts == [{200}]
