@@ -335,34 +335,59 @@ def decoder(path: str) -> Decoder:
     return Decoder(_ranks(path))
 
 
+def encoded(texts: pa.Array, path: str) -> pa.Array:
+    """Packed ids of each text; null texts have none."""
+    turn = encoder(path).encode
+    gc.disable()  # encoding leaves no cycles, and each collection would walk all remembered states
+    try:
+        return pa.array((turn(value.as_py() or "") for value in texts), pa.binary())
+    finally:
+        gc.enable()
+
+
+def decoded(packed: pa.Array, path: str) -> pa.Array:
+    """Text of each value of packed ids; null ids count as none."""
+    stream, step = decoder(path).stream, 4 * 65_536
+    values = (value.as_py() or b"" for value in packed)
+    return pa.array(("".join(stream(v[at : at + step] for at in range(0, len(v), step))) for v in values), pa.string())
+
+
 def encode_column(text: Column, ranks_file: str | None = None) -> Column:
     """Packed ids of a text column; null and empty texts have none (an empty binary)."""
     path = ranks_file or default_ranks()
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        turn = encoder(path).encode
-        gc.disable()  # encoding leaves no cycles, and each collection would walk all remembered states
-        try:
-            return pa.array((turn(value.as_py()) for value in texts), pa.binary())
-        finally:
-            gc.enable()
+        return encoded(texts, path)
 
-    return encode(F.coalesce(text, F.lit("")))
+    return encode(text)
 
 
 def decode_column(ids: Column, ranks_file: str | None = None) -> Column:
     """Text of a column of packed ids; null ids count as none."""
     path = ranks_file or default_ranks()
-    step = 4 * 65_536
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
-        stream = decoder(path).stream
-        values = (value.as_py() for value in packed)
-        return pa.array(("".join(stream(v[at : at + step] for at in range(0, len(v), step))) for v in values), pa.string())
+        return decoded(packed, path)
+
+    return decode(ids)
+
+
+def round_trip_column(text: Column, ranks_file: str | None = None) -> Column:
+    """A struct of a text's packed ``ids`` and the text that they decode to (``decoded``).
+
+    Each task does both in one Python worker.  Two columns would take two workers
+    a task, and each would come to remember words and states of its own.
+    """
+    path = ranks_file or default_ranks()
+
+    @F.arrow_udf("ids binary, decoded string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encoded(texts, path)
+        return pa.StructArray.from_arrays([ids, decoded(ids, path)], ["ids", "decoded"])
 
-    return decode(F.coalesce(ids, F.lit(b"")))
+    return round_trip(text)
 
 
 def encoding_digests(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
@@ -370,8 +395,7 @@ def encoding_digests(docs: DataFrame, ranks_file: str | None = None) -> DataFram
 
     Repeated rows give repeated results; an empty table gives none; other columns are ignored.
     """
-    encoded = in_small_batches(docs).select("doc_id", encode_column(F.col("text"), ranks_file).alias("ids"))
-    both = encoded.withColumn("decoded", decode_column(F.col("ids"), ranks_file))
+    both = in_small_batches(docs).select("doc_id", round_trip_column(F.col("text"), ranks_file).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -127,6 +127,17 @@ def test_encoding_equals_the_library(docs):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_a_task_encodes_and_decodes_in_one_python_worker(docs, capsys):
+    byte_bpe.encoding_digests(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_columns_encode_and_decode_apart(docs):
+    ids = docs.select("doc_id", byte_bpe.encode_column(docs.text).alias("ids"))
+    for row in ids.select("doc_id", byte_bpe.decode_column(ids.ids).alias("back")).collect():
+        assert row.back == (TEXTS[row.doc_id] or "")
+
+
 def test_packed_pieces_cover_every_document(docs):
     from tokenizers import Tokenizer
 
