@@ -5,7 +5,8 @@ text that can belong to an article has weight: menus, headers, footers, side
 bars, notices, adverts, forms and comments leave weightless lines.  Weights are
 summed over a sliding window of lines.  Text starts where that sum surges, or at the
 short lines that lead up to that point, and ends where it dives back; the lines
-between are the main text.  Whether a page has an article element doesn't matter.
+between are the main text.  An article element adds no weight, but where one holds
+most of the text, no window reaches over its borders.
 
 Repeated pages give repeated texts.  Long pages are read whole, in time that grows
 with their length.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 import pyspark.sql.functions as F
@@ -61,6 +63,7 @@ class Line:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     aside: bool = False
+    in_article: bool = False
     marked: tuple[int, ...] = ()
 
     def text(self) -> str:
@@ -103,6 +106,7 @@ def lines_of(page: str) -> list[Line]:
             lines[-1].parts.append(found["text"])
             lines[-1].linked += len(found["text"]) if links else 0
             lines[-1].aside, lines[-1].marked = aside > 0, tuple(marked)
+            lines[-1].in_article = bool(held.get("article") or held.get("main"))
             if not aside:
                 size = len(found["text"].strip())
                 shown += size
@@ -154,22 +158,27 @@ def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE_C
     """
     lines = [(line, text) for line in lines_of(page or "") if (text := line.text()) or line.aside]
     weights = [0 if line.aside else max(0, len(text) - line.linked) for line, text in lines]
-    sums = [sum(weights[at : at + window]) for at in range(len(lines))]
+    inside = [line.in_article for line, _ in lines]
+    if 2 * sum(weight for weight, within in zip(weights, inside) if within) < sum(weights):
+        inside = [False] * len(lines)  # such articles are teasers beside the text
+    sections = [[*places] for _, places in groupby(range(len(lines)), inside.__getitem__)]
+    sums = [sum(weights[at : min(at + window, places[-1] + 1)]) for places in sections for at in places]
     least = max(1, min(surge, max(sums, default=0)))  # a short page surges at its fullest window
     kept: list[int] = []
-    running = False
-    for at, ahead in enumerate(sums):
-        if not running and weights[at] and ahead >= least:
-            running = True  # surge
-            first = at
-            # lines that lead up to it: those within a window, and any too short to make a surge
-            while first and weights[first - 1] and (at - first < window or weights[first - 1] * window < least):
-                first -= 1
-            kept += range(first, at)
-        elif running and not ahead:
-            running = False  # dive
-        if running and weights[at]:
-            kept.append(at)
+    for places in sections:
+        running = False
+        for at in places:
+            if not running and weights[at] and sums[at] >= least:
+                running = True  # surge
+                first = at
+                # lines that lead up to it: those within a window, and any too short to make a surge
+                while first > places[0] and weights[first - 1] and (at - first < window or weights[first - 1] * window < least):
+                    first -= 1
+                kept += range(first, at)
+            elif running and not sums[at]:
+                running = False  # dive
+            if running and weights[at]:
+                kept.append(at)
     return " ".join(lines[at][1] for at in kept)
 
 
